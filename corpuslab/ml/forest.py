@@ -148,10 +148,10 @@ class ForestModel(TableModel):
                 yield pa.ListArray.from_arrays(offsets, votes.ravel())
 
         width, indices, values = _entries(dataset)
-        confidence = F.array_max("probability")
-        return dataset.withColumn(
-            "probability", F.when(width == n_features, vote(indices, values))
-        ).withColumns(
+        fits, confidence = width == n_features, F.array_max("probability")
+        # Python functions run on all rows, whatever condition they stand under.
+        probability = F.when(fits, vote(F.when(fits, indices), F.when(fits, values)))
+        return dataset.withColumn("probability", probability).withColumns(
             {
                 "predicted_label": (F.array_position("probability", confidence) - 1).cast("int"),
                 "confidence": confidence,

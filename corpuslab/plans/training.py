@@ -12,6 +12,7 @@ from functools import partial, reduce
 from itertools import product
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +22,22 @@ from corpuslab.ml.forest import ForestClassifier, ForestModel
 from corpuslab.operators import corpus, datasets, evaluation, sampling
 from corpuslab.operators.datasets import FEATURE_MODE, MALFORMED, TEXT_MODE, UNUSABLE
 from corpuslab.operators.requests import N_FEATURES
+from corpuslab.plans.corpus import publish_datasets
 from corpuslab.plans.datasets import store_records
 from corpuslab.session import run_together
 from corpuslab.sources import storage
+from corpuslab.sources.csv_files import read_csv
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import read_stop_words, read_table, small_frame, spread
 from corpuslab.tracking.ids import new_id
 from corpuslab.tracking.store import TrackingStore, save_model
-from corpuslab.tracking.training_run import Dataset, Scores, run_record, train_and_record
+from corpuslab.tracking.training_run import (
+    Dataset,
+    FinishedRun,
+    Scores,
+    run_record,
+    train_and_record,
+)
 
 log = logging.getLogger(__name__)
 
@@ -118,11 +127,60 @@ def train_from_dataset_files(
         except sampling.CannotSplit as error:
             log.error("The %s run failed: %s", mode, error)
             continue
-        sizes = (run.scores.training_samples, run.scores.test_samples)
-        summaries.append((mode, run.forest.n_trees, *sizes, N_CLASSES, run.scores.accuracy))
+        summaries.append(_summary(mode, run))
     return small_frame(spark, summaries, _RUN_SUMMARY)
 
 
+def _summary(mode: str, run: FinishedRun) -> tuple:
+    sizes = (run.scores.training_samples, run.scores.test_samples)
+    return mode, run.forest.n_trees, *sizes, N_CLASSES, run.scores.accuracy
+
+
+def train_from_csv(
+    spark: SparkSession,
+    dataset: str,
+    output: str | None = None,
+    stop_words: list[str] | None = None,
+) -> DataFrame:
+    """Train on a CSV file, or a folder of them, as text or as features according to its header.
+
+    Records without a class or with a missing feature are left out. Unless stop words are given,
+    Spark's English list is used.
+    """
+    # A file has no key, so the records are numbered, once and for all retries.
+    rows = storage.materialized(
+        spread(read_csv(spark, dataset).withColumn("_row", F.monotonically_increasing_id()))
+    )
+    examples = datasets.labelled_examples(rows, "_row")
+    if "text" in examples.columns:
+        if stop_words is None:
+            stop_words = StopWordsRemover.loadDefaultStopWords("english")
+        mode, classifier = TEXT_MODE, classifiers.text_classifier(stop_words)
+    else:
+        mode, classifier = FEATURE_MODE, classifiers.feature_classifier()
+    store = TrackingStore(Outputs(spark, output))
+    run = train_and_record(store, classifier, Dataset(str(dataset), examples, rows, ("_row",)))
+    return small_frame(spark, [_summary(mode, run)], _RUN_SUMMARY)
+
+
+def train_on_published_datasets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the corpus and its numeric version as CSV, then train a model from each.
+
+    Both runs see the same articles, so their accuracies show what the text adds to the nine
+    features.
+    """
+    outputs = Outputs(spark, output)
+    published, stop_words = outputs.folder("datasets"), read_stop_words(spark, data_dir)
+    publish_datasets(spark, data_dir, published.location)
+    text_run, feature_run = (
+        train_from_csv(spark, published.path(name), outputs.location, stop_words)
+        for name in ("corpus", "numeric")
+    )
+    return text_run.unionByName(feature_run)
+
+
 def cross_validate_text_model(
     spark: SparkSession, data_dir: str, output: str | None = None, n_folds: int = 3
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from corpuslab.operators import evaluation
 from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import stream_table
-from corpuslab.streaming.runner import run_stream
+from corpuslab.streaming.runner import cached, run_stream
 
 
 def evaluation_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -26,6 +26,7 @@ def evaluation_stream(spark: SparkSession, data_dir: str, output: str | None = N
         ["run_id"],
     )
 
+    @cached
     def write(changed: DataFrame, number: int) -> None:
         cells.upsert(changed, commit=number)
         of_changed_runs = cells.read().join(changed, "run_id", "left_semi")

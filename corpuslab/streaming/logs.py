@@ -10,8 +10,8 @@ from corpuslab.operators import log_records, log_reports
 from corpuslab.operators.metrics import COUNTER_LABELS
 from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
-from corpuslab.sources.tables import stream_table
-from corpuslab.streaming.runner import append_batch, run_stream
+from corpuslab.sources.tables import spread, stream_table
+from corpuslab.streaming.runner import append_batch, cached, run_stream
 
 _START_SCHEMA = "line_id bigint, instance_id bigint, function_name string, started_at timestamp"
 _END_SCHEMA = "instance_id bigint, function_name string, logged_at timestamp"
@@ -27,6 +27,7 @@ def monitor_log_stream(spark: SparkSession, data_dir: str, output: str | None =
         accumulate={"total": F.sum, "last_logged_at": F.max},
     )
 
+    @cached
     def write(parsed: DataFrame, number: int) -> None:
         others = parsed.dropna(subset="reason").select("line_id", "instance_id", "reason", "line")
         append_batch(outputs, "quarantine", others, number)
@@ -49,6 +50,7 @@ def unfinished_invocations_stream(
     outputs = Outputs(spark, output)
     unanswered = KeyedTable(outputs.folder("unanswered"), _START_SCHEMA, ["line_id"])
 
+    @cached
     def write(marks: DataFrame, number: int) -> None:
         new_ends = marks.where(~F.col("is_start")).drop("line_id", "is_start")
         new_starts = marks.where("is_start").withColumnRenamed("logged_at", "started_at").distinct()
@@ -60,8 +62,11 @@ def unfinished_invocations_stream(
         changes = opened.where(~F.col("answered")).unionByName(settled.where("answered"))
         unanswered.upsert(changes, remove_if=F.col("answered"), commit=number)
 
-    lines = stream_table(spark, data_dir, "log_lines")
-    run_stream(log_reports.invocation_marks(lines), outputs, write)
+    run_stream(
+        stream_table(spark, data_dir, "log_lines"),
+        outputs,
+        lambda lines, number: write(log_reports.invocation_marks(spread(lines)), number),
+    )
     return unanswered.read()
 
 

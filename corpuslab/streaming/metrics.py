@@ -14,7 +14,7 @@ from corpuslab.operators.metrics import COUNTER_LABELS
 from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import stream_table
-from corpuslab.streaming.runner import append_batch, keep_current, run_stream
+from corpuslab.streaming.runner import append_batch, cached, keep_current, run_stream
 
 
 def metric_counters_stream(
@@ -55,6 +55,7 @@ def interval_counters_stream(
         accumulate={"n_events": F.sum},
     )
 
+    @cached
     def write(batch: DataFrame, number: int) -> None:
         too_late = metrics.is_expired_on_arrival()
         append_batch(outputs, "too_late", batch.where(too_late), number)

@@ -16,6 +16,8 @@ from corpuslab.tracking.store import MODEL_FOLDER, save_model
 
 CHECKPOINT_FOLDER = "checkpoint"
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 # Repeats count once however late they come, so the ids seen stay in state. RocksDB keeps that
 # state on disk and uploads only its changes. A session's own choice of store takes precedence.
 _STATE_STORE = {
@@ -39,16 +41,8 @@ def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def run_stream(
-    rows: DataFrame,
-    outputs: Outputs,
-    write_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
-    """Hand each micro-batch and its number to ``write_batch``, and wait for the stream to end.
-
-    After a crash the last batch runs again with the same rows and number.
-    """
+def cached(write_batch: BatchWriter) -> BatchWriter:
+    """For a writer that reads its batch more than once: compute the batch only once."""
 
     def write_cached(batch: DataFrame, number: int) -> None:
         batch.persist()
@@ -57,11 +51,21 @@ def run_stream(
         finally:
             batch.unpersist()
 
+    return write_cached
+
+
+def run_stream(
+    rows: DataFrame, outputs: Outputs, write_batch: BatchWriter, output_mode: str = "append"
+) -> None:
+    """Hand each micro-batch and its number to ``write_batch``, and wait for the stream to end.
+
+    After a crash the last batch runs again with the same rows and number.
+    """
     seconds = FOLLOW_SECONDS.of(outputs.spark)
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(output_mode)
-        .foreachBatch(write_cached)
+        .foreachBatch(write_batch)
         .option("checkpointLocation", outputs.path(CHECKPOINT_FOLDER))
         .trigger(**trigger)
     )

@@ -31,7 +31,8 @@ class Dataset:
     """What a run trains on.
 
     ``examples`` has a unique bigint ``row_key``, ``label``, and ``text`` or ``features``. ``rows``
-    is the dataset as people know it, in flat columns; ``order`` names those that sort it.
+    is the dataset as people know it, in flat columns; ``order`` names those that sort it. A column
+    whose name starts with an underscore serves only for sorting.
     """
 
     source: str
@@ -43,6 +44,10 @@ class Dataset:
     def is_text(self) -> bool:
         return "text" in self.examples.columns
 
+    @property
+    def hidden(self) -> list[str]:
+        return [name for name in self.order if name.startswith("_")]
+
 
 @dataclass(frozen=True)
 class Scores:
@@ -74,6 +79,7 @@ def run_record(
 ) -> RunRecord:
     """The seven params and four metrics that every run logs, and any further params."""
     n_rows = scores.training_samples + scores.test_samples
+    columns = dataset.rows.drop(*dataset.hidden).columns
     return {
         runs.PARAM: {
             "model_type": MODEL_TYPE,
@@ -81,8 +87,8 @@ def run_record(
             "n_estimators": forest.n_trees,
             "random_state": forest.seed,
             "dataset_source": dataset.source,
-            "dataset_shape": f"{n_rows}x{len(dataset.rows.columns)}",
-            "dataset_columns": dataset.rows.columns,
+            "dataset_shape": f"{n_rows}x{len(columns)}",
+            "dataset_columns": columns,
             **more_params,
         },
         runs.METRIC: {
@@ -163,9 +169,9 @@ def _report(pairs: DataFrame, artifacts: Outputs) -> None:
 
 
 def _copy(dataset: Dataset, artifacts: Outputs) -> None:
-    in_order = dataset.rows.orderBy(*dataset.order) if dataset.order else dataset.rows
-    artifacts.csv("dataset_sample", in_order.limit(SAMPLE_ROWS))
-    artifacts.csv("full_dataset", dataset.rows)
+    sample = dataset.rows.orderBy(*dataset.order).limit(SAMPLE_ROWS)
+    artifacts.csv("dataset_sample", sample.drop(*dataset.hidden))
+    artifacts.csv("full_dataset", dataset.rows.drop(*dataset.hidden))
 
 
 def _describe(entries: DataFrame, artifacts: Outputs) -> None:
