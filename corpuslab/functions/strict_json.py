@@ -7,56 +7,54 @@ deep and numbers of over 1,000 digits exceed the parser's limits and count as in
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpuslab.functions.numbers import finite_or_null
 from corpuslab.functions.reuse import computed_once
 
 
-def with_json(rows: DataFrame, text_column: str, name: str) -> DataFrame:
-    """Add the parsed text as a VARIANT column; null unless the text is exactly one JSON value.
+def with_json_fields(rows: DataFrame, text_column: str, keys: Iterable[str]) -> DataFrame:
+    """Add ``is_json``, whether the text is exactly one JSON value, and the struct ``fields``.
 
-    Of repeated keys the last wins. Spark offers that only as a session setting, which this turns
-    on.
+    For a JSON object the struct has a VARIANT for each of the keys that it holds at its top level.
+    Of repeated keys the last wins; Spark offers that only as a session setting, which this turns
+    on. The fields of a text that is not JSON mean nothing.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Put into a list ahead of its own hash, a text was
     # consumed whole only if that hash comes out as the second element.
     seal = F.xxhash64(text_column)
     sealed = F.concat(F.lit("["), text_column, F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return rows.withColumn(name, computed_once(F.try_parse_json(sealed))).withColumn(
-        name, computed_once(F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
+    layout = ", ".join(f"`{key}`: variant" for key in keys)
+    unsealed = F.struct(
+        F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal).alias("is_json"),
+        F.try_variant_get("_sealed", "$[0]", f"struct<{layout}>").alias("fields"),
     )
+    parsed = rows.withColumn("_sealed", computed_once(F.try_parse_json(sealed)))
+    return parsed.select(*rows.columns, F.inline(F.array(unsealed)))
 
 
-def json_field(document: Column, key: str) -> Column:
-    """A top-level field as compact JSON text; null if absent or if the document is no object."""
-    return F.to_json(F.try_variant_get(document, f"$.{key}", "variant"))
-
-
-def json_string(document: Column, key: str) -> Column:
-    """A top-level field if it is a string, else null."""
-    text = F.try_variant_get(document, f"$.{key}", "string")
-    # A cast spells any other value as JSON or as Infinity, so most strings are known at a glance.
-    may_be_other = text.rlike(r"\A(?:[-0-9\[{]|(?:true|false|Infinity)\z)")
-    is_nested = text.rlike(r"\A[\[{]") & ~json_field(document, key).startswith('"')
-    return F.when(~may_be_other | (~is_nested & (_scalar_type(document, key) == "STRING")), text)
+def _scalar_type(value: Column) -> Column:
+    """The type of a value that is not nested. Spark fails on naming the type of some lists."""
+    is_list = value.try_cast("array<variant>").isNotNull()
+    is_object = value.try_cast("map<string, variant>").isNotNull()
+    return F.when(~(is_list | is_object), F.schema_of_variant(value))
 
 
-def json_integer(document: Column, key: str) -> Column:
-    """A top-level field if it is a 64-bit integer without fraction or exponent, else null."""
-    value = F.try_variant_get(document, f"$.{key}", "bigint")
-    return F.when(value.isNull(), None).when(_scalar_type(document, key) == "BIGINT", value)
+def json_string(value: Column) -> Column:
+    """The value if it is a string, else null."""
+    return F.when(_scalar_type(value) == "STRING", value.cast("string"))
 
 
-def json_number(document: Column, key: str) -> Column:
-    """A top-level field if it is a number that is finite as a double, else null."""
-    value = F.try_variant_get(document, f"$.{key}", "double")
-    is_number = ~_scalar_type(document, key).isin("STRING", "BOOLEAN")
-    return F.when(F.abs(value) < float("inf"), F.when(is_number, value))
+def json_integer(value: Column) -> Column:
+    """The value if it is a 64-bit integer without fraction or exponent, else null."""
+    return F.when(_scalar_type(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def _scalar_type(document: Column, key: str) -> Column:
-    """The type of a field known not to be nested; Spark fails on the keys of some objects."""
-    return F.schema_of_variant(F.try_variant_get(document, f"$.{key}", "variant"))
+def json_number(value: Column) -> Column:
+    """The value if it is a number that is finite as a double, else null."""
+    is_number = ~_scalar_type(value).isin("STRING", "BOOLEAN")
+    return F.when(is_number, finite_or_null(value.try_cast("double")))

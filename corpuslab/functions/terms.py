@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from corpuslab.functions.text import PUNCTUATION, WHITE_SPACE
+from corpuslab.functions.text import LETTERS_AND_DIGITS, PUNCTUATION, WHITE_SPACE
 
 MAX_TERM_WORDS = 3
 
@@ -19,8 +19,8 @@ def words(text: Column) -> Column:
     change them, so these cleaning steps are skipped.
     """
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    kept = F.regexp_replace(lowered, f"[^a-z0-9{PUNCTUATION}{WHITE_SPACE}]+", "")
-    return F.filter(F.split(kept, "[^a-z0-9]+"), lambda run: F.octet_length(run) > 1)
+    kept = F.regexp_replace(lowered, f"[^[{LETTERS_AND_DIGITS} {PUNCTUATION}]{WHITE_SPACE}]", "")
+    return F.filter(F.split(kept, f"[^{LETTERS_AND_DIGITS}]"), lambda run: F.octet_length(run) > 1)
 
 
 def without_stop_words(all_words: Column, stop_words: Sequence[str]) -> Column:

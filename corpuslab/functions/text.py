@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 
 import pandas as pd
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 # The punctuation that cleaning keeps and that the punctuation feature counts.
 PUNCTUATION = ".,!?;:"
+# Spelt out, a class is one table lookup in Java; with ranges it was measured to be far slower.
+LETTERS_AND_DIGITS = string.ascii_lowercase + string.digits
 PREVIEW_LENGTH = 100
 
 _NON_ASCII = re.compile(r"[^\x00-\x7f]")
@@ -30,9 +33,8 @@ def cleaned(text: Column) -> Column:
     letters are deleted, not folded. Null becomes the empty text.
     """
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    # A single plain space is right as it is; not matching it saves a replacement per word.
-    spaced = F.regexp_replace(lowered, f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))", " ")
-    return F.trim(F.regexp_replace(spaced, f"[^a-z0-9 {PUNCTUATION}]+", ""))
+    spaced = F.regexp_replace(lowered, f"[{WHITE_SPACE}]+", " ")
+    return F.trim(F.regexp_replace(spaced, f"[^{LETTERS_AND_DIGITS} {PUNCTUATION}]", ""))
 
 
 def without_digits(clean: Column) -> Column:
@@ -45,8 +47,8 @@ def _count_of(text: Column, characters: str) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """The number of runs of characters without white space."""
-    return F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+"))
+    """The number of runs of characters without white space. Visible ASCII is tried first."""
+    return F.regexp_count(text, F.lit(f"[!-~[^{WHITE_SPACE}]]+"))
 
 
 def mean_word_length(text: Column, n_words: Column) -> Column:

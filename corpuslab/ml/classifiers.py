@@ -12,7 +12,7 @@ from corpuslab.ml.forest import ForestClassifier, ForestSettings
 from corpuslab.ml.tfidf import TfidfVectorizer
 from corpuslab.operators import corpus, datasets
 
-TEXT_FOREST = ForestSettings(n_trees=200, max_depth=20, min_rows_to_split=5)
+TEXT_FOREST = ForestSettings(n_trees=200, max_depth=20, min_rows_to_split=5, max_teams=20)
 FEATURE_FOREST = ForestSettings(n_trees=100)
 
 

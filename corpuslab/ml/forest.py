@@ -22,26 +22,43 @@ from corpuslab.operators.sampling import SEED
 
 # Node numbers double with each level and must fit a bigint.
 DEEPEST = 60
+_MIN_TEAM_TREES = 10
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The size and seed of a forest.
 
-    ``max_leaves`` bounds the model, which is broadcast, however large the data: no leaf may hold
-    less than that fraction of the rows. It has no effect on datasets of up to that many rows.
+    The last three settings matter only beyond some 30,000 rows. ``max_leaves`` bounds the model,
+    which is broadcast, however large the data: no leaf may hold less than that fraction of its
+    tree's rows. A tree of bounded size gains little from ever more rows, so rows and trees are
+    dealt at random into up to ``max_teams`` teams, of at least ``min_team_rows`` rows and ten trees
+    each, and a tree draws its sample from the rows of its team. All rows take part, and the work
+    falls by the number of teams. With ``max_teams=1`` every tree draws from all rows.
     """
 
     n_trees: int = 100
     max_depth: int = DEEPEST
     min_rows_to_split: int = 2
-    max_leaves: int = 2**15
     seed: int = SEED
+    max_leaves: int = 2**15
+    max_teams: int = 10
+    min_team_rows: int = 2**15
 
     def __post_init__(self) -> None:
-        if min(self.n_trees, self.max_leaves) < 1 or not 0 <= self.max_depth <= DEEPEST:
+        sizes = (self.n_trees, self.max_leaves, self.max_teams, self.min_team_rows)
+        if min(sizes) < 1 or not 0 <= self.max_depth <= DEEPEST:
             raise ValueError(f"No such forest can be grown: {self}")
 
+    def rules_for(self, n_rows: int, n_features: int) -> kernels.Rules:
+        possible = min(self.n_trees // _MIN_TEAM_TREES, n_rows // self.min_team_rows)
+        n_teams = max(1, min(self.max_teams, possible))
+        min_leaf = math.ceil(n_rows / n_teams / self.max_leaves)
+        min_split = max(self.min_rows_to_split, 2 * min_leaf)
+        return kernels.Rules(
+            self.seed, n_features, N_CLASSES, n_teams, self.max_depth, min_split, min_leaf
+        )
+
 
 def _entries(rows: DataFrame) -> tuple[Column, Column, Column]:
     """The width, non-zero indices and non-zero values of ``features``, a vector or an array."""
@@ -61,8 +78,8 @@ def _entries(rows: DataFrame) -> tuple[Column, Column, Column]:
 class ForestClassifier(Estimator):
     """Fits on ``features``, the class code in ``label`` and a unique ``row_key``.
 
-    Each tree sees a bootstrap sample of all rows, and each node chooses by Gini impurity among a
-    random square root of the features. The same rows and seed always give the same forest.
+    Each tree grows on a bootstrap sample, and each node chooses by Gini impurity among a random
+    square root of the features. The same rows and settings always give the same forest.
     """
 
     def __init__(self, settings: ForestSettings | None = None) -> None:
@@ -96,17 +113,9 @@ class ForestClassifier(Estimator):
             raise ValueError("Training rows need a class code and equally many finite features")
 
         rows_by_length = {shape.length: shape["count"] for shape in shapes}
-        settings = self.settings
-        min_leaf = math.ceil(sum(rows_by_length.values()) / settings.max_leaves)
-        rules = kernels.Rules(
-            seed=settings.seed,
-            n_features=shapes[0].width,
-            n_classes=N_CLASSES,
-            max_depth=settings.max_depth,
-            min_split=max(settings.min_rows_to_split, 2 * min_leaf),
-            min_leaf=min_leaf,
-        )
-        nodes = growing.grow_forest(examples.drop("width"), rows_by_length, settings.n_trees, rules)
+        rules = self.settings.rules_for(sum(rows_by_length.values()), shapes[0].width)
+        n_trees = self.settings.n_trees
+        nodes = growing.grow_forest(examples.drop("width"), rows_by_length, n_trees, rules)
         return ForestModel(nodes, rules.n_features)
 
 
@@ -163,7 +172,7 @@ class ForestModel(TableModel):
         return spark.createDataFrame(growing.nodes_to_arrow(self.nodes))
 
     def pruned(self, n_trees: int, max_depth: int) -> ForestModel:
-        """The very forest that the same rows and seed give with fewer or shallower trees."""
+        """The very forest that the same rows and teams give with fewer or shallower trees."""
         is_kept = (self.nodes["tree"] < n_trees) & (self.nodes["node_id"] < 2 ** (max_depth + 1))
         nodes = self.nodes[is_kept]
         is_deepest = nodes["node_id"] >= 2**max_depth

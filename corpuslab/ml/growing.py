@@ -11,8 +11,10 @@ which an article uses a few dozen. Here zeros are neither stored nor counted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.ml import kernels
-from corpuslab.ml.kernels import Bins, Examples, Histogram, Router, Rules
+from corpuslab.ml.kernels import Bins, Examples, Histogram, Router, Rules, Sample
 from corpuslab.session import VALUES_PER_TASK
 
 NODE_SCHEMA = "tree int, node_id bigint, feature int, threshold double, class_counts array<bigint>"
@@ -32,6 +34,9 @@ _ROWS_FOR_EDGES = 10_000
 # The counts of a tree's level meet in groups of about this many nodes.
 _NODES_PER_GROUP = 64
 _COUNT_SCHEMA = "tree int, node_id bigint, bin int, label int, n bigint"
+_BINNED_SCHEMA = "key bigint, label int, bins array<int>"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def nodes_to_arrow(nodes: np.ndarray) -> pa.Table:
@@ -72,34 +77,56 @@ def grow_forest(
 
     Keys must be evenly spread hashes. ``rows_by_length`` counts rows by their non-zero values.
     """
-    context = examples.sparkSession.sparkContext
-    n_rows = sum(rows_by_length.values())
-    capacity = _rows_per_task(rows_by_length, VALUES_PER_TASK.of(examples.sparkSession))
-    bins = context.broadcast(_bin_edges(examples, n_rows, rules.n_features))
-
-    empty = np.zeros((n_trees, rules.n_classes))
-    nodes = kernels.new_nodes(np.arange(n_trees), np.ones(n_trees), empty)
-    is_open = np.ones(n_trees, bool)
-    while is_open.any():
-        sizes = np.where(nodes["node_id"] == 1, n_rows, nodes["class_counts"].sum(axis=1))
-        is_large = is_open & (sizes > capacity)
-        chosen = is_large if is_large.any() else is_open
-        state = context.broadcast((nodes, np.flatnonzero(chosen)))
-        if is_large.any():
-            grown = _split_level(examples, state, bins, rules)
-        else:
-            tasks = _share_out(sizes[chosen], n_rows, capacity, context.defaultParallelism)
-            grown = _finish_branches(examples, state, tasks, bins, rules)
-        found = nodes_from_arrow(grown.toArrow(), rules.n_classes)
+    spark, n_rows = examples.sparkSession, sum(rows_by_length.values())
+    max_values = VALUES_PER_TASK.of(spark)
+    n_values = sum((length + 1) * count for length, count in rows_by_length.items())
+    # A team's rows are a random share of all, whereas a deeper node may gather the longest ones.
+    team_fits = n_values <= max_values * rules.n_teams
+    capacity = None if team_fits else _rows_per_task(rows_by_length, max_values)
+
+    bins = spark.sparkContext.broadcast(_bin_edges(examples, n_rows, rules.n_features))
+    binned = examples.mapInArrow(partial(_bin_rows, bins), _BINNED_SCHEMA).persist()
+    try:
+        return _grow(binned, bins, rules, n_trees, n_rows // rules.n_teams, capacity)
+    finally:
+        binned.unpersist()
+        bins.unpersist()
+
+
+def _grow(
+    binned: DataFrame,
+    bins: Broadcast,
+    rules: Rules,
+    n_trees: int,
+    root_size: int,
+    capacity: int | None,
+) -> np.ndarray:
+    """Split level by level while any node has more rows than ``capacity``, then finish the rest."""
+    context = binned.sparkSession.sparkContext
+    uncounted = np.zeros((n_trees, rules.n_classes))
+    nodes = kernels.new_nodes(np.arange(n_trees), np.ones(n_trees), uncounted)
+    sizes, is_open = np.full(n_trees, root_size), np.ones(n_trees, bool)
+
+    depth = 0
+    while capacity and (is_large := is_open & (sizes > capacity)).any():
+        state = context.broadcast((nodes, np.flatnonzero(is_large)))
+        found = nodes_from_arrow(_split_level(binned, state, bins, rules).toArrow(), rules.n_classes)
         state.destroy()
-
-        next_level = 2 ** int(nodes["node_id"][chosen].max()).bit_length()
-        reopened = is_large.any() & (found["node_id"] >= next_level) & kernels.may_split(found, rules)
-        nodes, is_open = np.append(nodes, found), np.append(is_open & ~chosen, reopened)
+        depth += 1
+        opened = (found["node_id"] >= 2**depth) & kernels.may_split(found, rules)
+        nodes, is_open = np.append(nodes, found), np.append(is_open & ~is_large, opened)
         order = in_tree_order(nodes)
         nodes, is_open = nodes[order], is_open[order]
-    bins.destroy()
-    return nodes
+        sizes = nodes["class_counts"].sum(axis=1)
+
+    if is_open.any():
+        teams = nodes["tree"][is_open] % rules.n_teams
+        tasks = _share_out(teams, sizes[is_open], capacity, context.defaultParallelism)
+        state = context.broadcast((nodes, np.flatnonzero(is_open), tasks))
+        found = _finish_branches(binned, state, bins, rules).toArrow()
+        state.destroy()
+        nodes = np.append(nodes, nodes_from_arrow(found, rules.n_classes))
+    return nodes[in_tree_order(nodes)]
 
 
 def _rows_per_task(rows_by_length: dict[int, int], max_values: int) -> int:
@@ -113,12 +140,19 @@ def _rows_per_task(rows_by_length: dict[int, int], max_values: int) -> int:
     return max(fitting, 1)
 
 
-def _share_out(sizes: np.ndarray, n_rows: int, capacity: int, n_cores: int) -> np.ndarray:
-    """Deal consecutive nodes to tasks, so that all cores work and none gets twice its capacity."""
-    per_task = -(-sizes.sum() // n_cores)
-    if n_rows > capacity:
-        per_task = min(per_task, capacity)
-    return np.unique((np.cumsum(sizes) - sizes) // per_task, return_inverse=True)[1]
+def _share_out(
+    teams: np.ndarray, sizes: np.ndarray, capacity: int | None, n_cores: int
+) -> np.ndarray:
+    """Deal each team's nodes to tasks, so that all cores work and none gets twice its capacity."""
+    n_teams, tasks = len(np.unique(teams)), np.zeros(len(teams), np.int64)
+    for team in np.unique(teams):
+        own = sizes[teams == team]
+        n_tasks = n_cores // math.gcd(n_teams, n_cores)
+        if capacity:
+            n_tasks = max(n_tasks, math.ceil(own.sum() / capacity))
+        shares = (np.cumsum(own) - own) // math.ceil(own.sum() / n_tasks)
+        tasks[teams == team] = tasks.max() + 1 + shares
+    return np.unique(tasks, return_inverse=True)[1]
 
 
 def _bin_edges(examples: DataFrame, n_rows: int, n_features: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,18 +183,40 @@ def _bin_edges(examples: DataFrame, n_rows: int, n_features: int) -> tuple[np.nd
     return edges.real.astype(np.int32), edges.imag.copy()
 
 
+def _bin_rows(shared_bins: Broadcast, batches: Batches) -> Batches:
+    """Replace indices and values by bin numbers, which say as much in a third of the space."""
+    bins = Bins(*shared_bins.value)
+    for batch in batches:
+        matrix = kernels.Matrix.of(batch["indices"], batch["values"])
+        offsets = np.append(0, np.cumsum(matrix.lengths)).astype(np.int32)
+        numbers = bins.of(matrix.features, matrix.values).astype(np.int32)
+        binned = pa.ListArray.from_arrays(offsets, numbers)
+        yield batch.select(["key", "label"]).append_column("bins", binned)
+
+
+def _by_team(batches: Batches, n_teams: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Regroup rows into batches of one team each, about as large as those that came."""
+    while gathered := list(islice(batches, n_teams)):
+        rows = pa.concat_batches(gathered)
+        teams = rows["key"].to_numpy() % n_teams
+        for team in np.unique(teams):
+            yield int(team), rows.filter(teams == team)
+
+
 def _placed_rows(
-    matrix: kernels.Matrix, router: Router, nodes: np.ndarray, chosen: np.ndarray
+    rows: Examples, router: Router, nodes: np.ndarray, chosen: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per tree with chosen nodes: the tree, these nodes, and each row's place among them or -1."""
+    if len(chosen) == 0:
+        return
     trees, starts = np.unique(nodes["tree"][chosen], return_index=True)
-    reached = router.leaves(matrix, router.roots[trees])
+    reached = router.leaves(rows.matrix, router.roots[trees])
     for tree, own, leaves in zip(trees, np.split(chosen, starts[1:]), reached, strict=True):
         places = np.searchsorted(own, leaves).clip(max=len(own) - 1)
         yield int(tree), own, np.where(own[places] == leaves, places, -1)
 
 
-def _split_level(examples: DataFrame, state: Broadcast, bins: Broadcast, rules: Rules) -> DataFrame:
+def _split_level(binned: DataFrame, state: Broadcast, bins: Broadcast, rules: Rules) -> DataFrame:
     """Split each chosen node once, in one pass over all rows. Only counts are shuffled."""
     nodes, chosen = state.value
     n_groups = int(np.bincount(nodes["tree"][chosen]).max()) // _NODES_PER_GROUP + 1
@@ -174,7 +230,7 @@ def _split_level(examples: DataFrame, state: Broadcast, bins: Broadcast, rules:
         return nodes_to_arrow(np.concatenate(grown))
 
     return (
-        examples.mapInArrow(partial(_count_rows, state, bins, rules), _COUNT_SCHEMA)
+        binned.mapInArrow(partial(_count_rows, state, bins, rules), _COUNT_SCHEMA)
         .groupBy("tree", "node_id", "bin", "label")
         .agg(F.sum("n").alias("n"))
         .withColumn("group", F.pmod(F.hash("node_id"), F.lit(n_groups)))
@@ -183,21 +239,19 @@ def _split_level(examples: DataFrame, state: Broadcast, bins: Broadcast, rules:
     )
 
 
-def _count_rows(
-    state: Broadcast, shared_bins: Broadcast, rules: Rules, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _count_rows(state: Broadcast, shared_bins: Broadcast, rules: Rules, batches: Batches) -> Batches:
     nodes, chosen = state.value
     bins, router = Bins(*shared_bins.value), Router(nodes, rules.n_features)
-    for batch in batches:
-        rows = Examples(batch, bins, rules)
-        for tree, own, places in _placed_rows(rows.matrix, router, nodes, chosen):
-            rows.start_tree(tree)
-            histogram = rows.histogram(nodes["node_id"][own], places)
+    for team, batch in _by_team(batches, rules.n_teams):
+        rows, of_team = Examples.of(batch, bins), nodes["tree"][chosen] % rules.n_teams == team
+        for tree, own, places in _placed_rows(rows, router, nodes, chosen[of_team]):
+            sample, node_ids = Sample(rows, places, tree, rules), nodes["node_id"][own]
+            histogram = sample.histogram(len(own), *sample.candidates(node_ids))
             labels, cells = np.nonzero(histogram.counts)
             yield pa.record_batch(
                 {
                     "tree": np.full(len(cells), tree, np.int32),
-                    "node_id": nodes["node_id"][own][histogram.places[cells]],
+                    "node_id": node_ids[histogram.places[cells]],
                     "bin": histogram.bins[cells].astype(np.int32),
                     "label": labels.astype(np.int32),
                     "n": histogram.counts[labels, cells].astype(np.int64),
@@ -206,58 +260,44 @@ def _count_rows(
 
 
 def _finish_branches(
-    examples: DataFrame, state: Broadcast, tasks: np.ndarray, bins: Broadcast, rules: Rules
+    binned: DataFrame, state: Broadcast, bins: Broadcast, rules: Rules
 ) -> DataFrame:
     """Shuffle the rows of each chosen node to its task, and grow its whole branch there."""
-
-    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, chosen = state.value
-        router = Router(nodes, rules.n_features)
-        for batch in batches:
-            matrix, parcels = kernels.Matrix.of(batch["indices"], batch["values"]), []
-            for tree, own, places in _placed_rows(matrix, router, nodes, chosen):
-                draws = kernels.bootstrap_draws(batch["key"].to_numpy(), rules.seed, tree)
-                rows = np.flatnonzero((places >= 0) & (draws > 0))
-                parcels.append(tasks[np.searchsorted(chosen, own)][places[rows]] << 32 | rows)
-            # A task that has branches of several trees needs each row only once.
-            distinct = np.unique(np.concatenate(parcels))
-            for part in np.array_split(distinct, len(distinct) // len(batch) + 1):
-                task = pa.array(part >> 32, pa.int32())
-                yield batch.take(part & 0xFFFFFFFF).append_column("task", task)
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            nodes, chosen = state.value
-            batch = pa.concat_batches(received)
-            own = chosen[tasks == batch["task"][0].as_py()]
-            grown = list(_branches(batch, nodes, own, Bins(*bins.value), rules))
-            yield from nodes_to_arrow(np.concatenate(grown)).to_batches()
-
+    *_, tasks = state.value
     return (
-        examples.mapInArrow(address, examples.withColumn("task", F.lit(0)).schema)
+        binned.mapInArrow(partial(_address_rows, state, bins, rules), f"{_BINNED_SCHEMA}, task int")
         .repartitionById(int(tasks.max()) + 1, "task")
-        .mapInArrow(finish, NODE_SCHEMA)
+        .mapInArrow(partial(_grow_branches, state, bins, rules), NODE_SCHEMA)
     )
 
 
-def _branches(
-    batch: pa.RecordBatch, nodes: np.ndarray, chosen: np.ndarray, bins: Bins, rules: Rules
-) -> Iterator[np.ndarray]:
-    """The chosen nodes and all their descendants, given all of their rows."""
-    rows = Examples(batch, bins, rules)
-    router = Router(nodes, rules.n_features)
-    for tree, own, places in _placed_rows(rows.matrix, router, nodes, chosen):
-        rows.start_tree(tree)
-        node_ids = nodes["node_id"][own]
-        while len(node_ids):
-            histogram = rows.histogram(node_ids, places)
-            level, children = kernels.split_nodes(tree, node_ids, histogram, bins, rules)
-            is_open = kernels.may_split(children, rules)
-            yield from (level, children[~is_open])
-
-            # The extra last row keeps rows without a place at -1.
-            next_places = np.full((len(level) + 1, 2), -1)
-            open_places = np.where(is_open, np.cumsum(is_open) - 1, -1).reshape(-1, 2)
-            next_places[np.flatnonzero(level["feature"] != kernels.LEAF)] = open_places
-            places = next_places.ravel()[2 * places + rows.goes_right(level, places)]
-            node_ids = children["node_id"][is_open]
+def _address_rows(
+    state: Broadcast, shared_bins: Broadcast, rules: Rules, batches: Batches
+) -> Batches:
+    """A copy of each row for every task that has a node with that row in its sample."""
+    nodes, chosen, tasks = state.value
+    bins, router = Bins(*shared_bins.value), Router(nodes, rules.n_features)
+    for team, batch in _by_team(batches, rules.n_teams):
+        rows, of_team = Examples.of(batch, bins), nodes["tree"][chosen] % rules.n_teams == team
+        parcels = [np.empty(0, np.int64)]
+        for tree, own, places in _placed_rows(rows, router, nodes, chosen[of_team]):
+            is_drawn = kernels.bootstrap_draws(rows.keys, rules.seed, tree) > 0
+            wanted = np.flatnonzero(is_drawn & (places >= 0))
+            parcels.append(tasks[np.searchsorted(chosen, own)][places[wanted]] << 32 | wanted)
+        distinct = np.unique(np.concatenate(parcels))
+        for part in np.array_split(distinct, len(distinct) // len(batch) + 1):
+            task = pa.array(part >> 32, pa.int32())
+            yield batch.take(part & 0xFFFFFFFF).append_column("task", task)
+
+
+def _grow_branches(
+    state: Broadcast, shared_bins: Broadcast, rules: Rules, batches: Batches
+) -> Batches:
+    if not (received := list(batches)):
+        return
+    nodes, chosen, tasks = state.value
+    bins, router = Bins(*shared_bins.value), Router(nodes, rules.n_features)
+    rows, task = Examples.of(pa.concat_batches(received), bins), received[0]["task"][0].as_py()
+    for tree, own, places in _placed_rows(rows, router, nodes, chosen[tasks == task]):
+        levels = Sample(rows, places, tree, rules).branches(nodes["node_id"][own], bins)
+        yield from nodes_to_arrow(np.concatenate(list(levels))).to_batches()

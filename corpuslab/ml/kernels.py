@@ -8,6 +8,7 @@ same in whichever task they are made.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ class Rules(NamedTuple):
     seed: int
     n_features: int
     n_classes: int
+    n_teams: int
     max_depth: int
     min_split: int
     min_leaf: int
@@ -139,60 +141,100 @@ def bootstrap_draws(keys: np.ndarray, seed: int, tree: int) -> np.ndarray:
     return np.searchsorted(_POISSON_CDF, _hashed(keys, seed, tree) / 2.0**64)
 
 
-class Examples:
-    """Binned training rows, from Arrow columns ``key``, ``label``, ``indices`` and ``values``."""
+class Examples(NamedTuple):
+    """Training rows, with the bin of each non-zero value."""
 
-    def __init__(self, batch: pa.RecordBatch, bins: Bins, rules: Rules) -> None:
-        self.keys, self._labels = batch["key"].to_numpy(), batch["label"].to_numpy()
-        self.matrix = Matrix.of(batch["indices"], batch["values"])
-        self._rows = np.repeat(np.arange(len(batch)), self.matrix.lengths)
-        self._bins = bins.of(self.matrix.features, self.matrix.values)
-        self._rules = rules
+    keys: np.ndarray
+    labels: np.ndarray
+    matrix: Matrix
+    bins: np.ndarray
 
-    def start_tree(self, tree: int) -> None:
-        """Draw the tree's bootstrap sample and its order of the features."""
-        rules, self._tree = self._rules, tree
-        self._draws = bootstrap_draws(self.keys, rules.seed, tree)
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, bins: Bins) -> Examples:
+        """From the columns ``key``, ``label`` and ``bins``. A bin's edge stands in for its values."""
+        binned = batch["bins"].flatten().to_numpy()
+        lengths = batch["bins"].value_lengths().to_numpy()
+        matrix = Matrix(lengths, bins.features[binned], bins.edges[binned])
+        return cls(batch["key"].to_numpy(), batch["label"].to_numpy(), matrix, binned)
+
+
+class Sample:
+    """The rows that one tree drew, each with its place among the nodes to split, or -1."""
+
+    def __init__(self, examples: Examples, places: np.ndarray, tree: int, rules: Rules) -> None:
+        self._tree, self._rules = tree, rules
+        self._draws = bootstrap_draws(examples.keys, rules.seed, tree)
+        self._places = np.where(self._draws > 0, places, -1)
+        self._labels, self._lengths = examples.labels, examples.matrix.lengths
         order = np.argsort(_hashed(~np.arange(rules.n_features), rules.seed, tree))
-        self._ranks = order.astype(np.int32)[self.matrix.features]
+        self._angles, self._bins = self._on_circle(order)[examples.matrix.features], examples.bins
+        self._drop_finished_rows()
+
+    def _on_circle(self, ranks: np.ndarray | float) -> np.ndarray:
+        """Features stand in a circle, in random order; unsigned differences wrap around it."""
+        return np.uint32(ranks * (2**32 / self._rules.n_features))
 
-    def histogram(self, node_ids: np.ndarray, places: np.ndarray) -> Histogram:
-        """Count rows, whose ``places`` index ``node_ids`` or are -1, on their node's candidates.
+    def _drop_finished_rows(self) -> None:
+        is_kept = self._places >= 0
+        rows, values = np.flatnonzero(is_kept), np.flatnonzero(np.repeat(is_kept, self._lengths))
+        self._places, self._draws = self._places[rows], self._draws[rows]
+        self._labels, self._lengths = self._labels[rows], self._lengths[rows]
+        self._angles, self._bins = self._angles[values], self._bins[values]
+        self._rows = np.repeat(np.arange(len(rows)), self._lengths)
 
-        A node's candidates are a random stretch of the tree's feature order, as long as the square
-        root of the number of features. Zeros are left to be inferred from the totals.
+    def candidates(self, node_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and bin of each value of a feature that the row's node may split on.
+
+        Those features are a random arc of the circle: the square root of all in number.
         """
-        width, n_classes = self._rules.n_features, self._rules.n_classes
-        places = np.where(self._draws > 0, places, -1)
-        starts = (_hashed(node_ids, self._rules.seed, self._tree) % width).astype(np.int32)
-        row_starts = np.append(starts, np.int32(-width))[places]
-        ahead = self._ranks - np.repeat(row_starts, self.matrix.lengths)
-        reach = math.isqrt(width)
-        self._seen = np.flatnonzero(((ahead >= 0) & (ahead < reach)) | (ahead < reach - width))
-        rows = self._rows[self._seen]
-
-        cells = np.arange(len(node_ids) * n_classes)
-        slots = (places + 1) * n_classes + self._labels
+        width = self._rules.n_features
+        starts = self._on_circle(_hashed(node_ids, self._rules.seed, self._tree) % width)
+        ahead = self._angles - np.repeat(starts[self._places], self._lengths)
+        values = np.flatnonzero(ahead < self._on_circle(math.isqrt(width) - 0.5))
+        values = values[self._places[self._rows[values]] >= 0]
+        return self._rows[values], self._bins[values]
+
+    def histogram(self, n_nodes: int, rows: np.ndarray, bins: np.ndarray) -> Histogram:
+        """Count the candidates and the nodes' totals, from which the zeros follow."""
+        n_classes = self._rules.n_classes
+        cells = np.arange(n_nodes * n_classes)
+        slots = (self._places + 1) * n_classes + self._labels
         totals = np.bincount(slots, self._draws, len(cells) + n_classes)[n_classes:]
         return Histogram.of(
-            np.concatenate([cells // n_classes, places[rows]]),
-            np.concatenate([np.full(len(cells), TOTALS_BIN), self._bins[self._seen]]),
+            np.concatenate([cells // n_classes, self._places[rows]]),
+            np.concatenate([np.full(len(cells), TOTALS_BIN), bins]),
             np.concatenate([cells % n_classes, self._labels[rows]]),
             np.concatenate([totals, self._draws[rows]]),
             n_classes,
         )
 
-    def goes_right(self, nodes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The side of each row counted in the last histogram, once its ``nodes`` are split."""
-        rows = self._rows[self._seen]
-        is_tested = self.matrix.features[self._seen] == nodes["feature"][places[rows]]
-        tested = np.zeros(len(places))
-        tested[rows[is_tested]] = self.matrix.values[self._seen[is_tested]]
-        return tested > nodes["threshold"][places]
-
-
-def _run_starts(*columns: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.any([np.diff(column, prepend=-2) for column in columns], axis=0))
+    def branches(self, node_ids: np.ndarray, bins: Bins) -> Iterator[np.ndarray]:
+        """Given all rows of some nodes, yield these nodes and their descendants level by level."""
+        while len(node_ids):
+            rows, row_bins = self.candidates(node_ids)
+            histogram = self.histogram(len(node_ids), rows, row_bins)
+            nodes, children = split_nodes(self._tree, node_ids, histogram, bins, self._rules)
+            is_open = may_split(children, self._rules)
+            yield from (nodes, children[~is_open])
+
+            tested = np.flatnonzero(bins.features[row_bins] == nodes["feature"][self._places[rows]])
+            values = np.zeros(len(self._places))
+            values[rows[tested]] = bins.edges[row_bins[tested]]
+            sides = values > nodes["threshold"][self._places]
+            # The extra last pair keeps rows without a place at -1.
+            next_places = np.full((len(nodes) + 1, 2), -1)
+            open_places = np.where(is_open, np.cumsum(is_open) - 1, -1)
+            next_places[np.flatnonzero(nodes["feature"] != LEAF)] = open_places.reshape(-1, 2)
+            self._places = next_places.ravel()[2 * self._places + sides]
+            node_ids = children["node_id"][is_open]
+            if 3 * np.count_nonzero(self._places < 0) > len(self._places):
+                self._drop_finished_rows()
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    is_start = np.ones(len(keys), bool)
+    is_start[1:] = keys[1:] != keys[:-1]
+    return np.flatnonzero(is_start)
 
 
 def split_nodes(
@@ -203,16 +245,17 @@ def split_nodes(
     totals = counts[:, cell_bins == TOTALS_BIN]
     nodes = new_nodes(tree, node_ids, totals.T)
 
-    heads = _run_starts(places, bins.features[cell_bins])
+    heads = _run_starts((places << 32) + bins.features[cell_bins])
     zeros = totals[:, places[heads]] - np.add.reduceat(counts, heads, axis=1)
-    heads, zeros = heads[zeros.any(axis=0)], zeros[:, zeros.any(axis=0)]
+    has_zeros = zeros.any(axis=0)
+    heads, zeros = heads[has_zeros], zeros[:, has_zeros]
     zero_bins = bins.of_zero[bins.features[cell_bins[heads]]]
     at = np.searchsorted(places << 32 | cell_bins, places[heads] << 32 | zero_bins)
     places, cell_bins = np.insert(places, at, places[heads]), np.insert(cell_bins, at, zero_bins)
     counts = np.insert(counts, at, zeros, axis=1)
 
     # Each feature's cells now add up to the node's totals; taking those off restarts the sums.
-    heads = _run_starts(places, bins.features[cell_bins])
+    heads = _run_starts((places << 32) + bins.features[cell_bins])
     counts[:, heads[1:]] -= totals[:, places[heads[:-1]]]
     left = np.cumsum(counts, axis=1)
     right = totals.take(places, axis=1) - left

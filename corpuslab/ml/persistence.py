@@ -18,6 +18,8 @@ from pyspark.ml.util import (
 
 from corpuslab.sources import storage
 
+_ROWS_PER_FILE = 125_000
+
 
 class TableModel(Model, MLReadable, MLWritable):
     """A model made of JSON settings and one table of bounded size, stored as Parquet."""
@@ -49,7 +51,8 @@ class _Writer(MLWriter):
     def saveImpl(self, path: str) -> None:
         settings, table = self._model._parts()
         spark = self.sparkSession
-        spark.createDataFrame(table).write.parquet(storage.join(path, "data"))
+        rows = spark.createDataFrame(table).coalesce(table.num_rows // _ROWS_PER_FILE + 1)
+        rows.write.parquet(storage.join(path, "data"))
         DefaultParamsWriter.saveMetadata(self._model, path, spark, {"settings": settings})
 
 

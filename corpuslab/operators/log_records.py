@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.functions.reuse import computed_once
-from corpuslab.functions.strict_json import json_integer, json_number, json_string, with_json
+from corpuslab.functions.strict_json import (
+    json_integer,
+    json_number,
+    json_string,
+    with_json_fields,
+)
 from corpuslab.functions.times import parse_iso_time
 
 # The events that training and scoring processes log.
@@ -66,24 +71,24 @@ def parse_lines(lines: DataFrame, fields: Iterable[str] = tuple(FIELD_READERS))
 
     A line that is no record has a ``reason`` and keeps its text in ``line``; a record has neither.
     """
-    document = F.col("_document")
-    head = F.struct(
-        parse_iso_time(json_string(document, "timestamp")).alias("logged_at"),
-        json_string(document, "event").alias("event"),
-    )
+    keys = {name: _JSON_KEYS.get(name, name) for name in fields}
+    found = F.col("fields")
     reason = (
-        F.when(document.isNull(), "invalid_json")
-        .when(F.col("_head.event").isNull(), "no_event")
-        .when(F.col("_head.logged_at").isNull(), "bad_timestamp")
+        F.when(~F.col("is_json"), "invalid_json")
+        .when(F.col("event").isNull(), "no_event")
+        .when(F.col("logged_at").isNull(), "bad_timestamp")
     )
     return (
-        with_json(lines, "line", "_document")
-        .withColumn("_head", computed_once(head))
+        with_json_fields(lines, "line", ["event", "timestamp", *keys.values()])
+        .withColumn("event", computed_once(json_string(found["event"])))
+        .withColumn("written_time", json_string(found["timestamp"]))
+        .withColumn("logged_at", computed_once(parse_iso_time(F.col("written_time"))))
         .select(
             "line_id",
             "instance_id",
-            "_head.*",
-            *(FIELD_READERS[f](document, _JSON_KEYS.get(f, f)).alias(f) for f in fields),
+            "logged_at",
+            "event",
+            *(FIELD_READERS[name](found[key]).alias(name) for name, key in keys.items()),
             reason.alias("reason"),
             F.when(reason.isNotNull(), F.col("line")).alias("line"),
         )

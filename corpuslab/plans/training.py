@@ -54,7 +54,7 @@ _TRIAL_SUMMARY = """
 
 def train_text_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train, test, save and register the text classifier on the labelled articles."""
-    articles = spread(read_table(spark, data_dir, "articles"))
+    articles = read_table(spark, data_dir, "articles")
     dataset = Dataset(
         source=storage.join(data_dir, "articles.parquet"),
         examples=classifiers.article_examples(articles),
@@ -69,7 +69,7 @@ def train_text_model(spark: SparkSession, data_dir: str, output: str | None = No
 def _numeric_dataset(rows: DataFrame, data_dir: str) -> Dataset:
     return Dataset(
         source=storage.join(data_dir, "feature_rows.parquet"),
-        examples=classifiers.feature_examples(spread(rows)),
+        examples=classifiers.feature_examples(rows),
         rows=datasets.with_feature_vector(rows).where("usable").select(*rows.columns),
         order=("row_id",),
     )
@@ -190,8 +190,8 @@ def cross_validate_text_model(
     """
     outputs = Outputs(spark, output)
     classifier = classifiers.text_classifier(read_stop_words(spark, data_dir))
-    examples = classifiers.article_examples(spread(read_table(spark, data_dir, "articles")))
-    folded = sampling.with_fold(examples, "row_key", "label", n_folds)
+    examples = classifiers.article_examples(read_table(spark, data_dir, "articles"))
+    folded = spread(sampling.with_fold(examples, "row_key", "label", n_folds))
 
     def held_out(fold: int) -> DataFrame:
         model = classifier.fit(folded.where(F.col("fold") != fold))
@@ -219,7 +219,7 @@ def tune_feature_model(spark: SparkSession, data_dir: str, output: str | None =
     """
     store = TrackingStore(Outputs(spark, output))
     dataset = _numeric_dataset(read_table(spark, data_dir, "feature_rows"), data_dir)
-    examples = sampling.with_split(dataset.examples, "row_key", "label")
+    examples = spread(sampling.with_split(dataset.examples, "row_key", "label"))
     train, test = (examples.where(F.col("split") == side) for side in ("train", "test"))
     trials = [
         replace(classifiers.FEATURE_FOREST, n_trees=n_trees, max_depth=depth)

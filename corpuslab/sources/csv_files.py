@@ -35,7 +35,10 @@ def read_csv(
     Without a schema all columns are strings. Because a record may span lines, each file is read
     by one task, so a large dataset should come as many files, as ``write_csv`` leaves it.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    # Left unset, the character that escapes the escape is NUL, which then vanishes from texts.
+    reader = spark.read.options(
+        **_DIALECT, multiLine=True, enforceSchema=False, charToEscapeQuoteEscaping='"'
+    )
     rows = reader.csv(str(location), schema=schema)
     return rows.select(
         *(

@@ -17,6 +17,7 @@ from corpuslab.operators.registry import DEFAULT_MODEL_NAME, DESCRIPTION_PREFIX
 from corpuslab.operators.sampling import with_split
 from corpuslab.session import run_together
 from corpuslab.sources.outputs import Outputs
+from corpuslab.sources.tables import spread
 from corpuslab.tracking.ids import new_id
 from corpuslab.tracking.job_log import JobLog
 from corpuslab.tracking.ledger import RunRecord
@@ -120,10 +121,11 @@ def train_and_record(
         try:
             with log.timed("split"):
                 examples = with_split(dataset.examples, "row_key", "label", forest.seed)
+                train, test = (examples.where(F.col("split") == side) for side in ("train", "test"))
             with log.timed("fit"):
-                model = classifier.fit(examples.where(F.col("split") == "train"))
+                model = classifier.fit(spread(train))
             with log.timed("evaluate"):
-                results = _test(model, examples.where(F.col("split") == "test"), artifacts)
+                results = _test(model, spread(test), artifacts)
                 n_test, n_correct = results.agg(F.count("*"), F.count_if("correct")).first()
         except Exception as error:
             log.write(events.PREDICTION_FAILED, **names, error=str(error))
@@ -144,9 +146,7 @@ def train_and_record(
             description = f"{DESCRIPTION_PREFIX}{scores.accuracy:.4f}"
             version = store.registry.register(model_name, run_id, description)
 
-    trained_on = examples.where(F.col("split") == "train").select(
-        "row_key", "split", F.col("label").alias("true_label")
-    )
+    trained_on = train.select("row_key", "split", F.col("label").alias("true_label"))
     tested = results.select(
         "row_key", F.lit("test").alias("split"), "true_label", "predicted_label", "correct"
     )

@@ -50,6 +50,22 @@ def test_forest_is_the_same_however_the_work_is_divided(
     assert np.array_equal(ForestClassifier(SETTINGS).fit(examples.repartition(3)).nodes, forest.nodes)
 
 
+def test_teams_of_trees_share_out_all_rows(spark, configure):
+    examples = frame_of(spark, *noisy_quadrants(900, seed=3))
+    classifier = ForestClassifier(ForestSettings(n_trees=30, max_depth=6, min_team_rows=300))
+    forest = classifier.fit(examples)
+    keys = examples.select(F.xxhash64(F.lit("forest"), "row_key")).toArrow()[0].to_numpy()
+    draws = [kernels.bootstrap_draws(keys, 42, tree) * (keys % 3 == tree % 3) for tree in range(30)]
+    roots = forest.nodes[forest.nodes["node_id"] == 1]
+    assert np.array_equal(roots["class_counts"].sum(axis=1), np.sum(draws, axis=1))
+    assert np.sum(draws, axis=0).all()
+    held_out = frame_of(spark, *noisy_quadrants(1000, seed=2))
+    assert forest.transform(held_out).where("label = predicted_label").count() >= 850
+
+    configure(VALUES_PER_TASK, 1000)
+    assert np.array_equal(classifier.fit(examples.repartition(3)).nodes, forest.nodes)
+
+
 def test_every_node_has_its_rows_and_the_best_threshold(examples, data, forest):
     values, labels = data
     keys = examples.select(F.xxhash64(F.lit("forest"), "row_key")).toArrow()[0].to_numpy()

@@ -82,13 +82,13 @@ def test_json_agrees_with_python(spark):
     values += ["[", "]", "{", "}", ",", ',"k":', "\\", "\t", "Infinity"]
     texts = [f'{{"k":{value}}}' for value in jumbles(values, 12_000, 5)] + jumbles(values, 2000, 4)
     frame = small_frame(spark, [(text,) for text in set(texts)], "text string")
-    document = F.col("document")
-    found = strict_json.with_json(frame, "text", "document").select(
+    field = F.col("fields.k")
+    found = strict_json.with_json_fields(frame, "text", ["k"]).select(
         "text",
-        document.isNotNull(),
-        strict_json.json_string(document, "k"),
-        strict_json.json_integer(document, "k"),
-        strict_json.json_number(document, "k"),
+        "is_json",
+        strict_json.json_string(field),
+        strict_json.json_integer(field),
+        strict_json.json_number(field),
     )
     for text, is_json, string, integer, number in found.collect():
         try:
