@@ -32,10 +32,12 @@ def ngrams(tokens: Column, n: int) -> Column:
     """Every ``n`` consecutive tokens, joined by spaces. ``tokens`` should be a plain column."""
     if n == 1:
         return tokens
-    return F.transform(
-        F.slice(tokens, n, F.size(tokens)),
-        lambda last, start: F.concat_ws(" ", *(tokens[start + i] for i in range(n - 1)), last),
-    )
+
+    def ending_in(last: Column, start: Column) -> Column:
+        earlier = (part for i in range(n - 1) for part in (tokens[start + i], F.lit(" ")))
+        return F.concat(*earlier, last)
+
+    return F.transform(F.slice(tokens, n, F.size(tokens)), ending_in)
 
 
 def all_terms(tokens: Column) -> Column:

@@ -1,14 +1,15 @@
-"""One decision tree without randomness, bins or floating-point comparisons."""
+"""One decision tree without randomness, bins or errors of floating-point arithmetic."""
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from corpuslab.functions.categories import N_CLASSES
-from corpuslab.functions.numbers import quotient, wide
+from corpuslab.functions.numbers import quotient
+from corpuslab.functions.reuse import computed_once
 from corpuslab.operators.ordered import running_sum, scan_groups
 from corpuslab.operators.sampling import class_sizes
 from corpuslab.sources.storage import materialized
@@ -20,6 +21,7 @@ _RULE_SCHEMA = """
 MAX_DEPTH = 10
 # Two purities of n rows differ by at least 16 / n**4, so 52 digits separate them up to 10**12 rows.
 _DIGIT_GROUPS, _GROUP_BASE = 4, 10**13
+_DOUBLE_ERROR = 1e-13
 
 
 def exact_tree(
@@ -43,7 +45,7 @@ def exact_tree(
             if depth < max_depth and max(counts) < sum(counts) and sum(counts) >= min_rows_to_split
         }
         children, tests, moves = {}, {}, []
-        for split in _best_splits(rows, candidates) if candidates else []:
+        for split in _best_splits(_all_splits(rows, candidates)) if candidates else []:
             if _purity(split.left) + _purity(split.right) > _purity(level[split.node_id]):
                 children |= {2 * split.node_id: split.left, 2 * split.node_id + 1: split.right}
                 tests[split.node_id] = (feature_names[split.feature], split.value)
@@ -55,7 +57,7 @@ def exact_tree(
         ]
         if not children:
             break
-        rows, level = rows.withColumn("node_id", F.coalesce(*moves)), children
+        rows, level = rows.withColumn("node_id", computed_once(F.coalesce(*moves))), children
     return small_frame(examples.sparkSession, sorted(rules), _RULE_SCHEMA)
 
 
@@ -64,44 +66,52 @@ def _purity(counts: list[int]) -> Fraction:
     return Fraction(sum(n * n for n in counts), sum(counts))
 
 
-def _best_splits(rows: DataFrame, nodes: dict[int, list[int]]) -> list[Row]:
-    """For each node that can be split at all, the split whose children are purest."""
+def _all_splits(rows: DataFrame, nodes: dict[int, list[int]]) -> DataFrame:
+    """Every ``feature`` and ``value`` that splits a node, with class counts on either side."""
     classes = range(N_CLASSES)
     counts = (
-        rows.select("node_id", "label", F.posexplode("features").alias("feature", "value"))
+        rows.where(F.col("node_id").isin(*nodes))
+        .select("node_id", "label", F.posexplode("features").alias("feature", "value"))
         .groupBy("node_id", "feature", "value")
         .agg(*(F.count_if(F.col("label") == code).alias(f"n_{code}") for code in classes))
     )
-    cumulative = scan_groups(
-        materialized(counts),
-        ["node_id", "feature"],
-        ["value"],
-        **{f"left_{code}": running_sum(F.col(f"n_{code}")) for code in classes},
-    )
+    sums = {f"left_{code}": running_sum(F.col(f"n_{code}")) for code in classes}
+    cumulative = scan_groups(materialized(counts), ["node_id", "feature"], ["value"], **sums)
     totals = small_frame(rows.sparkSession, nodes.items(), "node_id int, totals array<bigint>")
-    left = [F.col(f"left_{code}") for code in classes]
-    right = [F.col("totals")[code] - left[code] for code in classes]
-    left_squares, right_squares = (sum(wide(n) * n for n in side) for side in (left, right))
-    splits = (
+    right = F.array(*(F.col("totals")[code] - F.col(f"left_{code}") for code in classes))
+    return (
         cumulative.join(F.broadcast(totals), "node_id")
-        .where(sum(right) > 0)
-        .select(
-            "node_id",
-            "feature",
-            "value",
-            F.array(*left).alias("left"),
-            F.array(*right).alias("right"),
-            (left_squares * sum(right) + right_squares * sum(left)).alias("rest"),
-            (wide(sum(left)) * sum(right)).alias("divisor"),
-        )
+        .select("node_id", "feature", "value", F.array(*sums).alias("left"), right.alias("right"))
+        .where(F.array_max("right") > 0)
+    )
+
+
+def _summed_purity(number_type: str) -> tuple[Column, Column]:
+    """The numerator and denominator of the two sides' purities added up."""
+    left, right = (
+        [F.col(side)[code].cast(number_type) for code in range(N_CLASSES)]
+        for side in ("left", "right")
+    )
+    left_squares, right_squares = sum(n * n for n in left), sum(n * n for n in right)
+    return left_squares * sum(right) + right_squares * sum(left), sum(left) * sum(right)
+
+
+def _best_splits(splits: DataFrame) -> list[Row]:
+    """Each node's purest split. Doubles rule most out, and exact arithmetic decides the rest."""
+    estimated = materialized(splits.withColumn("estimate", F.try_divide(*_summed_purity("double"))))
+    highest = estimated.groupBy("node_id").agg(F.max("estimate").alias("highest"))
+    contenders = (
+        estimated.join(F.broadcast(highest), "node_id")
+        .where(F.col("estimate") >= F.col("highest") * (1 - _DOUBLE_ERROR))
+        .withColumns(dict(zip(["rest", "divisor"], _summed_purity("decimal(38, 0)"), strict=True)))
     )
-    # Long division turns the summed purity, a fraction, into digits that sort exactly as it does.
+    # Long division turns the fraction into digits that sort exactly as it does.
     digits = [f"digits_{i}" for i in range(_DIGIT_GROUPS + 1)]
     rest, divisor = F.col("rest"), F.col("divisor")
     for name in digits:
-        splits = splits.withColumns(
+        contenders = contenders.withColumns(
             {name: quotient(rest, divisor), "rest": rest % divisor * _GROUP_BASE}
         )
     merit = F.struct(*digits, -F.col("feature"), -F.col("value"))
     best = F.max_by(F.struct("feature", "value", "left", "right"), merit).alias("best")
-    return splits.groupBy("node_id").agg(best).select("node_id", "best.*").collect()
+    return contenders.groupBy("node_id").agg(best).select("node_id", "best.*").collect()

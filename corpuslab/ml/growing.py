@@ -110,7 +110,8 @@ def _grow(
     depth = 0
     while capacity and (is_large := is_open & (sizes > capacity)).any():
         state = context.broadcast((nodes, np.flatnonzero(is_large)))
-        found = nodes_from_arrow(_split_level(binned, state, bins, rules).toArrow(), rules.n_classes)
+        level = _split_level(binned, state, bins, rules)
+        found = nodes_from_arrow(level.toArrow(), rules.n_classes)
         state.destroy()
         depth += 1
         opened = (found["node_id"] >= 2**depth) & kernels.may_split(found, rules)
@@ -239,7 +240,9 @@ def _split_level(binned: DataFrame, state: Broadcast, bins: Broadcast, rules: Ru
     )
 
 
-def _count_rows(state: Broadcast, shared_bins: Broadcast, rules: Rules, batches: Batches) -> Batches:
+def _count_rows(
+    state: Broadcast, shared_bins: Broadcast, rules: Rules, batches: Batches
+) -> Batches:
     nodes, chosen = state.value
     bins, router = Bins(*shared_bins.value), Router(nodes, rules.n_features)
     for team, batch in _by_team(batches, rules.n_teams):

@@ -116,7 +116,8 @@ class Router:
             size = min(step, n_rows - first)
             held = slice(offsets[first], offsets[first + size])
             dense[cells[held]] = matrix.values[held]
-            at, row_start = np.repeat(roots, size), np.tile(np.arange(size) * self._width, len(roots))
+            at = np.repeat(roots, size)
+            row_start = np.tile(np.arange(size) * self._width, len(roots))
             moving = np.flatnonzero(self._features[at] != LEAF)
             while len(moving):
                 node = at[moving]
@@ -130,7 +131,8 @@ class Router:
 
 def _hashed(numbers: np.ndarray, seed: int, tree: int) -> np.ndarray:
     """SplitMix64 of each number, in a stream of the tree's own."""
-    mixed = numbers.astype(np.uint64) + np.uint64(((seed << 20) + tree) * 0x9E3779B97F4A7C15 % 2**64)
+    stream = ((seed << 20) + tree) * 0x9E3779B97F4A7C15 % 2**64
+    mixed = numbers.astype(np.uint64) + np.uint64(stream)
     mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
     mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
     return mixed ^ mixed >> 31
@@ -151,7 +153,7 @@ class Examples(NamedTuple):
 
     @classmethod
     def of(cls, batch: pa.RecordBatch, bins: Bins) -> Examples:
-        """From the columns ``key``, ``label`` and ``bins``. A bin's edge stands in for its values."""
+        """From the columns ``key``, ``label`` and ``bins``. Edges stand in for values."""
         binned = batch["bins"].flatten().to_numpy()
         lengths = batch["bins"].value_lengths().to_numpy()
         matrix = Matrix(lengths, bins.features[binned], bins.edges[binned])
@@ -265,7 +267,7 @@ def split_nodes(
     purity *= allowed
     highest = np.maximum.reduceat(purity, np.flatnonzero(cell_bins == TOTALS_BIN))
     tied = np.flatnonzero(allowed & (purity == highest[places]))
-    # Ties are frequent in small nodes; always taking the first feature would inflate its importance.
+    # Ties are frequent in small nodes; always taking the first feature would overrate it.
     luck = _hashed(node_ids[places[tied]] * len(bins.edges) + cell_bins[tied], rules.seed, tree)
     tied = tied[np.lexsort([luck, places[tied]])]
     best = tied[_run_starts(places[tied])]

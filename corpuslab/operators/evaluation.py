@@ -34,11 +34,9 @@ def with_result_columns(pairs: DataFrame) -> DataFrame:
     )
 
 
-def checked_pairs(label_pairs: DataFrame) -> DataFrame:
-    """The pairs that have both labels, each once."""
-    return label_pairs.where(
-        F.col("true_label").isNotNull() & F.col("predicted_label").isNotNull()
-    ).distinct()
+def with_both_labels(label_pairs: DataFrame) -> DataFrame:
+    """The pairs that can be scored, repeats included."""
+    return label_pairs.where(F.col("true_label").isNotNull() & F.col("predicted_label").isNotNull())
 
 
 def confusion_cells(pairs: DataFrame) -> DataFrame:

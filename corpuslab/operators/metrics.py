@@ -56,10 +56,15 @@ LOG_FORMATS = {
 }
 
 
-def counter_events(events: DataFrame, *also: str) -> DataFrame:
-    """The updates of the counters, each once, narrowed to their labels, time and ``also``."""
+def counter_updates(events: DataFrame, *also: str) -> DataFrame:
+    """The events of the counters, repeats included, narrowed to id, time, labels and ``also``."""
     counted = events.where(F.col("metric").isin(*COUNTERS))
-    return counted.select("event_id", "event_time", *COUNTER_LABELS, *also).distinct()
+    return counted.select("event_id", "event_time", *COUNTER_LABELS, *also)
+
+
+def counter_events(events: DataFrame) -> DataFrame:
+    """The events of the counters, each once."""
+    return counter_updates(events).distinct()
 
 
 def readings(events: DataFrame, metric: str) -> DataFrame:

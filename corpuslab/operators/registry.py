@@ -43,7 +43,7 @@ def known_stage(typed: Column) -> Column:
 
 
 def replay(versions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Judge every change as if they were applied to ``versions`` one by one, in time order.
+    """Find out what each change does if all are applied to ``versions`` in time order.
 
     The result has each change once, with the ``reason`` for its rejection or null, and a row
     without ``change_id`` that stands for the registration of each of ``versions``.
@@ -270,5 +270,5 @@ def versions_of(versions: DataFrame, model_name: str) -> DataFrame:
 
 
 def newest_in(stage: str) -> Column:
-    """An aggregate over a model's versions: ``version`` and ``run_id`` of the highest in a stage."""
+    """An aggregate: ``version`` and ``run_id`` of a model's highest version in a stage."""
     return F.max(F.when(F.col("stage") == stage, F.struct("version", "run_id")))

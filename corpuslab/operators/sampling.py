@@ -31,7 +31,7 @@ class CannotSplit(ValueError):
 
 
 def lot(key: str, seed: int) -> Column:
-    """A row's place in the random order. On bigints the hash is one to one, so there are no ties."""
+    """A row's place in the random order. The hash is one to one on bigints, so it never ties."""
     return F.xxhash64(F.lit(seed), F.col(key))
 
 

@@ -12,7 +12,7 @@ from corpuslab.sources.tables import read_table
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.checked_pairs(read_table(spark, data_dir, "label_pairs"))
+    return evaluation.with_both_labels(read_table(spark, data_dir, "label_pairs")).distinct()
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def compare_staging_to_production(spark: SparkSession, data_dir: str) -> DataFra
         .withColumns({"challenger": F.col("staging.run_id"), "holder": F.col("production.run_id")})
     )
     results = evaluation.head_to_head(_pairs(spark, data_dir), contenders)
-    return salted_join(contenders, results, ["challenger", "holder"], ["model_name"], "left").select(
+    compared = salted_join(contenders, results, ["challenger", "holder"], ["model_name"], "left")
+    return compared.select(
         "model_name",
         F.col("staging.version").alias("staging_version"),
         F.col("production.version").alias("production_version"),

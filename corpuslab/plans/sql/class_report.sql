@@ -16,9 +16,15 @@ WITH scores AS (
 )
 FROM scores
 UNION ALL
-SELECT run_id, 'macro avg', avg(COLUMNS('_score$')), sum(support)::BIGINT FROM scores GROUP BY run_id
+SELECT run_id, 'macro avg', avg(COLUMNS('_score$')), sum(support)::BIGINT
+FROM scores
+GROUP BY run_id
 UNION ALL
-SELECT run_id, 'weighted avg', sum(COLUMNS('_score$') * support) / sum(support), sum(support)::BIGINT
+SELECT
+    run_id,
+    'weighted avg',
+    sum(COLUMNS('_score$') * support) / sum(support),
+    sum(support)::BIGINT
 FROM scores
 GROUP BY run_id
 UNION ALL

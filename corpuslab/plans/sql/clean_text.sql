@@ -3,7 +3,8 @@ WITH spaced AS (
     SELECT
         article_id,
         regexp_replace(
-            lower(coalesce(headline || ' ' || content, '')), '[\t-\r\x1c-\x1f\x{85}\p{Z}]+', ' ', 'g'
+            lower(coalesce(headline || ' ' || content, '')),
+            '[\t-\r\x1c-\x1f\x{85}\p{Z}]+', ' ', 'g'
         ) AS text
     FROM articles
 )

@@ -16,4 +16,6 @@ SELECT
     n_errors / n_events AS error_rate,
     sum(n_errors) OVER last_day / sum(n_events) OVER last_day AS error_rate_24h
 FROM hours
-WINDOW last_day AS (PARTITION BY metric, subject ORDER BY hour_start RANGE INTERVAL 23 HOUR PRECEDING)
+WINDOW last_day AS (
+    PARTITION BY metric, subject ORDER BY hour_start RANGE INTERVAL 23 HOUR PRECEDING
+)

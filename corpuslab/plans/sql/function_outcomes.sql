@@ -3,7 +3,9 @@
 WITH records AS (
     SELECT called_function, event, if(event = 'Function called', NULL, execution_time) AS seconds
     FROM ingest_log_lines
-    WHERE event IN ('Function called', 'Function executed successfully', 'Function execution failed')
+    WHERE event IN (
+        'Function called', 'Function executed successfully', 'Function execution failed'
+    )
 )
 SELECT
     called_function,

@@ -8,7 +8,12 @@ WITH parsed AS MATERIALIZED (
     )
 ),
 fields AS MATERIALIZED (
-    SELECT line_id, instance_id, key, arg_max(type, id) AS kind, arg_max_null(value, id) ->> '$' AS text
+    SELECT
+        line_id,
+        instance_id,
+        key,
+        arg_max(type, id) AS kind,
+        arg_max_null(value, id) ->> '$' AS text
     FROM parsed, json_each(line)
     WHERE key IS NOT NULL
     GROUP BY line_id, instance_id, key

@@ -1,7 +1,10 @@
 -- Invocations per scoring function and hour.
 -- uses: ingest_log_lines
 WITH records AS (
-    SELECT *, split_part(event, ' ', 3) AS phase, if(phase = 'started', NULL, execution_time) AS seconds
+    SELECT
+        *,
+        split_part(event, ' ', 3) AS phase,
+        if(phase = 'started', NULL, execution_time) AS seconds
     FROM ingest_log_lines
     WHERE regexp_full_match(event, 'Lambda invocation (started|completed|failed)')
 )

@@ -6,7 +6,8 @@ WITH vectors AS (
         label,
         [
             fields[i] FOR i IN range(1, len(column_names) + 1)
-            IF prefix(column_names[i], 'feature_') AND list_position(column_names, column_names[i]) = i
+            IF prefix(column_names[i], 'feature_')
+                AND list_position(column_names, column_names[i]) = i
         ] AS texts
     FROM good_records
     WHERE mode = 'features'

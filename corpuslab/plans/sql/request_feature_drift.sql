@@ -1,5 +1,5 @@
 -- Each day's mean request against the training rows.
--- uses: judged_requests, assemble_feature_vectors
+-- uses: checked_requests, assemble_feature_vectors
 WITH training AS (
     SELECT place, avg(value) AS train_mean, stddev_samp(value) AS train_std
     FROM (
@@ -17,7 +17,7 @@ daily AS (
         avg(value) AS request_mean
     FROM (
         SELECT requested_at, unnest(features) AS value, generate_subscripts(features, 1) AS place
-        FROM judged_requests
+        FROM checked_requests
     )
     GROUP BY ALL
 )

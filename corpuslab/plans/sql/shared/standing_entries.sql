@@ -14,4 +14,5 @@ SELECT
     count(*) OVER same_name AS n_entries
 FROM valid
 WINDOW same_name AS (PARTITION BY run_id, kind, entry_name)
-QUALIFY row_number() OVER (same_name ORDER BY logged_at, entry_id) = if(kind = 'param', 1, n_entries)
+QUALIFY row_number() OVER (same_name ORDER BY logged_at, entry_id)
+    = if(kind = 'param', 1, n_entries)

@@ -13,7 +13,9 @@ shares AS (
     SELECT
         *,
         n_rows * training_samples // total AS whole,
-        row_number() OVER (ORDER BY n_rows * training_samples - whole * total DESC, category) AS turn
+        row_number() OVER (
+            ORDER BY n_rows * training_samples - whole * total DESC, category
+        ) AS turn
     FROM classes
 )
 SELECT

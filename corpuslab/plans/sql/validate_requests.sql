@@ -1,5 +1,5 @@
 -- The outcome of every request.
--- uses: judged_requests
+-- uses: checked_requests
 SELECT
     request_id,
     outcome,
@@ -12,4 +12,4 @@ SELECT
         WHEN 'bad_features' THEN 'Prediction failed'
     END AS error,
     features
-FROM judged_requests
+FROM checked_requests

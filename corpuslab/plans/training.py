@@ -229,7 +229,8 @@ def tune_feature_model(spark: SparkSession, data_dir: str, output: str | None =
 
     def score(forest: ForestModel) -> Scores:
         is_right = F.col("label") == F.col("predicted_label")
-        return Scores(n_train, *forest.transform(test).agg(F.count("*"), F.count_if(is_right)).first())
+        n_test, n_correct = forest.transform(test).agg(F.count("*"), F.count_if(is_right)).first()
+        return Scores(n_train, n_test, n_correct)
 
     forests = [largest.pruned(trial.n_trees, trial.max_depth) for trial in trials]
     results = run_together(spark, *(partial(score, forest) for forest in forests))

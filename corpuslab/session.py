@@ -32,7 +32,7 @@ def build_session(
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole-number session setting that changes how work is divided, never what comes out."""
+    """A whole-number session setting. All but the last divide work without changing results."""
 
     key: str
     default: int
@@ -49,6 +49,8 @@ VALUES_PER_TASK = Setting("spark.corpuslab.forest.valuesPerTask", 4_000_000)
 BYTES_PER_BATCH = Setting("spark.corpuslab.stream.bytesPerBatch", 256 * 1024**3)
 # Seconds between looks for new files. With 0 a stream takes what has arrived and then stops.
 FOLLOW_SECONDS = Setting("spark.corpuslab.stream.followSeconds", 0)
+# Hours for which a stream remembers an id in order to drop its repeats. With 0 it never forgets.
+REPEAT_HOURS = Setting("spark.corpuslab.stream.repeatHours", 0)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -8,7 +8,7 @@ from corpuslab.operators import evaluation
 from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import stream_table
-from corpuslab.streaming.runner import cached, run_stream
+from corpuslab.streaming.runner import cached, first_arrivals, run_stream
 
 
 def evaluation_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -17,8 +17,8 @@ def evaluation_stream(spark: SparkSession, data_dir: str, output: str | None = N
     The stream counts confusion cells; a batch rescores only the runs whose cells it changed.
     """
     outputs = Outputs(spark, output)
-    pairs = evaluation.checked_pairs(stream_table(spark, data_dir, "label_pairs"))
-    counts = evaluation.confusion_cells(pairs)
+    pairs = evaluation.with_both_labels(stream_table(spark, data_dir, "label_pairs"))
+    counts = evaluation.confusion_cells(first_arrivals(pairs, "run_id", "article_id"))
     cells = KeyedTable(outputs.folder("cells"), counts.schema, evaluation.CELL_KEYS)
     scores = KeyedTable(
         outputs.folder("scores"),

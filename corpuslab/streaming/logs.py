@@ -11,7 +11,7 @@ from corpuslab.operators.metrics import COUNTER_LABELS
 from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import spread, stream_table
-from corpuslab.streaming.runner import append_batch, cached, run_stream
+from corpuslab.streaming.runner import append_batch, cached, first_arrivals, run_stream
 
 _START_SCHEMA = "line_id bigint, instance_id bigint, function_name string, started_at timestamp"
 _END_SCHEMA = "instance_id bigint, function_name string, logged_at timestamp"
@@ -34,7 +34,7 @@ def monitor_log_stream(spark: SparkSession, data_dir: str, output: str | None =
         records = log_records.only_records(parsed)
         counters.upsert(log_reports.counters_from_log(records), commit=number)
 
-    lines = stream_table(spark, data_dir, "log_lines").dropDuplicates(["line_id"])
+    lines = first_arrivals(stream_table(spark, data_dir, "log_lines"), "line_id")
     run_stream(log_records.parse_lines(lines, log_reports.COUNTED_FIELDS), outputs, write)
     return counters.read()
 

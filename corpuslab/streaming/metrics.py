@@ -1,7 +1,7 @@
 """Streams of metric events.
 
-None of them sets a watermark: clocks that run ahead would push it forward and make Spark drop
-events that should count.
+None of them has a watermark on event time: clocks that run ahead would push it forward and make
+Spark drop events that should count.
 """
 
 from __future__ import annotations
@@ -14,7 +14,18 @@ from corpuslab.operators.metrics import COUNTER_LABELS
 from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import stream_table
-from corpuslab.streaming.runner import append_batch, cached, keep_current, run_stream
+from corpuslab.streaming.runner import (
+    append_batch,
+    cached,
+    first_arrivals,
+    keep_current,
+    run_stream,
+)
+
+
+def _counter_events(spark: SparkSession, data_dir: str, also: str) -> DataFrame:
+    updates = metrics.counter_updates(stream_table(spark, data_dir, "metric_events"), also)
+    return first_arrivals(updates, "event_id")
 
 
 def metric_counters_stream(
@@ -23,7 +34,7 @@ def metric_counters_stream(
     """Keep the table ``counters`` current: the labelled counters of every machine."""
     keys = ["instance_id", *COUNTER_LABELS]
     totals = (
-        metrics.counter_events(stream_table(spark, data_dir, "metric_events"), "instance_id")
+        _counter_events(spark, data_dir, "instance_id")
         .groupBy(*keys)
         .agg(F.count("*").alias("total"), F.max("event_time").alias("last_event_time"))
     )
@@ -47,7 +58,7 @@ def interval_counters_stream(
     the table, so old windows take up no state.
     """
     outputs = Outputs(spark, output)
-    events = metrics.counter_events(stream_table(spark, data_dir, "metric_events"), "received_at")
+    events = _counter_events(spark, data_dir, "received_at")
     windows = KeyedTable(
         outputs.folder("windows"),
         metrics.interval_counts(events, seconds).schema,

@@ -7,9 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corpuslab.session import FOLLOW_SECONDS
+from corpuslab.session import FOLLOW_SECONDS, REPEAT_HOURS
 from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
 from corpuslab.tracking.store import MODEL_FOLDER, save_model
@@ -41,6 +42,20 @@ def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def first_arrivals(rows: DataFrame, *keys: str) -> DataFrame:
+    """The stream without the rows whose key came before.
+
+    Where repeats are known to follow soon, ``REPEAT_HOURS`` bounds the state. Its clock is the time
+    of processing, so no row is ever dropped for being late.
+    """
+    hours = REPEAT_HOURS.of(rows.sparkSession)
+    if not hours:
+        return rows.dropDuplicates(list(keys))
+    stamped = rows.withColumn("_seen", F.current_timestamp())
+    remembered = stamped.withWatermark("_seen", f"{hours} hours")
+    return remembered.dropDuplicatesWithinWatermark(list(keys)).drop("_seen")
+
+
 def cached(write_batch: BatchWriter) -> BatchWriter:
     """For a writer that reads its batch more than once: compute the batch only once."""
 

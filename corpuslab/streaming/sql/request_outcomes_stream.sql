@@ -1,9 +1,9 @@
 -- Requests per function, hour and outcome.
--- uses: judged_requests
+-- uses: checked_requests
 SELECT
     function_name,
     time_bucket(INTERVAL 1 HOUR, requested_at) AS hour_start,
     outcome,
     count(*) AS n_requests
-FROM judged_requests
+FROM checked_requests
 GROUP BY ALL

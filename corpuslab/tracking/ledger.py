@@ -12,6 +12,7 @@ from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import SCHEMAS, small_frame
 from corpuslab.tracking.ids import new_id
+from corpuslab.tracking.journal import Journal
 
 _LEDGER_SCHEMA = """
     run_id bigint, kind string, entry_name string, entry_value string, metric_value double,
@@ -30,25 +31,16 @@ class RunLedger:
 
     def __init__(self, folder: Outputs) -> None:
         self._folder = folder
+        self._journal = Journal(folder, "run_entries", "entry_id", runs.LEDGER_KEYS)
         self._current = KeyedTable(folder.folder("current"), _LEDGER_SCHEMA, runs.LEDGER_KEYS)
 
     def current(self) -> DataFrame:
         """The ledger as it stands."""
         return self._current.read()
 
-    def entries(self) -> DataFrame:
-        """The journal, in the columns of ``run_entries``. A repeated load repeats its rows."""
-        return self._folder.read("entries", SCHEMAS["run_entries"])
-
     def merge(self, entries: DataFrame) -> None:
-        """Merge a load of entries; invalid ones are ignored."""
-        valid = entries.where(runs.rejection_reason().isNull())
-        is_first_load = not self._folder.has("entries")
-        self._folder.append("entries", valid)
-        journal = self.entries()
-        if not is_first_load:
-            journal = journal.join(valid.select("run_id").distinct(), "run_id", "left_semi")
-        self._current.upsert(runs.ledger_rows(journal))
+        """Merge a load of entries; invalid ones leave the ledger as it is."""
+        self._current.upsert(runs.ledger_rows(self._journal.add(entries)))
 
     def log(self, experiment: str, records: Mapping[int, RunRecord]) -> DataFrame:
         """Record what some runs, given by id, log at this moment. Returns their entries."""

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from corpuslab.operators import registry
 from corpuslab.operators.registry import VERSION_KEYS
-from corpuslab.operators.skew import salted_join
 from corpuslab.session import run_together
 from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.storage import materialized
 from corpuslab.sources.tables import SCHEMAS, small_frame
 from corpuslab.tracking.ids import new_id
+from corpuslab.tracking.journal import Journal
 
 _CHANGE_SCHEMA = SCHEMAS["registry_changes"]
 
@@ -33,6 +33,7 @@ class ModelRegistry:
 
     def __init__(self, folder: Outputs) -> None:
         self._folder = folder
+        self._journal = Journal(folder, "registry_changes", "change_id", VERSION_KEYS)
         self._versions = KeyedTable(
             folder.folder("versions"), f"{SCHEMAS['model_versions']}, deleted boolean", VERSION_KEYS
         )
@@ -60,23 +61,17 @@ class ModelRegistry:
     def apply(self, changes: DataFrame) -> None:
         """Apply changes, given in the columns of ``registry_changes``."""
         self.start_from(self.versions())
-        is_first_load = not self._folder.has("changes")
-        self._folder.append("changes", changes)
         initial = self._versions.read(before=1).drop("deleted")
-        journal = self._folder.read("changes", _CHANGE_SCHEMA)
         touched = changes.select(*VERSION_KEYS).distinct()
-        if not is_first_load:
-            journal = salted_join(journal, touched, VERSION_KEYS, ["change_id"], "inner")
-        replayed = materialized(
-            registry.replay(initial.join(touched, list(VERSION_KEYS), "left_semi"), journal)
-        )
-        judged = replayed.where(F.col("change_id").isNotNull()).withColumn(
+        known = initial.join(touched, list(VERSION_KEYS), "left_semi")
+        replayed = materialized(registry.replay(known, self._journal.add(changes)))
+        verdicts = replayed.where(F.col("change_id").isNotNull()).withColumn(
             "stage", F.col("typed_stage")
         )
         run_together(
             self._folder.spark,
             lambda: self._versions.upsert(registry.final_versions(replayed)),
-            lambda: self._rejected.upsert(judged, remove_if=F.col("reason").isNull()),
+            lambda: self._rejected.upsert(verdicts, remove_if=F.col("reason").isNull()),
         )
 
     def register(self, model_name: str, run_id: int, description: str | None = None) -> int:

@@ -23,10 +23,10 @@ TEXTS = [
     "the of the",
     "go go go go",
     "Café au lait, team's co-op 12.5",
-    "tab\tno break line\x1cunit\x85next　wide​zero",
+    "tab\tno\u00a0break\u2028line\x1cunit\x85next\u3000wide\u200bzero",
     'say "hi", \\ then\r\nnew\rline\n',
     '"',
-    "ÀB Ⅰ Ⓐ ß \U0001f680 日本語 ét́e",
+    "ÀB Ⅰ Ⓐ ß \U0001f680 日本語 e\u0301t\u0301e",
     "  MARKET Rally!  ",
     "market rally; stocks: up?",
     "42 7 1999",
@@ -69,7 +69,7 @@ BODIES = [
 
 FILES = [
     "",
-    "﻿\n\r\n",
+    "\ufeff\n\r\n",
     "text,category",
     "text,category\r",
     'text,category\n"open,1\n',
@@ -79,9 +79,10 @@ FILES = [
     "Text,category\na,1\n",
     "text,target,feature_0\na,1,2\n",
     "target,features_note\n1,2\n",
-    '﻿\n"category",text,text\r\n1,"a ""b"",\r\n\r\nc\\",z\r\n\r\n2.0, pad \r\n3\r\n0,"NA"',
+    '\ufeff\n"category",text,text\r\n1,"a ""b"",\r\n\r\nc\\",z\r\n\r\n2.0, pad \r\n3\r\n0,"NA"',
     'text,category\na,1,extra\nb,7\nc,sport\nd, 1\ne,1.00\n"",0\n""\n,\n',
-    'feature_b,target,feature_a,feature_b\n1,0,"2",3\n"4,5",1,.5\n1e999,2, 1\n-1.E2,3.0\nnan,1,1d\n',
+    "feature_b,target,feature_a,feature_b\n"
+    + '1,0,"2",3\n"4,5",1,.5\n1e999,2, 1\n-1.E2,3.0\nnan,1,1d\n',
     "text,category\n" + "same,0\nother,1\n" * 5,
     "text,category\n" + "same,0\nother,1\n" * 2,
 ]
@@ -112,8 +113,8 @@ LINES = [
     f'{{"event": "Function c\\u0061lled", {_STAMP}, "extra": {{"function": "nested"}}}}',
     *(json.dumps({"event": "timed", "timestamp": time}) for time in _TIMES),
     *(
-        f'{{"event": "typed", {_STAMP}, "error": {value}, "accuracy": {value}, "file_size": {value}}}'
-        for value in _FIELD_VALUES
+        f'{{"event": "typed", {_STAMP}, "error": {v}, "accuracy": {v}, "file_size": {v}}}'
+        for v in _FIELD_VALUES
     ),
 ]
 
@@ -161,7 +162,8 @@ def all_tables() -> dict[str, list[tuple]]:
         time = pick(hours) * 3600 + pick([-1e-6, 0, 14.999999, 15, 30, 45])
         delay = pick([-5, 0, 1, 200 * 3600, 200 * 3600 + 1e-6])
         family = pick([*metrics.LOG_FORMATS, "unknown"])
-        tags = pick(["a", 'q"\n', None]), pick(["success", "error", "ERROR", None]), pick(["1", None])
+        status = pick(["success", "error", "ERROR", None])
+        tags = pick(["a", 'q"\n', None]), status, pick(["1", None])
         return event_id, pick([1, 2]), at(time), at(time + delay), family, *tags, pick(readings)
 
     def run_entry(entry_id: int) -> tuple:
@@ -211,9 +213,10 @@ def all_tables() -> dict[str, list[tuple]]:
         ),
         "run_entries": with_repeats([run_entry(i) for i in range(500)]),
         "model_versions": [
-            (name, version, pick([None, *range(9)]), "READY", stage, at(-9), at(20), pick([None, "d"]))
+            (name, version, pick([None, *range(9)]), "READY", stage, at(-9), at(20), description)
             for name in sorted(set(models))
             for version, stage in enumerate([*stages, pick(stages), pick(stages)], 1)
+            for description in [pick([None, f"version {version}"])]
         ],
         "registry_changes": with_repeats([change(i) for i in range(300)]),
     }

@@ -26,7 +26,10 @@ _TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 _FEATURES = ", ".join(f"feature_{i} double" for i in range(9))
-TABLES = {**SCHEMAS, "feature_rows": f"row_id bigint, target int, {_FEATURES}, features_note string"}
+TABLES = {
+    **SCHEMAS,
+    "feature_rows": f"row_id bigint, target int, {_FEATURES}, features_note string",
+}
 
 
 def at(seconds: float) -> datetime:

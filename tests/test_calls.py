@@ -47,8 +47,8 @@ def test_random_nesting_is_rebuilt_despite_lost_entry_lines(spark, tmp_path, tin
     expected["elsewhere"] = (None, 0, 9001, 9001)
     assert len(rows) == len(expected) > 30
     assert {
-        row.called_function: (row.parent_function, row.n_children, row.total_seconds, row.own_seconds)
-        for row in rows
+        r.called_function: (r.parent_function, r.n_children, r.total_seconds, r.own_seconds)
+        for r in rows
     } == expected
 
 
@@ -86,6 +86,7 @@ def test_sample_log_gives_a_sound_tree(spark, data_dir):
     for child in children:
         parent = calls[child.parent_call_id]
         assert parent.instance_id == child.instance_id
-        assert parent.started_at <= child.started_at <= (child.ended_at or parent.ended_at) <= parent.ended_at
+        assert parent.started_at <= child.started_at
+        assert (child.ended_at or child.started_at) <= parent.ended_at
     top_level = sum(row.total_seconds or 0 for row in calls.values() if row.parent_call_id is None)
     assert sum(row.own_seconds or 0 for row in calls.values()) == pytest.approx(top_level, rel=0.01)

@@ -39,7 +39,8 @@ def test_job_parameters_become_options(run, small_dir):
 
 def test_train_from_a_file_and_manage_the_version(run, tmp_path):
     dataset, store = tmp_path / "news.csv", tmp_path / "store"
-    dataset.write_text("text,category,a.b\r\n" + '"the goal,\nscored",1,\r\nshares fell,2,\r\n' * 10)
+    records = '"the goal,\nscored",1,\r\nshares fell,2,\r\n' * 10
+    dataset.write_text("text,category,a.b\r\n" + records)
     assert run("train_from_csv", "--dataset", dataset, "--output", store)[1].count(" 1.0|") == 1
 
     model = ("--store", store, "--model-name", "text-classifier")

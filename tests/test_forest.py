@@ -47,7 +47,8 @@ def test_forest_is_the_same_however_the_work_is_divided(
     examples, forest, configure, values_per_task
 ):
     configure(VALUES_PER_TASK, values_per_task)
-    assert np.array_equal(ForestClassifier(SETTINGS).fit(examples.repartition(3)).nodes, forest.nodes)
+    divided = ForestClassifier(SETTINGS).fit(examples.repartition(3))
+    assert np.array_equal(divided.nodes, forest.nodes)
 
 
 def test_teams_of_trees_share_out_all_rows(spark, configure):

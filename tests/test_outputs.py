@@ -8,7 +8,6 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from corpuslab.functions.categories import CATEGORY_NAMES
 from corpuslab.ml.tfidf import TfidfModel
 from corpuslab.plans import corpus, datasets, logs, metrics, runs, terms
 from corpuslab.sources import storage
@@ -42,7 +41,8 @@ def test_a_rerun_replaces_the_corpus_and_nothing_else(spark, small_dir, odd_dir,
 
 
 def test_published_datasets_are_described_as_they_arrived(spark, odd_dir, tmp_path):
-    described = {r["dataset"]: r for r in rows_of(corpus.publish_datasets(spark, odd_dir, str(tmp_path)))}
+    published = corpus.publish_datasets(spark, odd_dir, str(tmp_path))
+    described = {row["dataset"]: row for row in rows_of(published)}
     lengths = sql_result(odd_dir, "prepare_corpus")["text_length"].to_pylist()
     for name, query in {"corpus": "prepare_corpus", "numeric": "feature_table"}.items():
         assert len(csv_rows(tmp_path / name)) == len(lengths)
@@ -90,13 +90,14 @@ def test_every_log_line_is_stored_once_even_after_a_rerun(spark, odd_dir, tmp_pa
 
 def test_emitted_lines_parse_back_to_their_events(spark, odd_dir, tmp_path):
     rows = metrics.emit_log_lines(spark, odd_dir, str(tmp_path)).collect()
-    events = {e["event_id"]: e for e in table_rows(odd_dir, "metric_events") if e["metric"] != "unknown"}
+    known = [e for e in table_rows(odd_dir, "metric_events") if e["metric"] in LINE_FORMATS]
+    events = {event["event_id"]: event for event in known}
     assert len(rows) == len(events) == len(json_rows(tmp_path / "lines"))
     for row in rows:
         event = events[row.event_id]
         name, subject, *others = LINE_FORMATS[event["metric"]]
         reading = event["reading"] if math.isfinite(event["reading"] or 0) else None
-        fields = {subject: event["subject"]} | {field: event.get(field, reading) for field in others}
+        fields = {subject: event["subject"]} | {key: event.get(key, reading) for key in others}
         stamp = {"event": name, "level": "info", "logger": "corpuslab", "timestamp": row.iso_time}
         assert (row.event, json.loads(row.line)) == (name, fields | stamp)
         assert datetime.fromisoformat(row.iso_time) == event["event_time"]
@@ -107,25 +108,29 @@ def test_retention_leaves_exactly_the_kept_samples(spark, odd_dir, tmp_path):
     kept = pq.read_table(tmp_path / "retained")
     assert kept.num_rows == sum(row.n_kept for row in report) > 0
     (tmp_path / "metric_samples.parquet").symlink_to(tmp_path / "retained")
-    assert not any(row.n_dropped for row in metrics.metric_retention(spark, str(tmp_path)).collect())
+    again = metrics.metric_retention(spark, str(tmp_path)).collect()
+    assert not any(row.n_dropped for row in again)
 
 
 def test_model_info_documents(spark, odd_dir, tmp_path):
     rows = runs.model_info_documents(spark, odd_dir, str(tmp_path)).collect()
     flags = {"True": True, "False": False}
-    assert sorted(row[:6] for row in rows) == sorted(
-        (r["run_id"], r["model_type"], flags.get(r["use_text_features"]), r["accuracy"], 4, [*CATEGORY_NAMES])
+    assert sorted(row[:5] for row in rows) == sorted(
+        (r["run_id"], r["model_type"], flags.get(r["use_text_features"]), r["accuracy"], 4)
         for r in sql_result(odd_dir, "run_table").to_pylist()
         if r["accuracy"] is not None
     )
     documents = json_rows(tmp_path / "model_info")
     assert len({document["model_path"] for document in documents}) == len(rows)
-    assert documents[0]["categories"] == {"0": "World", "1": "Sports", "2": "Business", "3": "Sci/Tech"}
+    names = ["World", "Sports", "Business", "Sci/Tech"]
+    assert documents[0]["categories"] == dict(zip("0123", names, strict=True))
+    assert all(row.categories == names for row in rows)
 
 
 def test_saved_vocabulary_can_be_loaded(spark, odd_dir, tmp_path):
     fitted = terms.fit_vocabulary(spark, odd_dir, str(tmp_path))
-    assert TfidfModel.load(str(tmp_path / "vocabulary")).vocabulary(spark).collect() == fitted.collect()
+    loaded = TfidfModel.load(str(tmp_path / "vocabulary"))
+    assert loaded.vocabulary(spark).collect() == fitted.collect()
 
 
 def test_outputs_default_to_the_shared_folder(spark):

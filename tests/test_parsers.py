@@ -24,7 +24,8 @@ def jumbles(pieces, n, longest):
 
 def parsed_files(spark, bodies):
     files = small_frame(spark, [(body,) for body in bodies], "body string")
-    return files.select(F.transform(csv_records(F.col("body")), csv_fields)).toArrow()[0].to_pylist()
+    records = F.transform(csv_records(F.col("body")), csv_fields)
+    return files.select(records).toArrow()[0].to_pylist()
 
 
 def is_well_formed(body):
@@ -56,7 +57,7 @@ def test_a_huge_file_and_a_huge_field_need_no_stack(spark):
 
 
 def test_csv_files_return_every_text_unchanged(spark, tmp_path):
-    pieces = [*'a ,"\\\n\r\t#\0﻿ \U0001f680', "\r\n", "NA"]
+    pieces = [*'a ,"\\\n\r\t#\0\ufeff \U0001f680', "\r\n", "NA"]
     texts = [*jumbles(pieces, 3000, 6), "long " * 500_000]
     rows = small_frame(spark, [(i, t, t) for i, t in enumerate(texts)], "i int, a string, b string")
     write_csv(rows, str(tmp_path / "out"))

@@ -78,7 +78,8 @@ def test_balanced_sample_takes_a_quarter_of_each_class(spark, data_dir):
 
 def test_balanced_draw_handles_remainders_and_small_classes(spark):
     def sizes(rows, size):
-        return Counter(row.label for row in sampling.balanced_draw(rows, "id", "label", size).collect())
+        drawn = sampling.balanced_draw(rows, "id", "label", size)
+        return Counter(row.label for row in drawn.collect())
 
     assert sizes(classes_of_size(spark, 50, 50, 3), 40) == {0: 10, 1: 10, 2: 3}
     assert sizes(classes_of_size(spark, 9, 9, 9, 9), 3).total() == 3

@@ -30,7 +30,8 @@ def test_approximate_quartiles(spark, folder):
             groups[row["target"], row["feature"]].append(row["value"])
     for row in datasets.feature_profile_approx(spark, folder).collect():
         values = groups.pop((row.target, row.feature))
-        assert (row.n_values, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.n_values == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         assert_percentiles(values, {0.25: row.q25, 0.5: row.q50, 0.75: row.q75})
     assert not groups
 
@@ -44,7 +45,8 @@ def test_approximate_latencies(spark, folder):
     for row in logs.function_latency_approx(spark, folder).collect():
         values = groups.pop((row.called_function, row.log_day))
         assert (row.n_times, row.max_seconds) == (len(values), max(values))
-        assert_percentiles(values, {0.5: row.p50_seconds, 0.95: row.p95_seconds, 0.99: row.p99_seconds})
+        answers = {0.5: row.p50_seconds, 0.95: row.p95_seconds, 0.99: row.p99_seconds}
+        assert_percentiles(values, answers)
     assert not groups
 
 

@@ -1,5 +1,7 @@
 """Streams give the same result however their input is cut, ordered or interrupted."""
 
+from datetime import timedelta
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,7 @@ from corpuslab.equivalent_sql import equivalent_sql
 from corpuslab.jobs import all_jobs
 from corpuslab.plans.models import classify_articles
 from corpuslab.plans.scoring import score_requests
-from corpuslab.session import BYTES_PER_BATCH
+from corpuslab.session import BYTES_PER_BATCH, REPEAT_HOURS
 from tests.support import add_files, assert_same_rows, sql_result, table_rows
 
 STREAMED_TABLE = {
@@ -81,8 +83,8 @@ def _set_aside(name, data_dir):
         return "quarantine", "line_id", _distinct(data_dir, "log_lines", "line_id") - set(records)
     if name == "interval_counters_stream":
         events = sql_result(data_dir, "counter_events").to_pylist()
-        delays = {e["event_id"]: (e["received_at"] - e["event_time"]).total_seconds() for e in events}
-        return "too_late", "event_id", {i for i, delay in delays.items() if delay > 200 * 3600}
+        delays = {e["event_id"]: e["received_at"] - e["event_time"] for e in events}
+        return "too_late", "event_id", {i for i in delays if delays[i] > timedelta(hours=200)}
     return None
 
 
@@ -94,6 +96,14 @@ def test_interrupted_stream_equals_its_sql(interrupted, odd_dir, tmp_path, name)
         assert sorted(pq.read_table(tmp_path / "out" / table)[key].to_pylist()) == sorted(ids) != []
 
 
+@pytest.mark.parametrize("name", ["metric_counters_stream", "interval_counters_stream"])
+def test_bounded_memory_of_ids_drops_repeats_and_keeps_late_rows(
+    interrupted, odd_dir, configure, name
+):
+    configure(REPEAT_HOURS, 1)
+    assert_same_rows(interrupted(name), sql_result(odd_dir, name))
+
+
 def test_articles_are_classified_once_by_one_model(spark, interrupted, odd_dir, tmp_path):
     streamed = interrupted("classify_articles_stream").drop("feed")
     at_once = classify_articles(spark, odd_dir, model=str(tmp_path / "out" / "model"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpuslab.functions import numbers, terms, text, times
+from corpuslab.operators.terms import term_counts, term_statistics, with_tokens
 from corpuslab.plans.terms import fold_accents
 from corpuslab.sources.tables import small_frame
 from tests.odd_rows import TEXTS
@@ -22,14 +23,14 @@ def evaluated(spark, function, values, data_type="string"):
 def texts():
     # Made-up jumbles of the characters on which engines tend to disagree.
     chance = random.Random(1)
-    alphabet = "aZ09 .,;'-\t\n\x0b\x1c\x1f\x85\xa0 ​　éİKßΣⅠ\U0001d400\U0001f680"
+    alphabet = "aZ09 .,;'-\t\n\x0b\x1c\x1f\x85\xa0 \u200b\u3000éİKßΣⅠ\U0001d400\U0001f680"
     jumbles = ["".join(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(500)]
     return [*filter(None, TEXTS), *jumbles]
 
 
 @pytest.mark.parametrize(
     ("raw", "clean"),
-    [(None, ""), ("a € b", "a  b"), ("Café", "caf"), ("team's co-op", "teams coop"), ("\xa0A\n", "a")],
+    [(None, ""), ("a € b", "a  b"), ("Café", "caf"), ("\xa0team's co-op\n", "teams coop")],
 )
 def test_cleaning(spark, raw, clean):
     assert evaluated(spark, text.cleaned, [raw]) == [clean]
@@ -58,6 +59,12 @@ def test_measures_agree_with_python(spark, texts):
     )
 
 
+def test_a_very_long_article_has_all_its_terms_counted(spark):
+    long = " ".join(f"w{i}" for i in range(100_000))
+    tokenized = with_tokens(small_frame(spark, [(1, long)], "id int, text string"), [])
+    assert term_counts(tokenized, "id").count() == term_statistics(tokenized).count() == 299_997
+
+
 def test_a_very_long_text_is_processed_whole(spark):
     long = "Word  " * 200_000 + "END"
     assert evaluated(spark, text.cleaned, [long]) == ["word " * 200_000 + "end"]

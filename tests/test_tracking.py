@@ -41,7 +41,8 @@ def test_a_repeated_or_unfinished_commit_is_not_counted(spark, tmp_path, monkeyp
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(merge_run_ledger, "run_entries"), (merge_registry_changes, "registry_changes")]
+    ("job", "table"),
+    [(merge_run_ledger, "run_entries"), (merge_registry_changes, "registry_changes")],
 )
 def test_loads_may_come_in_any_order_or_twice(spark, odd_dir, tmp_path, job, table):
     rows = pq.read_table(f"{odd_dir}/{table}.parquet")
@@ -69,7 +70,7 @@ def test_a_late_registration_revives_rejected_changes(spark):
     registry = ModelRegistry(Outputs(spark))
 
     def apply(*changes):
-        rows = [(time, at(time), action, "m", 1, stage, None, None) for time, action, stage in changes]
+        rows = [(i, at(i), action, "m", 1, stage, None, None) for i, action, stage in changes]
         registry.apply(small_frame(spark, rows, SCHEMAS["registry_changes"]))
         return dict(registry.rejected_changes().select("change_id", "reason").collect())
 
@@ -78,7 +79,8 @@ def test_a_late_registration_revives_rejected_changes(spark):
         3: "unknown_version",
         4: "unknown_action",
     }
-    assert apply((1, "register", None), (5, "delete", None), (6, "register", None), (7, "delete", None)) == {
+    late = {1: "register", 5: "delete", 6: "register", 7: "delete"}
+    assert apply(*((i, action, None) for i, action in late.items())) == {
         3: "unknown_stage",
         4: "unknown_action",
         6: "already_registered",

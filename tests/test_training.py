@@ -77,7 +77,8 @@ def test_held_out_texts_do_not_influence_the_model(spark, small_dir, tmp_path):
 
     store = TrackingStore(Outputs(spark, output))
     run_of = {row.version: row.run_id for row in store.registry.versions().collect()}
-    (terms_1, forest_1), (terms_2, forest_2) = (store.model_of_run(run_of[v]).stages for v in (1, 2))
+    terms_1, forest_1 = store.model_of_run(run_of[1]).stages
+    terms_2, forest_2 = store.model_of_run(run_of[2]).stages
     assert terms_1.terms == terms_2.terms
     assert np.array_equal(forest_1.nodes, forest_2.nodes)
 
@@ -105,7 +106,8 @@ def test_uploaded_files_train_one_model_per_mode(spark, data_dir):
 
 def test_a_mode_that_cannot_be_split_is_logged_and_left_out(spark, tmp_path):
     body = "target,feature_0\n" + "0,1\n1,2\n" * 9
-    files = [(1, "b", "k", None, body), (2, "b", "k", None, body.replace("target,", "category,text,"))]
+    with_text = body.replace("target,", "category,text,")
+    files = [(1, "b", "k", None, body), (2, "b", "k", None, with_text)]
     data_dir = add_files(tmp_path / "in", dataset_files=files, stop_words=[])
     runs = training.train_from_dataset_files(spark, data_dir, str(tmp_path)).collect()
     events = Counter(json.loads(row["line"])["event"] for row in table_rows(tmp_path, "log_lines"))
@@ -151,7 +153,8 @@ def test_tuning_logs_every_trial_and_saves_the_best(spark, data_dir, tmp_path):
     assert min(trial.accuracy for trial in trials) >= 0.65 and best.accuracy >= 0.7
 
     store = TrackingStore(Outputs(spark, str(tmp_path)))
-    logged = store.ledger.current().where("entry_name = 'accuracy'").select("run_id", "metric_value")
-    accuracies, (run,) = dict(logged.collect()), (tmp_path / "runs").iterdir()
+    logged = store.ledger.current().where("entry_name = 'accuracy'")
+    accuracies = {row.run_id: row.metric_value for row in logged.collect()}
+    (run,) = (tmp_path / "runs").iterdir()
     assert len(accuracies) == 6 and accuracies[int(run.name)] == best.accuracy
     assert store.model_of_run(int(run.name)).stages[0].nodes["tree"].max() + 1 == best.n_estimators
