@@ -19,7 +19,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslab.ml import kernels
@@ -159,16 +159,13 @@ def _share_out(
 def _bin_edges(examples: DataFrame, n_rows: int, n_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The feature and upper edge of every bin: quantiles, and a bin of its own for zero."""
     last_key = (2**64 - 1) * min(n_rows, _ROWS_FOR_EDGES) // n_rows - 2**63
-    seen, n_seen = F.col("seen"), F.size("seen")
-    quantiles = F.transform(
-        F.sequence(F.lit(0), n_seen - 1, F.ceil(n_seen / MAX_BINS).cast("int")), lambda i: seen[i]
-    )
+    quantile = F.ntile(MAX_BINS).over(Window.partitionBy("indices").orderBy("values"))
     found = (
         examples.where(F.col("key") <= last_key)
         .select(F.inline(F.arrays_zip("indices", "values")))
-        .groupBy("indices")
-        .agg(F.sort_array(F.collect_list("values")).alias("seen"))
-        .select("indices", F.explode(F.array_distinct(quantiles)).alias("edge"))
+        .withColumn("quantile", quantile)
+        .groupBy("indices", "quantile")
+        .agg(F.max("values").alias("edge"))
         .toArrow()
     )
     fixed = np.array([np.nextafter(0.0, -1.0), 0.0, np.finfo(float).max])

@@ -16,6 +16,7 @@ from pyspark.ml.util import (
     MLWriter,
 )
 
+from corpuslab.session import run_together
 from corpuslab.sources import storage
 
 _ROWS_PER_FILE = 125_000
@@ -52,8 +53,12 @@ class _Writer(MLWriter):
         settings, table = self._model._parts()
         spark = self.sparkSession
         rows = spark.createDataFrame(table).coalesce(table.num_rows // _ROWS_PER_FILE + 1)
-        rows.write.parquet(storage.join(path, "data"))
-        DefaultParamsWriter.saveMetadata(self._model, path, spark, {"settings": settings})
+        metadata = {"settings": settings}
+        run_together(
+            spark,
+            lambda: rows.write.parquet(storage.join(path, "data")),
+            lambda: DefaultParamsWriter.saveMetadata(self._model, path, spark, metadata),
+        )
 
 
 class _Reader(MLReader):

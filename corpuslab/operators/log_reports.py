@@ -193,37 +193,53 @@ def counters_from_log(records: DataFrame) -> DataFrame:
     )
 
 
-def invocation_marks(lines: DataFrame) -> DataFrame:
-    """The starts and ends of scoring invocations, told apart by ``is_start``; repeats stay."""
-    records = logs.records_with_repeats(lines, _INVOCATION_EVENTS, ["function_name"])
-    return records.withColumn("is_start", _is(logs.INVOCATION_STARTED)).drop("event")
+def _invocation_window(time: Column) -> Column:
+    return times.window_start(time, INVOCATION_LIMIT_SECONDS)
 
 
-def with_answered(starts: DataFrame, ends: DataFrame) -> DataFrame:
-    """Add ``answered``: whether an end of the same machine and function follows within the limit.
+def invocation_windows(lines: DataFrame) -> DataFrame:
+    """The invocation starts, and rows without ``line_id`` that sum up the ends around them.
 
-    Time is cut into windows as long as the limit. A start can only be answered by the last end of
-    its own window or the first end of the next, so ends shrink to two times per window and every
-    start meets a single row.
+    Time is cut into windows as long as the limit. A start can only be answered by the last end in
+    its own window or the first end in the next, so these two times are all that a machine and
+    function need per window. A start also touches the summary of its window: on a stream, every
+    batch thus emits the summaries that its starts need.
     """
-    limit = INVOCATION_LIMIT_SECONDS
-    ended_at, started_at, window = F.col("logged_at"), F.col("started_at"), F.col("window")
-    # As part of a struct, a missing function name matches another missing one.
-    source = F.struct("instance_id", "function_name").alias("source")
-    own_window = times.window_start(ended_at, limit)
-    reach = F.array(own_window, times.plus_seconds(own_window, -limit))
-    nearest = (
-        ends.select(source, ended_at, F.explode(reach).alias("window"))
-        .groupBy("source", "window")
+    time, is_start = F.col("logged_at"), _is(logs.INVOCATION_STARTED)
+    window, is_second = _invocation_window(time), F.col("is_second")
+    is_start_row, is_for_previous = is_second & is_start, is_second & ~is_start
+    previous = times.plus_seconds(window, -INVOCATION_LIMIT_SECONDS)
+    return (
+        logs.records_with_repeats(lines, _INVOCATION_EVENTS, ["function_name"])
+        .withColumn("is_second", F.explode(F.lit([False, True])))
+        .groupBy(
+            "instance_id",
+            "function_name",
+            F.when(is_for_previous, previous).otherwise(window).alias("window_start"),
+            F.when(is_start_row, F.col("line_id")).alias("line_id"),
+        )
         .agg(
-            F.max(F.when(window == own_window, ended_at)).alias("last_here"),
-            F.min(F.when(window < own_window, ended_at)).alias("first_after"),
+            F.max(F.when(is_start_row, time)).alias("started_at"),
+            F.max(F.when(~is_second & ~is_start, time)).alias("last_end"),
+            F.min(F.when(is_for_previous, time)).alias("first_end_after"),
         )
     )
-    placed = starts.select("*", source, times.window_start(started_at, limit).alias("window"))
-    in_time = (F.col("last_here") >= started_at) | (
-        F.col("first_after") <= times.plus_seconds(started_at, limit)
+
+
+def with_answered(starts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add ``answered``: whether the given ``invocation_windows`` show an end within the limit."""
+    started_at = F.col("started_at")
+
+    def place(window: Column) -> Column:
+        # As part of a struct, a missing function name matches another missing one.
+        return F.struct("instance_id", "function_name", window.alias("window")).alias("place")
+
+    ends = windows.where(F.col("line_id").isNull()).select(
+        place(F.col("window_start")), "last_end", "first_end_after"
     )
-    return salted_join(placed, nearest, ["source", "window"], ["line_id"], "left").select(
+    placed = starts.select("*", place(_invocation_window(started_at)))
+    deadline = times.plus_seconds(started_at, INVOCATION_LIMIT_SECONDS)
+    in_time = (F.col("last_end") >= started_at) | (F.col("first_end_after") <= deadline)
+    return salted_join(placed, ends, ["place"], ["line_id"], "left").select(
         *starts.columns, F.coalesce(in_time, F.lit(False)).alias("answered")
     )

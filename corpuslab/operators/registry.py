@@ -42,6 +42,26 @@ def known_stage(typed: Column) -> Column:
     return F.try_element_at(spellings, lowered)
 
 
+def _as_steps(changes: DataFrame) -> DataFrame:
+    """Changes with what they would make of their version; a deletion leaves it no stage."""
+    action = F.col("action")
+    moved_to = F.when(action == TRANSITION, known_stage(F.col("stage")))
+    return changes.withColumns(
+        {
+            "stage": F.when(action == REGISTER, NO_STAGE).otherwise(moved_to),
+            "typed_stage": F.col("stage"),
+            "status": F.lit(READY),
+            "created_at": F.col("changed_at"),
+            "updated_at": F.col("changed_at"),
+        }
+    )
+
+
+def new_versions(registrations: DataFrame) -> DataFrame:
+    """The versions that registrations under unused numbers create."""
+    return _as_steps(registrations).select(*VERSION_COLUMNS, F.lit(False).alias("deleted"))
+
+
 def replay(versions: DataFrame, changes: DataFrame) -> DataFrame:
     """Find out what each change does if all are applied to ``versions`` in time order.
 
@@ -52,21 +72,10 @@ def replay(versions: DataFrame, changes: DataFrame) -> DataFrame:
     follows that. Both can be read off the earlier rows, whatever became of them.
     """
     action, is_register = F.col("action"), F.col("action") == REGISTER
-    commands = changes.distinct().withColumns(
-        {
-            "stage": F.when(is_register, NO_STAGE).when(
-                action == TRANSITION, known_stage(F.col("stage"))
-            ),
-            "status": F.lit(READY),
-            "created_at": F.col("changed_at"),
-            "updated_at": F.col("changed_at"),
-            "typed_stage": F.col("stage"),
-        }
-    )
     known = versions.withColumn("action", F.lit(REGISTER))
     moment = F.struct(*_CHANGE_ORDER)
     history = scan_groups(
-        commands.unionByName(known, allowMissingColumns=True),
+        _as_steps(changes.distinct()).unionByName(known, allowMissingColumns=True),
         VERSION_KEYS,
         _CHANGE_ORDER,
         registered=ordered.first_before(F.when(is_register, moment)),

@@ -41,7 +41,10 @@ def salted_join(
         rows.sparkSession.createDataFrame(found).groupBy(*keys).agg(F.count("*").alias("_shares"))
     )
     n_shares = F.coalesce("_shares", F.lit(1))
-    dealt = rows.join(shares, list(keys), "left").withColumn("_salt", F.pmod(row_hash, n_shares))
+    # Rows with a null key match nothing, so they may go anywhere.
+    has_null_key = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
+    salt = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, n_shares))
+    dealt = rows.join(shares, list(keys), "left").withColumn("_salt", salt)
     copied = other.join(shares, list(keys), "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), n_shares - 1))
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from corpuslab.functions.times import utc_day
 from corpuslab.operators import metrics, scrapes
 from corpuslab.sources.outputs import Outputs
-from corpuslab.sources.storage import materialized
 from corpuslab.sources.tables import read_table
 from corpuslab.tracking.job_log import LOGGER_NAME
 
@@ -46,7 +45,7 @@ def error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def emit_log_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each metric update as a line of JSON to the text files in ``lines``."""
     events = read_table(spark, data_dir, "metric_events")
-    lines = materialized(metrics.as_log_lines(events, LOGGER_NAME))
+    lines = metrics.as_log_lines(events, LOGGER_NAME)
     Outputs(spark, output).text("lines", lines.select("line"))
     return lines
 

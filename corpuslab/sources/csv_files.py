@@ -23,7 +23,11 @@ def column_named(name: str) -> Column:
 def write_csv(rows: DataFrame, location: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files, each with the header. Null becomes an empty field."""
     rows.write.mode(mode).options(
-        **_DIALECT, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        **_DIALECT,
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     ).csv(location)
 
 

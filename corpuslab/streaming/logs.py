@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslab.functions.times import plus_seconds
 from corpuslab.operators import log_records, log_reports
 from corpuslab.operators.metrics import COUNTER_LABELS
 from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
-from corpuslab.sources.tables import spread, stream_table
+from corpuslab.sources.tables import stream_table
 from corpuslab.streaming.runner import append_batch, cached, first_arrivals, run_stream
 
 _START_SCHEMA = "line_id bigint, instance_id bigint, function_name string, started_at timestamp"
-_END_SCHEMA = "instance_id bigint, function_name string, logged_at timestamp"
 
 
 def monitor_log_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,37 +42,20 @@ def unfinished_invocations_stream(
 ) -> DataFrame:
     """Keep the table ``unanswered`` current: invocations with no end within the time limit.
 
-    Either line may arrive first and any time later, which a watermarked join would not allow. So
-    ends are stored, and each batch checks the open starts and its own against the ends near them.
+    Either line may arrive first and any time later, which a watermarked join would not allow. A
+    start is added if no end is known for it, and is removed again should one still come.
     """
     outputs = Outputs(spark, output)
     unanswered = KeyedTable(outputs.folder("unanswered"), _START_SCHEMA, ["line_id"])
 
     @cached
-    def write(marks: DataFrame, number: int) -> None:
-        new_ends = marks.where(~F.col("is_start")).drop("line_id", "is_start")
-        new_starts = marks.where("is_start").withColumnRenamed("logged_at", "started_at").distinct()
-        append_batch(outputs, "ends", new_ends.sortWithinPartitions("logged_at"), number)
-        ends = outputs.read("ends", _END_SCHEMA).where(_could_answer(new_starts))
-
-        opened = log_reports.with_answered(new_starts.drop("is_start"), ends)
-        settled = log_reports.with_answered(unanswered.read(before=number), new_ends)
-        changes = opened.where(~F.col("answered")).unionByName(settled.where("answered"))
-        unanswered.upsert(changes, remove_if=F.col("answered"), commit=number)
-
-    run_stream(
-        stream_table(spark, data_dir, "log_lines"),
-        outputs,
-        lambda lines, number: write(log_reports.invocation_marks(spread(lines)), number),
-    )
+    def write(windows: DataFrame, number: int) -> None:
+        old_starts = unanswered.read(before=number)
+        new_starts = windows.dropna(subset="line_id").select(*old_starts.columns)
+        added = log_reports.with_answered(new_starts, windows).where(~F.col("answered"))
+        settled = log_reports.with_answered(old_starts, windows).where("answered")
+        unanswered.upsert(added.unionByName(settled), remove_if=F.col("answered"), commit=number)
+
+    lines = stream_table(spark, data_dir, "log_lines")
+    run_stream(log_reports.invocation_windows(lines), outputs, write, "update")
     return unanswered.read()
-
-
-def _could_answer(starts: DataFrame) -> Column:
-    """Constant bounds on the time of an end, by which the scan skips the files of other times."""
-    micros = F.unix_micros("started_at")
-    first, last = starts.agg(F.min(micros), F.max(micros)).first()
-    limit = log_reports.INVOCATION_LIMIT_SECONDS
-    return F.col("logged_at").between(
-        F.timestamp_micros(F.lit(first)), plus_seconds(F.timestamp_micros(F.lit(last)), limit)
-    )

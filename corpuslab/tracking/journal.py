@@ -24,6 +24,10 @@ class Journal:
     def read(self) -> DataFrame:
         return self._folder.read(self._name, self._schema)
 
+    def append(self, rows: DataFrame) -> None:
+        """Append rows that are known to be new."""
+        self._folder.append(self._name, rows)
+
     def add(self, load: DataFrame) -> DataFrame:
         """Append the rows that are new, and return the whole history of each key in the load.
 
@@ -31,9 +35,9 @@ class Journal:
         may have died before it used them.
         """
         if not self._folder.has(self._name):
-            self._folder.append(self._name, load)
+            self.append(load)
             return self.read()
         known = self.read().select(self._row_id).distinct()
-        self._folder.append(self._name, load.distinct().join(known, self._row_id, "left_anti"))
+        self.append(load.distinct().join(known, self._row_id, "left_anti"))
         touched = load.select(*self._keys).distinct()
         return salted_join(self.read(), touched, self._keys, [self._row_id], "inner")

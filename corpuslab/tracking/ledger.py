@@ -43,7 +43,7 @@ class RunLedger:
         self._current.upsert(runs.ledger_rows(self._journal.add(entries)))
 
     def log(self, experiment: str, records: Mapping[int, RunRecord]) -> DataFrame:
-        """Record what some runs, given by id, log at this moment. Returns their entries."""
+        """Record everything about some new runs, given by id, and return their entries."""
         values = [
             (run_id, experiment, kind, name, str(value))
             for run_id, record in records.items()
@@ -53,5 +53,6 @@ class RunLedger:
         now = datetime.now(UTC)
         rows = [(entry_id, *value, now) for entry_id, value in enumerate(values, new_id())]
         entries = small_frame(self._folder.spark, rows, SCHEMAS["run_entries"]).coalesce(1)
-        self.merge(entries)
+        self._journal.append(entries)
+        self._current.upsert(runs.ledger_rows(entries))
         return entries

@@ -60,7 +60,6 @@ class ModelRegistry:
 
     def apply(self, changes: DataFrame) -> None:
         """Apply changes, given in the columns of ``registry_changes``."""
-        self.start_from(self.versions())
         initial = self._versions.read(before=1).drop("deleted")
         touched = changes.select(*VERSION_KEYS).distinct()
         known = initial.join(touched, list(VERSION_KEYS), "left_semi")
@@ -70,7 +69,7 @@ class ModelRegistry:
         )
         run_together(
             self._folder.spark,
-            lambda: self._versions.upsert(registry.final_versions(replayed)),
+            lambda: self._store(registry.final_versions(replayed)),
             lambda: self._rejected.upsert(verdicts, remove_if=F.col("reason").isNull()),
         )
 
@@ -78,16 +77,19 @@ class ModelRegistry:
         """Add a run's model under the next number that the name has never had, and return that."""
         known = self.all_versions().where(F.col("model_name") == model_name)
         version = (known.agg(F.max("version")).first()[0] or 0) + 1
-        self._send(registry.REGISTER, model_name, version, None, run_id, description)
+        change = self._change(registry.REGISTER, model_name, version, None, run_id, description)
+        # Nothing can have happened to an unused number, so there is no history to replay.
+        self._journal.append(change)
+        self._store(registry.new_versions(change))
         return version
 
     def transition(self, model_name: str, version: int, stage: str) -> None:
         """Move a version to a stage. Other versions stay where they are."""
-        self._confirm(self._send(registry.TRANSITION, model_name, version, stage, None, None))
+        self._insist_on(self._change(registry.TRANSITION, model_name, version, stage))
 
     def delete(self, model_name: str, version: int) -> None:
         """Take a version out of the registry for good. Its run and saved model stay."""
-        self._confirm(self._send(registry.DELETE, model_name, version, None, None, None))
+        self._insist_on(self._change(registry.DELETE, model_name, version))
 
     def resolve(self, model_name: str, stage: str = registry.PRODUCTION) -> Row:
         """The ``version`` and ``run_id`` of a model's highest version in a stage."""
@@ -100,15 +102,27 @@ class ModelRegistry:
             raise RegistryError(f"Model {model_name!r} has no version in stage {stage!r}")
         return newest
 
-    def _send(self, *command: object) -> int:
-        change_id = new_id()
-        change = (change_id, datetime.now(UTC), *command)
-        self.apply(small_frame(self._folder.spark, [change], _CHANGE_SCHEMA))
-        return change_id
-
-    def _confirm(self, change_id: int) -> None:
-        if change := self.rejected_changes().where(F.col("change_id") == change_id).first():
+    def _store(self, versions: DataFrame) -> None:
+        # Commit 0 is reserved for the versions that the registry started from.
+        self._versions.upsert(versions, commit=None if self._versions.exists() else 1)
+
+    def _change(
+        self,
+        action: str,
+        model_name: str,
+        version: int,
+        stage: str | None = None,
+        run_id: int | None = None,
+        description: str | None = None,
+    ) -> DataFrame:
+        row = (new_id(), datetime.now(UTC), action, model_name, version, stage, run_id, description)
+        return small_frame(self._folder.spark, [row], _CHANGE_SCHEMA)
+
+    def _insist_on(self, change: DataFrame) -> None:
+        self.apply(change)
+        rejected = self.rejected_changes().where(F.col("change_id") == change.first().change_id)
+        if found := rejected.first():
             raise RegistryError(
-                f"Cannot {change.action} version {change.version} of {change.model_name!r}: "
-                f"{change.reason}"
+                f"Cannot {found.action} version {found.version} of {found.model_name!r}: "
+                f"{found.reason}"
             )

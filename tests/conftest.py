@@ -14,6 +14,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run many short jobs, which never repay the optimising compiler's work.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone, so this one has an odd offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,22 +1,39 @@
 """Every job that SQL can state returns exactly what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from corpuslab.equivalent_sql import equivalent_sql
 from corpuslab.jobs import all_jobs
+from corpuslab.session import ROWS_PER_SLICE
 from tests.support import assert_same_rows, plan_of, sql_result
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(name)}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), sql_result(data_dir, name))
+def compare(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
+    plan = plan_of(result)
+    assert_same_rows(result, sql_result(data_dir, name))
+    assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir):
+    """The outcome of each selected test. They run side by side, as small jobs mostly wait."""
+    every_key_hot = spark.newSession()
+    every_key_hot.conf.set(ROWS_PER_SLICE.key, "5")
+    inputs = {"sample_tables": (spark, data_dir), "odd_rows": (every_key_hot, odd_dir)}
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (case["name"], case["data"]): pool.submit(compare, *inputs[case["data"]], case["name"])
+            for case in (item.callspec.params for item in selected)
+        }
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_odd_rows_with_every_key_hot(spark, odd_dir, tiny_slices, name):
-    result = JOBS[name](spark, odd_dir)
-    plan = plan_of(result)
-    assert_same_rows(result, sql_result(odd_dir, name))
-    assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+@pytest.mark.parametrize("data", ["sample_tables", "odd_rows"])
+def test_job_equals_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
