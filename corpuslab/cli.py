@@ -69,6 +69,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     """Give a command an option for each of its parameters after the session."""
     _, *parameters = inspect.signature(command, eval_str=True).parameters.values()
     for parameter in parameters:
+        has_default = parameter.default not in (parameter.empty, None)
         parser.add_argument(
             "--" + parameter.name.replace("_", "-"),
             type=parameter.annotation if parameter.annotation in (int, float) else _not_blank,
@@ -76,6 +77,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             # Results that land in a generated folder are of no use on the command line.
             required=parameter.default is parameter.empty or parameter.name == "output",
             default=argparse.SUPPRESS,
+            help=f"default: {parameter.default}" if has_default else None,
         )
 
 

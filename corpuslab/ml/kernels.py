@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -53,11 +54,14 @@ class Bins:
 
     def __init__(self, features: np.ndarray, edges: np.ndarray) -> None:
         self.features, self.edges = features, edges
+        self.of_zero = np.flatnonzero((edges == 0) & (features != LEAF))
+
+    @cached_property
+    def _sorted(self) -> np.ndarray:
         # Complex numbers sort by real and then imaginary part: one search serves all features.
-        self._sorted = features + 1j * edges
-        self.of_zero = self.of(np.arange(features[-1] + 1), 0.0)
+        return self.features + 1j * self.edges
 
-    def of(self, features: np.ndarray, values: np.ndarray | float) -> np.ndarray:
+    def of(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._sorted, features + 1j * values)
 
 

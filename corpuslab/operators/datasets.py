@@ -34,7 +34,7 @@ def all_finite(features: Column) -> Column:
 
 def with_feature_vector(dataset: DataFrame) -> DataFrame:
     """Add the array ``features``, and ``usable``: whether the row is fit to train on."""
-    values = [column_named(name).cast("double") for name in feature_columns(dataset)]
+    values = [column_named(name).try_cast("double") for name in feature_columns(dataset)]
     return dataset.withColumn("features", F.array(*values).cast("array<double>")).withColumn(
         "usable", is_class(F.col("target")) & all_finite(F.col("features"))
     )

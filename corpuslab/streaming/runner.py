@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,13 @@ _STATE_STORE = {
 
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_STORE)
+    if is_local(spark):
+        # Every partition opens stores of its own, and Spark's 200 take one machine minutes.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_STORE[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -42,13 +47,28 @@ def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the repeats that lie close together, without a shuffle.
+
+    On a stream Spark sends every copy of a row to the one task that owns its key, so a sender stuck
+    on one row would swamp that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_repeat = batch.select(list(keys)).to_pandas().duplicated()
+            yield batch.filter(~is_repeat.to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def first_arrivals(rows: DataFrame, *keys: str) -> DataFrame:
     """The stream without the rows whose key came before.
 
     Where repeats are known to follow soon, ``REPEAT_HOURS`` bounds the state. Its clock is the time
     of processing, so no row is ever dropped for being late.
     """
-    hours = REPEAT_HOURS.of(rows.sparkSession)
+    rows, hours = thinned(rows, keys), REPEAT_HOURS.of(rows.sparkSession)
     if not hours:
         return rows.dropDuplicates(list(keys))
     stamped = rows.withColumn("_seen", F.current_timestamp())

@@ -12,7 +12,7 @@ from corpuslab.sources.tables import SCHEMAS
 
 
 class Journal:
-    """All rows of an input table that were ever loaded, under that table's own name.
+    """All rows of an input table that were ever loaded, each once, under that table's own name.
 
     The folder therefore serves as a data folder for the jobs that read the table.
     """
@@ -35,9 +35,9 @@ class Journal:
         may have died before it used them.
         """
         if not self._folder.has(self._name):
-            self.append(load)
+            self.append(load.distinct())
             return self.read()
-        known = self.read().select(self._row_id).distinct()
+        known = self.read().select(self._row_id)
         self.append(load.distinct().join(known, self._row_id, "left_anti"))
         touched = load.select(*self._keys).distinct()
         return salted_join(self.read(), touched, self._keys, [self._row_id], "inner")

@@ -11,6 +11,7 @@ from corpuslab.operators import ordered, skew
 from corpuslab.operators.spans import highest_covering
 from corpuslab.session import ROWS_PER_SLICE
 from corpuslab.sources.tables import small_frame
+from corpuslab.streaming.runner import thinned
 from tests.support import assert_same_rows
 
 
@@ -73,6 +74,20 @@ def test_no_task_gets_a_hot_key_whole(spark, configure, fixed_partitions):
         assert max(Counter(tasks).values()) < 5_000
 
 
+def test_no_task_gets_all_null_keys(spark, configure, fixed_partitions):
+    configure(ROWS_PER_SLICE, 100)
+    unknown = spark.range(20_000).withColumn("key", F.when(F.col("id") == 0, F.col("id")))
+    joined = skew.salted_join(unknown, spark.range(3).toDF("key"), ["key"], ["id"], "left")
+    tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    assert len(tasks) == 20_000 and max(Counter(tasks).values()) < 5_000
+
+
+def test_copies_of_one_row_are_thinned_before_a_stream_shuffles_them(spark):
+    flooded = spark.range(30_000, numPartitions=3).selectExpr("greatest(id, 20000) AS id")
+    ids = thinned(flooded, ["id"]).toArrow()["id"].to_pylist()
+    assert set(ids) == set(range(20_000, 30_000)) and len(ids) < 10_010
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_plain_join(spark, rows, tiny_slices, how):
     other = small_frame(spark, [("hot", 1), ("hot", 2), ("k3", 3), (None, 4)], "key string, x int")
