@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corpuslab.session import FOLLOW_SECONDS, REPEAT_HOURS
+from corpuslab.session import FOLLOW_SECONDS, REPEAT_HOURS, is_local
 from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
 from corpuslab.tracking.store import MODEL_FOLDER, save_model
