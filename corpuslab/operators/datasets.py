@@ -60,24 +60,21 @@ def parsed_label(field: Column) -> Column:
     return F.when(is_label, field.try_cast("double").try_cast("int"))
 
 
-def labelled_examples(dataset: DataFrame, key: str) -> DataFrame:
-    """The usable rows of a CSV dataset read as strings, in the mode that its columns allow.
+def training_columns(dataset: DataFrame) -> tuple[Column, Column, Column]:
+    """How to train on a CSV dataset read as strings, in the mode that its columns allow.
 
-    The result has ``row_key``, ``label``, and either ``text`` or ``features``.
+    Returns its ``label``, its ``text`` or ``features``, and whether a row is fit to train on.
     """
-    row_key, names = F.col(key).alias("row_key"), set(dataset.columns)
+    names = set(dataset.columns)
     if {"text", "category"} <= names:
-        examples = dataset.select(row_key, parsed_label(F.col("category")).alias("label"), "text")
-    elif "text" not in names and "target" in names and feature_columns(dataset):
+        label = parsed_label(F.col("category"))
+        return label.alias("label"), F.col("text"), label.isNotNull()
+    if "text" not in names and "target" in names and feature_columns(dataset):
+        label = parsed_label(F.col("target"))
         numbers = F.array(*(decimal_number(column_named(n)) for n in feature_columns(dataset)))
-        examples = dataset.select(
-            row_key,
-            parsed_label(F.col("target")).alias("label"),
-            computed_once(numbers).alias("features"),
-        ).where(all_finite(F.col("features")))
-    else:
-        raise ValueError("A dataset needs the columns text and category, or target and feature_*")
-    return examples.where(F.col("label").isNotNull())
+        is_usable = label.isNotNull() & all_finite(numbers)
+        return label.alias("label"), numbers.alias("features"), is_usable
+    raise ValueError("A dataset needs the columns text and category, or target and feature_*")
 
 
 def parse_files(files: DataFrame) -> DataFrame:

@@ -144,22 +144,24 @@ def train_from_csv(
 ) -> DataFrame:
     """Train on a CSV file, or a folder of them, as text or as features according to its header.
 
-    Records without a class or with a missing feature are left out. Unless stop words are given,
-    Spark's English list is used.
+    Records without a class or with a missing feature go to the run's ``quarantine``. Unless stop
+    words are given, Spark's English list is used.
     """
     # A file has no key, so the records are numbered, once and for all retries.
     rows = storage.materialized(
         spread(read_csv(spark, dataset).withColumn("_row", F.monotonically_increasing_id()))
     )
-    examples = datasets.labelled_examples(rows, "_row")
+    label, inputs, is_usable = datasets.training_columns(rows)
+    store, usable = TrackingStore(Outputs(spark, output)), rows.where(is_usable)
+    examples = usable.select(F.col("_row").alias("row_key"), label, inputs)
     if "text" in examples.columns:
         if stop_words is None:
             stop_words = StopWordsRemover.loadDefaultStopWords("english")
         mode, classifier = TEXT_MODE, classifiers.text_classifier(stop_words)
     else:
         mode, classifier = FEATURE_MODE, classifiers.feature_classifier()
-    store = TrackingStore(Outputs(spark, output))
-    run = train_and_record(store, classifier, Dataset(str(dataset), examples, rows, ("_row",)))
+    run = train_and_record(store, classifier, Dataset(str(dataset), examples, usable, ("_row",)))
+    store.artifacts(run.run_id).csv("quarantine", rows.where(~is_usable).drop("_row"))
     return small_frame(spark, [_summary(mode, run)], _RUN_SUMMARY)
 
 

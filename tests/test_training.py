@@ -115,6 +115,15 @@ def test_a_mode_that_cannot_be_split_is_logged_and_left_out(spark, tmp_path):
     assert (events["Training started"], events["Prediction failed"]) == (2, 1)
 
 
+def test_unusable_csv_records_are_kept_with_the_run(spark, tmp_path):
+    records = "1,0\n2,1.0\n" * 5 + "NA,1\n3,sport\n"
+    (tmp_path / "data.csv").write_text("feature_a,target\n" + records)
+    (run,) = training.train_from_csv(spark, str(tmp_path / "data.csv"), str(tmp_path)).collect()
+    assert run[:4] == ("features", 100, 8, 2)
+    quarantined = csv_rows(next(tmp_path.glob("runs/*/quarantine")))
+    assert sorted(row["target"] for row in quarantined) == ["1", "sport"]
+
+
 def test_published_datasets_are_trained_on_by_their_header(spark, small_dir):
     runs = training.train_on_published_datasets(spark, small_dir).collect()
     means = sql_result(small_dir, "feature_table")["feature_6"].to_numpy()
