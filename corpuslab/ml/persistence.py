@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import time
 from abc import abstractmethod
 from typing import Any, ClassVar
 
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.util import (
-    DefaultParamsReader,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
-
-from corpuslab.session import run_together
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
+
 from corpuslab.sources import storage
+from corpuslab.sources.tables import small_frame
 
 _ROWS_PER_FILE = 125_000
 
@@ -53,12 +48,19 @@ class _Writer(MLWriter):
         settings, table = self._model._parts()
         spark = self.sparkSession
         rows = spark.createDataFrame(table).coalesce(table.num_rows // _ROWS_PER_FILE + 1)
-        metadata = {"settings": settings}
-        run_together(
-            spark,
-            lambda: rows.write.parquet(storage.join(path, "data")),
-            lambda: DefaultParamsWriter.saveMetadata(self._model, path, spark, metadata),
-        )
+        rows.write.parquet(storage.join(path, "data"))
+        # DefaultParamsWriter writes the same line, but runs a Python task per core to do so.
+        metadata = {
+            "class": f"{type(self._model).__module__}.{type(self._model).__name__}",
+            "timestamp": time.time_ns() // 1_000_000,
+            "sparkVersion": spark.version,
+            "uid": self._model.uid,
+            "paramMap": {},
+            "defaultParamMap": {},
+            "settings": settings,
+        }
+        line = small_frame(spark, [(json.dumps(metadata),)], "value string")
+        line.write.text(storage.join(path, "metadata"))
 
 
 class _Reader(MLReader):

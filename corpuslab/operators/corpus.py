@@ -84,6 +84,7 @@ def class_counts(articles: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.count("*").alias("n_articles"))
     )
+    # The windows see one row per category code, however many articles there are.
     return counts.select(
         "category",
         category_name(F.col("category")).alias("category_name"),

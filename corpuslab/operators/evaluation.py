@@ -120,7 +120,7 @@ def headline_scores(cells: DataFrame) -> DataFrame:
 
 
 def full_matrix(cells: DataFrame) -> DataFrame:
-    """The cells, completed with zeros to a square over each run's labels."""
+    """The cells, completed with zeros to a square over each run's distinct label codes."""
     labels = cells.groupBy("run_id").agg(
         F.array_union(F.collect_set("true_label"), F.collect_set("predicted_label")).alias("labels")
     )

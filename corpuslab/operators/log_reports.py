@@ -108,6 +108,7 @@ def daily_predictions(lines: DataFrame) -> DataFrame:
         .groupBy("model_name", _log_day(), "prediction")
         .agg(F.count("*").alias("n_predictions"), F.avg("confidence").alias("mean_confidence"))
     )
+    # However busy a model is, its day has only a row per predicted code here.
     day_total = F.sum("n_predictions").over(Window.partitionBy("model_name", "log_day"))
     return per_class.select(
         "model_name",

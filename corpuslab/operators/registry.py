@@ -15,7 +15,8 @@ from corpuslab.operators.spans import highest_covering
 from corpuslab.sources.storage import materialized
 
 # The stages of a version, as they are spelt in the registry.
-STAGES = NO_STAGE, STAGING, PRODUCTION, ARCHIVED = ("None", "Staging", "Production", "Archived")
+NO_STAGE, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
+STAGES = (NO_STAGE, STAGING, PRODUCTION, ARCHIVED)
 REGISTER, TRANSITION, DELETE = "register", "transition", "delete"
 READY = "READY"
 DEFAULT_MODEL_NAME = "text-classifier"
@@ -255,6 +256,7 @@ def model_summaries(versions: DataFrame) -> DataFrame:
         F.max("updated_at").alias("updated_at"),
         F.max(described).alias("described"),
     )
+    # However many versions a model has, it has only a row per stage here.
     stages_of_model = Window.partitionBy("model_name")
     return stages.select(
         "model_name",

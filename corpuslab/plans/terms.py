@@ -90,6 +90,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """List the terms with the highest mean weight in each class."""
     texts = _texts(spark, data_dir)
+    # One row per class, so it can be broadcast.
     sizes = class_sizes(read_table(spark, data_dir, "articles"), "category")
     means = (
         _vectorizer(texts, data_dir)

@@ -49,7 +49,10 @@ def add_files(folder: Path, **tables: pa.Table | Iterable[Sequence]) -> str:
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         file = table / f"part-{len(list(table.iterdir()))}.parquet"
-        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), file)
+        # Spark ignores hidden files, so a running stream never sees a half-written one.
+        hidden = table / ".incoming"
+        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), hidden)
+        hidden.rename(file)
     return str(folder)
 
 

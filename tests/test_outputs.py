@@ -144,3 +144,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_may_leave_the_shared_folder_unset():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]",
+        getCheckpointDir=lambda: chosen[0] if chosen else None,
+        setCheckpointDir=chosen.append,
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [storage.shared_folder(session)] == [storage.shared_folder(session)] == chosen

@@ -1,5 +1,7 @@
 """Streams give the same result however their input is cut, ordered or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import numpy as np
@@ -12,8 +14,8 @@ from corpuslab.equivalent_sql import equivalent_sql
 from corpuslab.jobs import all_jobs
 from corpuslab.plans.models import classify_articles
 from corpuslab.plans.scoring import score_requests
-from corpuslab.session import BYTES_PER_BATCH, REPEAT_HOURS
-from tests.support import add_files, assert_same_rows, sql_result, table_rows
+from corpuslab.session import BYTES_PER_BATCH, FOLLOW_SECONDS, REPEAT_HOURS
+from tests.support import add_files, assert_same_rows, at, sql_result, table_rows
 
 STREAMED_TABLE = {
     "prepare_corpus_stream": "articles",
@@ -104,6 +106,33 @@ def test_bounded_memory_of_ids_drops_repeats_and_keeps_late_rows(
     assert_same_rows(interrupted(name), sql_result(odd_dir, name))
 
 
+def test_a_following_stream_takes_up_files_as_they_come(spark, tmp_path, configure):
+    def send(event_id, accuracy):
+        event = (event_id, 1, at(event_id), at(0), "model_accuracy", "m", None, "1", accuracy)
+        add_files(tmp_path / "in", metric_events=[event])
+
+    def wait_for_batch(number):
+        commit = tmp_path / "out" / "checkpoint" / "commits" / str(number)
+        deadline = time.monotonic() + 180
+        while not commit.exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    configure(FOLLOW_SECONDS, 1)
+    send(1, 0.5)
+    with ThreadPoolExecutor(1) as pool:
+        job = all_jobs()["accuracy_gauge_stream"]
+        running = pool.submit(job, spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        try:
+            wait_for_batch(0)
+            send(2, 0.75)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert [row.accuracy for row in running.result().collect()] == [0.75]
+
+
 def test_articles_are_classified_once_by_one_model(spark, interrupted, odd_dir, tmp_path):
     streamed = interrupted("classify_articles_stream").drop("feed")
     at_once = classify_articles(spark, odd_dir, model=str(tmp_path / "out" / "model"))
