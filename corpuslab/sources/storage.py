@@ -21,14 +21,21 @@ def as_pattern(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(location))
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with its scheme, so that it means the same to every machine and library."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
@@ -41,7 +48,7 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
 
 def finished_folders(spark: SparkSession, location: str) -> list[str]:
     """The sorted names of the subfolders that Spark finished writing."""
-    file_system, pattern = _resolve(spark, join(as_pattern(location), "*", "_SUCCESS"))
+    file_system, pattern = resolve(spark, join(as_pattern(location), "*", "_SUCCESS"))
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
