@@ -1,0 +1,31 @@
+"""Sending a model to the executors once."""
+
+from __future__ import annotations
+
+import pickle
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
+MAX_SHIPPED_BYTES = 256 * 1024**2
+
+
+class _Pickled:
+    """Turns into the pickled object when it is unpickled itself."""
+
+    def __init__(self, content: bytes) -> None:
+        self._content = content
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._content,)
+
+
+def ship[T](spark: SparkSession, model: T) -> Broadcast[T]:
+    """Broadcast an object of checked size with its class, so executors need no copy of the code.
+
+    A Python worker keeps the object between tasks, and with it whatever the object has cached.
+    """
+    content = cloudpickle.dumps(model)
+    if len(content) > MAX_SHIPPED_BYTES:
+        raise ValueError(f"A model of {len(content)} bytes is too large to send to every executor")
+    return spark.sparkContext.broadcast(_Pickled(content))
