@@ -200,7 +200,7 @@ def _runs(stretch: Stretch, anchor_bytes: int, min_bytes: int) -> tuple[np.ndarr
     data, rows = stretch.values, stretch.rows
     hashes = _doubled(at_every_byte(data, "<u4").copy(), 4, anchor_bytes, _chained)
     numbered = hashes.astype(np.int64) << 31 | np.arange(len(hashes))
-    smallest = _doubled(numbered, anchor_bytes, min_bytes, np.minimum)
+    smallest = _doubled(numbered, 1, min_bytes - anchor_bytes + 1, np.minimum)
     smallest[rows[: len(smallest)] != rows[min_bytes - 1 :]] = -1
 
     starts = np.flatnonzero(is_new(smallest))
