@@ -1,20 +1,88 @@
 """Strict JSON with exact field types, on Spark's VARIANT type.
 
 ``from_json`` is too forgiving for validation: it ignores text after the value, reads any value
-as a string, and cannot tell an absent field from one of the wrong type. Values nested over 1,000
-deep and numbers of over 1,000 digits exceed the parser's limits and count as invalid.
+as a string, and cannot tell an absent field from one of the wrong type. The VARIANT parser limits
+nesting and the length of numbers and keys. The rare texts that come near a limit are first checked
+and cut down in Python, without limits; no other text leaves the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+import math
+import re
+from collections.abc import Collection, Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.functions.numbers import finite_or_null
 from corpuslab.functions.reuse import computed_once
 
+# Safely under the parser's limits: 1,000 levels, numbers of 1,000 digits and keys of 50,000 bytes.
+_SAFE_COUNT = 400
+_SAFE_BYTES = 40_000
+_LONGEST_INTEGER = len(str(-(2**63)))
+_STRING_BRACKET_OR_REST = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++|.', re.DOTALL)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _double(digits: str) -> float | bool:
+    """Beyond a double's range a number reads as no type at all, just as ``true`` does."""
+    return float(digits) if math.isfinite(float(digits)) else True
+
+
+def _integer(digits: str) -> float | bool:
+    return int(digits) if len(digits) <= _LONGEST_INTEGER else _double(digits)
+
+
+def _cut_down(text: str, keys: Collection[str]) -> str:
+    """A short text in which the keys read the same; an empty one if the text is not JSON.
+
+    Whatever is nested more than two deep is checked as soon as it closes and then counts as an
+    empty list, so no depth needs recursion.
+    """
+    parse = json.JSONDecoder(parse_float=_double, parse_int=_integer, parse_constant=_refuse).decode
+    parts, openings = [], []
+    try:
+        for part in _STRING_BRACKET_OR_REST.findall(text):
+            parts.append(part)
+            if part in ("[", "{"):
+                openings.append(len(parts) - 1)
+            elif part in ("]", "}") and openings:
+                opening = openings.pop()
+                if len(openings) >= 2:
+                    parse("".join(parts[opening:]))
+                    parts[opening:] = ["[]"]
+        value = parse("" if openings else "".join(parts))
+    except ValueError:
+        return ""
+    fields = value if isinstance(value, dict) else {}
+    return json.dumps({k: {} if isinstance(v, dict) else v for k, v in fields.items() if k in keys})
+
+
+def _within_limits(text: Column, keys: Collection[str]) -> Column:
+    """The text, or one that means the same for these keys if the parser might refuse it."""
+
+    @F.arrow_udf("string")
+    def cut_down(texts: pa.Array) -> pa.Array:
+        short = [
+            _cut_down(data.decode(errors="replace"), keys) for data in texts.drop_null().tolist()
+        ]
+        blank = pa.nulls(len(texts), pa.string())
+        return pc.replace_with_mask(blank, texts.is_valid(), pa.array(short, pa.string()))
+
+    size = F.octet_length(text)
+    is_deep = F.regexp_count(text, F.lit(r"[\[{]")) > _SAFE_COUNT
+    has_long_number = text.rlike(rf"(?<![-+0-9.eE])[-+0-9.eE]{{{_SAFE_COUNT}}}")
+    is_near_limit = (size > _SAFE_COUNT) & ((size > _SAFE_BYTES) | is_deep | has_long_number)
+    return F.coalesce(cut_down(F.when(is_near_limit, text).cast("binary")), text)
+
 
 def with_json_fields(rows: DataFrame, text_column: str, keys: Iterable[str]) -> DataFrame:
     """Add ``is_json``, whether the text is exactly one JSON value, and the struct ``fields``.
@@ -24,16 +92,18 @@ def with_json_fields(rows: DataFrame, text_column: str, keys: Iterable[str]) ->
     on. The fields of a text that is not JSON mean nothing.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    keys, text = list(keys), F.col("_text")
     # The parser stops after the first value. Put into a list ahead of its own hash, a text was
     # consumed whole only if that hash comes out as the second element.
-    seal = F.xxhash64(text_column)
-    sealed = F.concat(F.lit("["), text_column, F.lit(","), seal.cast("string"), F.lit("]"))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     layout = ", ".join(f"`{key}`: variant" for key in keys)
     unsealed = F.struct(
         F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal).alias("is_json"),
         F.try_variant_get("_sealed", "$[0]", f"struct<{layout}>").alias("fields"),
     )
-    parsed = rows.withColumn("_sealed", computed_once(F.try_parse_json(sealed)))
+    limited = rows.withColumn("_text", _within_limits(F.col(text_column), keys))
+    parsed = limited.withColumn("_sealed", computed_once(F.try_parse_json(sealed)))
     return parsed.select(*rows.columns, F.inline(F.array(unsealed)))
 
 

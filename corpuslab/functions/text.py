@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import string
 import unicodedata
 
@@ -18,8 +17,6 @@ PUNCTUATION = ".,!?;:"
 LETTERS_AND_DIGITS = string.ascii_lowercase + string.digits
 PREVIEW_LENGTH = 100
 
-_NON_ASCII = re.compile(r"[^\x00-\x7f]")
-
 
 def combined_text(headline: Column, content: Column) -> Column:
     """Headline, a space and content; null if either is null."""
@@ -75,17 +72,20 @@ def preview(text: Column) -> Column:
 
 def _fold(text: str) -> str:
     decomposed = unicodedata.normalize("NFKD", text.lower())
-    return _NON_ASCII.sub(lambda m: "" if unicodedata.combining(m[0]) else m[0], decomposed)
+    for mark in filter(unicodedata.combining, set(decomposed)):
+        decomposed = decomposed.replace(mark, "")
+    return decomposed
 
 
 def without_accents(text: Column) -> Column:
     """Lower-case text, decomposed by NFKD, without combining marks.
 
-    Spark has no Unicode normalisation, so this runs in Python on Arrow batches.
+    Spark has no Unicode normalisation, so texts beyond ASCII go to Python in Arrow batches.
     """
 
     @F.pandas_udf("string")
     def fold_batch(texts: pd.Series) -> pd.Series:
         return texts.map(_fold, na_action="ignore")
 
-    return fold_batch(text)
+    is_ascii = F.octet_length(text) == F.char_length(text)
+    return F.coalesce(fold_batch(F.when(~is_ascii, text)), F.lower(text))
