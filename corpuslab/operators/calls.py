@@ -7,7 +7,7 @@ the innermost call of the same machine that encloses it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslab.functions.numbers import descending
@@ -15,94 +15,133 @@ from corpuslab.functions.times import MICROS_PER_SECOND
 from corpuslab.operators import log_records as logs
 from corpuslab.operators.ordered import last_before, next_value, row_number, scan_groups
 from corpuslab.operators.skew import salted_join
-from corpuslab.operators.spans import highest_covering
+from corpuslab.operators.spans import innermost_enclosing
 from corpuslab.sources.storage import materialized
 
-# A function that encloses less than this share of another's calls only ran at the same time.
+# A function that encloses less than this share of another's calls may only have run beside it.
 MIN_PARENT_SHARE = 0.05
 # Logged times are cut to microseconds, so a computed start may fall this far before its entry line.
 _SLACK_MICROS = 2
-_MAX_CALL_SECONDS = 365 * 24 * 3600
+# A call that claims to have run for millennia keeps its seconds, but begins in the year 2.
+_EARLIEST_MICROS = -62_104_060_800 * MICROS_PER_SECOND
 
+# A call logs its entry, then its execution time, and then a closing line without one.
+_TIMINGS = (logs.FUNCTION_SUCCEEDED, logs.FUNCTION_FAILED)
+_CLOSINGS = (logs.FUNCTION_RETURNED, logs.FUNCTION_RAISED)
+_FAILURES = (logs.FUNCTION_FAILED, logs.FUNCTION_RAISED)
+_CALLER = ("instance_id", "called_function")
 
-def logged_calls(lines: DataFrame) -> DataFrame:
-    """One row per call, with ``began`` and ``ended`` in epoch microseconds.
 
-    A call whose entry line was lost is still found. One without a usable execution time takes its
-    start from its entry line, and one that never logged an end is ``unfinished``.
-    """
-    events = [logs.FUNCTION_CALLED, logs.FUNCTION_SUCCEEDED, logs.FUNCTION_FAILED]
-    is_entry = F.col("event") == logs.FUNCTION_CALLED
-    logged, seconds = F.unix_micros("logged_at"), F.col("execution_time")
-    is_timed = ~is_entry & seconds.between(0, _MAX_CALL_SECONDS)
-    timed_start = F.when(is_timed, logged - F.rint(seconds * MICROS_PER_SECOND).cast("bigint"))
+def _is(*events: str) -> Column:
+    return F.col("event").isin(*events)
+
+
+def _untimed_calls(records: DataFrame) -> DataFrame:
+    """Pair the entry and end lines that no usable execution time accounts for. Adds ``entered``."""
+    is_entry, is_closing = _is(logs.FUNCTION_CALLED), _is(*_CLOSINGS)
+    is_timed, logged = F.col("timed_start").isNotNull(), F.col("logged")
+    entries = scan_groups(
+        records.where(is_entry | is_timed),
+        _CALLER,
+        [F.coalesce(F.col("timed_start") + _SLACK_MICROS, logged), "line_id"],
+        is_settled=next_value(is_timed),
+    ).where(is_entry)
+    ends = scan_groups(
+        records.where(~is_entry),
+        _CALLER,
+        [logged, is_closing, "line_id"],
+        is_settled=last_before(~is_closing),
+    ).where(~is_timed)
+    is_open = _is(*_TIMINGS) | ~F.col("is_settled").eqNullSafe(True)
     paired = scan_groups(
-        materialized(logs.records(lines, events, ["called_function", "execution_time"])),
-        ["instance_id", "called_function"],
-        [F.coalesce(timed_start + _SLACK_MICROS, logged), "line_id"],
+        materialized(entries.unionByName(ends).where(is_open).drop("is_settled")),
+        _CALLER,
+        [logged, "line_id"],
         previous=last_before(F.struct(F.when(is_entry, logged).alias("entered"))),
         next_is_end=next_value(~is_entry),
     )
-    known_start = F.when(is_entry, logged).otherwise(F.coalesce(timed_start, "previous.entered"))
-    outcome = (
-        F.when(is_entry, "unfinished")
-        .when(F.col("event") == logs.FUNCTION_FAILED, "error")
-        .otherwise("success")
+    is_answered_entry = is_entry & F.col("next_is_end").eqNullSafe(True)
+    is_lone_closing = is_closing & F.col("previous.entered").isNull()
+    calls = paired.where(~is_answered_entry & ~is_lone_closing)
+    return calls.select(*records.columns, "previous.*")
+
+
+def logged_calls(lines: DataFrame) -> DataFrame:
+    """One row per call, with ``began`` and ``ended`` in epoch microseconds, and its ``seconds``.
+
+    A call whose entry line was lost is still found by its timing line. One without a usable
+    execution time takes its start from its entry line, and one that logged no end of any kind is
+    ``unfinished``. A closing line alone makes no call.
+    """
+    is_entry = _is(logs.FUNCTION_CALLED)
+    logged, seconds = F.unix_micros("logged_at"), F.col("execution_time")
+    micros = F.least(F.rint(seconds * MICROS_PER_SECOND), logged - _EARLIEST_MICROS).cast("bigint")
+    timed_start = F.when(_is(*_TIMINGS) & (seconds >= 0), logged - F.greatest(micros, F.lit(0)))
+    events = [logs.FUNCTION_CALLED, *_TIMINGS, *_CLOSINGS]
+    records = materialized(
+        logs.records(lines, events, ["called_function", "execution_time"]).withColumns(
+            {"logged": logged, "timed_start": timed_start}
+        )
     )
-    return paired.where(~(is_entry & F.col("next_is_end").eqNullSafe(True))).select(
+    is_timed = F.col("timed_start").isNotNull()
+    calls = records.where(is_timed).unionByName(_untimed_calls(records), allowMissingColumns=True)
+    outcome = F.when(is_entry, "unfinished").when(_is(*_FAILURES), "error").otherwise("success")
+    elapsed = (logged - F.col("entered")) / MICROS_PER_SECOND
+    return calls.select(
         F.col("line_id").alias("call_id"),
-        "instance_id",
-        "called_function",
+        *_CALLER,
         outcome.alias("outcome"),
-        F.coalesce(known_start, logged).alias("began"),
+        F.coalesce("timed_start", "entered", logged).alias("began"),
         logged.alias("ended"),
-        F.when(~is_entry, logged - known_start).alias("micros"),
+        F.when(is_timed, seconds).when(~is_entry, elapsed).alias("seconds"),
     )
 
 
 def _enclosing_calls(calls: DataFrame) -> DataFrame:
-    """``call_id`` and ``parent``: of the innermost calls at its two ends, the one enclosing it."""
-    # Of two calls that are open at once, the inner one has the higher value.
-    call = F.struct(
-        "began",
-        descending(F.col("ended")).alias("sooner_end"),
-        descending(F.col("call_id")).alias("sooner_line"),
-        "call_id",
-        "called_function",
-    )
-    borders = calls.select(
-        "instance_id",
-        call.alias("call"),
-        F.posexplode(F.array("began", "ended")).alias("closes", "at"),
+    """``call_id`` and ``parent``: the last to begin of the finished calls that enclose it."""
+    closes = F.col("closes") == 1
+    borders = calls.select("*", F.posexplode(F.array("began", "ended")).alias("closes", "at"))
+    # At the same instant the longer call opens first and closes last, or else the earlier line.
+    order = [
+        "at",
+        "closes",
+        descending(F.when(closes, F.col("began")).otherwise(F.col("ended"))),
+        F.when(closes, descending(F.col("call_id"))).otherwise(F.col("call_id")),
+    ]
+    as_parent = F.when(F.col("outcome") != "unfinished", F.struct("call_id", "called_function"))
+    spans = materialized(
+        scan_groups(borders, ["instance_id"], order, position=row_number())
+        .groupBy("instance_id", "call_id", as_parent.alias("value"))
+        .agg(F.min("position").alias("start"), F.max("position").alias("stop"))
     )
-    opening = F.when(F.col("closes") == 0, F.col("call"))
-    points = materialized(
-        scan_groups(
-            borders,
-            ["instance_id"],
-            ["at", "closes", opening, "call.call_id"],
-            position=row_number(),
-        )
+    return (
+        spans.select("instance_id", "start", "call_id")
+        .join(innermost_enclosing(spans, ["instance_id"]), ["instance_id", "start"])
+        .select("call_id", F.col("value").alias("parent"))
     )
-    insides = points.groupBy("instance_id", F.col("call").alias("value")).agg(
-        (F.min("position") + 1).alias("start"), F.max("position").alias("stop")
+
+
+def _time_in_children(linked: DataFrame) -> DataFrame:
+    """Per parent, its children and the time that at least one of them was running."""
+    children = linked.where(F.col("parent").isNotNull()).select(
+        F.col("parent.call_id").alias("parent_id"), "call_id", "began", "ended"
     )
-    encloses = (F.col("value") < F.col("call")) & (
-        F.col("value.sooner_end") <= F.col("call.sooner_end")
+    # Siblings do not enclose each other, so they end in the order in which they began.
+    in_order = scan_groups(
+        children, ["parent_id"], ["began", "call_id"], reached=last_before(F.col("ended"))
     )
-    return (
-        points.join(highest_covering(points, insides, ["instance_id"]), ["instance_id", "position"])
-        .where(encloses)
-        .groupBy("call.call_id")
-        .agg(F.max("value").alias("parent"))
+    micros = F.sum(F.col("ended") - F.greatest("began", "reached"))
+    return in_order.groupBy(F.col("parent_id").alias("call_id")).agg(
+        F.count("*").alias("n_children"), (micros / MICROS_PER_SECOND).alias("children_seconds")
     )
 
 
 def call_tree(lines: DataFrame, min_parent_share: float = MIN_PARENT_SHARE) -> DataFrame:
     """Every call with its parent, and its own time: what its children leave of its total.
 
-    Concurrent calls can enclose each other by chance, so a parent counts only if its function
-    encloses at least ``min_parent_share`` of the calls of the child's function.
+    Concurrent calls can enclose each other by chance. ``is_usual_parent`` helps to spot that: it
+    says whether the parent's function encloses at least ``min_parent_share`` of the calls of the
+    child's function. It changes no other column.
     """
     calls = materialized(logged_calls(lines))
     edge = F.struct("called_function", F.col("parent.called_function").alias("parent_function"))
@@ -112,24 +151,17 @@ def call_tree(lines: DataFrame, min_parent_share: float = MIN_PARENT_SHARE) -> D
     n_calls = F.sum("count").over(Window.partitionBy("edge.called_function"))
     is_usual = (F.col("count") >= min_parent_share * n_calls).alias("is_usual")
     edges = linked.groupBy("edge").count().select("edge", is_usual)
-    tree = salted_join(linked, edges, ["edge"], ["call_id"], "inner").withColumn(
-        "parent", F.when(F.col("is_usual"), F.col("parent"))
-    )
-    children = tree.groupBy(F.col("parent.call_id").alias("call_id")).agg(
-        F.count("*").alias("n_children"), F.sum("micros").alias("children_micros")
-    )
-    micros = F.col("micros")
-    own_micros = micros - F.least(micros, F.zeroifnull("children_micros"))
-    return tree.join(children, "call_id", "left").select(
+    tree, seconds = salted_join(linked, edges, ["edge"], ["call_id"], "inner"), F.col("seconds")
+    return tree.join(_time_in_children(linked), "call_id", "left").select(
         "call_id",
-        "instance_id",
-        "called_function",
+        *_CALLER,
         "outcome",
         F.timestamp_micros("began").alias("started_at"),
         F.when(F.col("outcome") != "unfinished", F.timestamp_micros("ended")).alias("ended_at"),
         F.col("parent.call_id").alias("parent_call_id"),
         F.col("parent.called_function").alias("parent_function"),
+        F.when(F.col("parent").isNotNull(), F.col("is_usual")).alias("is_usual_parent"),
         F.zeroifnull("n_children").alias("n_children"),
-        (micros / MICROS_PER_SECOND).alias("total_seconds"),
-        (own_micros / MICROS_PER_SECOND).alias("own_seconds"),
+        seconds.alias("total_seconds"),
+        (seconds - F.least(seconds, F.zeroifnull("children_seconds"))).alias("own_seconds"),
     )

@@ -10,7 +10,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.functions.reuse import computed_once
@@ -26,6 +26,8 @@ from corpuslab.functions.times import parse_iso_time
 FUNCTION_CALLED = "Function called"
 FUNCTION_SUCCEEDED = "Function executed successfully"
 FUNCTION_FAILED = "Function execution failed"
+FUNCTION_RETURNED = "Function completed successfully"
+FUNCTION_RAISED = "Function failed"
 TRAINING_STARTED = "Training started"
 TRAINING_COMPLETED = "Training completed"
 PREDICTION_MADE = "Prediction made"
@@ -66,8 +68,10 @@ FIELD_READERS = {
 _JSON_KEYS = {"called_function": "function", "object_key": "key"}
 
 
-def parse_lines(lines: DataFrame, fields: Iterable[str] = tuple(FIELD_READERS)) -> DataFrame:
-    """Every line with ``logged_at``, ``event`` and the given fields.
+def parse_lines(
+    lines: DataFrame, fields: Iterable[str] = tuple(FIELD_READERS), also: Sequence[Column] = ()
+) -> DataFrame:
+    """Every line with ``logged_at``, ``event``, the given fields and the columns in ``also``.
 
     A line that is no record has a ``reason`` and keeps its text in ``line``; a record has neither.
     """
@@ -91,6 +95,7 @@ def parse_lines(lines: DataFrame, fields: Iterable[str] = tuple(FIELD_READERS))
             *(FIELD_READERS[name](found[key]).alias(name) for name, key in keys.items()),
             reason.alias("reason"),
             F.when(reason.isNotNull(), F.col("line")).alias("line"),
+            *also,
         )
     )
 

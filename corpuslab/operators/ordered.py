@@ -88,6 +88,13 @@ def last_before(value: Column) -> Scan:
     )
 
 
+def max_before(value: Column) -> Scan:
+    """The largest value among the earlier rows."""
+    return Scan(
+        value, F.max(value), lambda column, window: F.max(column).over(_earlier(window)), F.greatest
+    )
+
+
 def next_value(value: Column) -> Scan:
     """The next row's value, which must never be null; null on the last row."""
     return Scan(

@@ -1,4 +1,4 @@
-"""Which of many overlapping spans is on top at each point, without pairing points with spans."""
+"""Which of many overlapping spans covers a point or encloses a span, without pairing them up."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpuslab.operators.ordered import max_before, scan_groups
 from corpuslab.operators.skew import salted_join
 
 
@@ -46,6 +47,37 @@ def highest_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -
     )
 
 
+def innermost_enclosing(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each enclosed span, by keys and ``start``: the ``value`` of the last to open around it.
+
+    All starts and stops of a group are different positions, counted from 1. Spans may overlap in
+    any way, and one with a null value encloses nothing.
+
+    Any two starts lie in the two halves of exactly one aligned block of 2, 4, 8, ... positions. In
+    each block the spans are sorted by falling stop, so that a running maximum over those of the
+    first half answers all those of the second.
+    """
+    start, stop, level = F.col("start"), F.col("stop"), F.col("level")
+    longest = spans.agg(F.max(stop - start)).first()[0] or 1
+    half = _block_of(start)
+    middle = F.call_function("shiftleft", half.bitwiseOR(1), level)
+    # Only a span that reaches over the middle can enclose one that starts beyond it.
+    takes_part = F.when(_is_odd(half), start - middle < longest).otherwise(stop > middle)
+    in_blocks = (
+        spans.withColumn("level", _levels_up_to(stop))
+        .where(takes_part)
+        .select(*keys, "start", "stop", "value", middle.alias("middle"))
+    )
+    is_first_half = start < F.col("middle")
+    offered = F.when(is_first_half & F.col("value").isNotNull(), F.struct("start", "value"))
+    return (
+        scan_groups(in_blocks, [*keys, "middle"], [-stop], around=max_before(offered))
+        .where(~is_first_half & F.col("around").isNotNull())
+        .groupBy(*keys, "start")
+        .agg(F.max("around")["value"].alias("value"))
+    )
+
+
 def _levels_up_to(size: Column) -> Column:
     """A row for each level whose blocks are no larger than ``size``."""
     return F.explode(F.sequence(F.lit(0), F.length(F.bin(size)) - 1))

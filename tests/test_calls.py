@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
 
@@ -70,17 +71,70 @@ def test_crashes_failures_and_mistyped_times(spark, tmp_path):
     }
 
 
-def test_a_call_that_only_happens_to_enclose_another_is_no_parent(spark, tmp_path):
-    log = [record for i in range(40) for record in call("score", 10 * i, 10 * i + 1)]
-    rows = tree_of(spark, tmp_path, log + call("train", 95, 105))
-    assert len(rows) == 41 and {row.parent_call_id for row in rows} == {None}
+def test_a_closing_line_ends_a_call_whose_timing_line_was_lost(spark, tmp_path):
+    def closed(time, event="Function completed successfully"):
+        return time, {"event": event, "function": "f"}
+
+    log = [
+        *(*call("f", 0, 1), closed(1)),
+        *(entered("f", 10), *call("f", 11, 12), closed(12), closed(14)),
+        *(entered("f", 20), closed(23, "Function failed")),
+        *(closed(30), entered("f", 40)),
+    ]
+    rows = sorted(tree_of(spark, tmp_path, log), key=lambda row: row.started_at)
+    assert [(row.outcome, row.total_seconds) for row in rows] == [
+        ("success", 1),
+        ("success", 4),
+        ("success", 1),
+        ("error", 3),
+        ("unfinished", None),
+    ]
+
+
+def test_a_rare_parent_is_kept_and_flagged(spark, tmp_path):
+    log = call("train", 1000, 1010) + call("load", 1001, 1009)
+    for i in range(0, 300, 10):
+        log += call("handler", i, i + 3) + call("load", i + 1, i + 2)
+    rows = tree_of(spark, tmp_path, log)
+    loads = Counter(
+        (r.parent_function, r.is_usual_parent) for r in rows if r.called_function == "load"
+    )
+    assert loads == {("handler", True): 30, ("train", False): 1}
+    assert [row.own_seconds for row in rows if row.called_function == "train"] == [2]
+
+
+def test_overlapping_calls_hide_no_parent_and_any_time_counts(spark, tmp_path):
+    log = [*call("P", 0, 100), *call("c", 10, 20), *call("x", 5, 15), *call("y", 16, 30)]
+    rows = tree_of(spark, tmp_path, log, [left("years", 0, 1e8)], [left("endless", 0, 1e300)])
+    assert {row.called_function: (row.parent_function, row.own_seconds) for row in rows} == {
+        "P": (None, 75),
+        "c": ("P", 10),
+        "x": ("P", 10),
+        "y": ("P", 14),
+        "years": (None, 1e8),
+        "endless": (None, 1e300),
+    }
+
+
+def test_parents_of_random_calls_equal_brute_force(spark, tmp_path, tiny_slices):
+    chance = random.Random(5)
+    starts = [chance.randrange(60) for _ in range(80)]
+    spans = [(began, -began - chance.choice([1, 2, 5, 25]), i) for i, began in enumerate(starts)]
+    rows = tree_of(spark, tmp_path, [left(str(i), -end, -end - began) for began, end, i in spans])
+    around = [[other for other in spans if other < span and other[1] <= span[1]] for span in spans]
+    expected = {str(i): str(max(found)[2]) if found else None for i, found in enumerate(around)}
+    assert {row.called_function: row.parent_function for row in rows} == expected
 
 
 def test_sample_log_gives_a_sound_tree(spark, data_dir):
     calls = {row.call_id: row for row in function_call_tree(spark, data_dir).collect()}
-    totals = sql_result(data_dir, "function_outcomes").to_pylist()
-    n_finished = sum(row["n_successes"] + row["n_errors"] for row in totals)
-    assert sum(row.outcome != "unfinished" for row in calls.values()) == n_finished
+    events = {
+        r["line_id"]: r["event"] for r in sql_result(data_dir, "ingest_log_lines").to_pylist()
+    }
+    timings = {line_id for line_id, event in events.items() if event.startswith("Function execut")}
+    finished = {call_id for call_id, row in calls.items() if row.outcome != "unfinished"}
+    closings = {"Function completed successfully", "Function failed"}
+    assert timings < finished and {events[line_id] for line_id in finished - timings} <= closings
     children = [row for row in calls.values() if row.parent_call_id is not None]
     assert children
     for child in children:
