@@ -204,27 +204,31 @@ def invocation_windows(lines: DataFrame) -> DataFrame:
     Time is cut into windows as long as the limit. A start can only be answered by the last end in
     its own window or the first end in the next, so these two times are all that a machine and
     function need per window. A start also touches the summary of its window: on a stream, every
-    batch thus emits the summaries that its starts need.
+    batch thus emits the summaries that its starts need. Only the summaries are kept in state, so a
+    repeated start comes out again.
     """
     time, is_start = F.col("logged_at"), _is(logs.INVOCATION_STARTED)
-    window, is_second = _invocation_window(time), F.col("is_second")
-    is_start_row, is_for_previous = is_second & is_start, is_second & ~is_start
+    window, is_for_previous = _invocation_window(time), F.col("is_for_previous")
     previous = times.plus_seconds(window, -INVOCATION_LIMIT_SECONDS)
-    return (
+    # An end also counts for the window before its own.
+    roles = F.array_distinct(F.array(F.lit(False), ~is_start))
+    summaries = (
         logs.records_with_repeats(lines, _INVOCATION_EVENTS, ["function_name"])
-        .withColumn("is_second", F.explode(F.lit([False, True])))
+        .withColumn("is_for_previous", F.explode(roles))
         .groupBy(
             "instance_id",
             "function_name",
             F.when(is_for_previous, previous).otherwise(window).alias("window_start"),
-            F.when(is_start_row, F.col("line_id")).alias("line_id"),
         )
         .agg(
-            F.max(F.when(is_start_row, time)).alias("started_at"),
-            F.max(F.when(~is_second & ~is_start, time)).alias("last_end"),
+            F.max(F.when(~is_for_previous & ~is_start, time)).alias("last_end"),
             F.min(F.when(is_for_previous, time)).alias("first_end_after"),
         )
     )
+    starts = logs.records_with_repeats(lines, [logs.INVOCATION_STARTED], ["function_name"]).select(
+        "line_id", "instance_id", "function_name", time.alias("started_at")
+    )
+    return summaries.unionByName(starts, allowMissingColumns=True)
 
 
 def with_answered(starts: DataFrame, windows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslab.functions.times import utc_day
 from corpuslab.operators import calls, log_records, log_reports
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import read_table, spread
@@ -15,13 +16,22 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_log_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Parse raw lines into the typed table ``log/set=valid``, each record once.
+    """Add the new raw lines to the typed table ``log/set=valid``, and return all its records.
 
-    Other lines go to ``log/set=rejected`` with their text and a reason.
+    Other lines go to ``log/set=rejected`` with their text and a reason. Lines are stored by the day
+    of their arrival, and a load looks for the lines it already brought only among its own days.
     """
-    parsed = log_records.parse_lines(_lines(spark, data_dir)).distinct()
-    records, _ = Outputs(spark, output).sorted_out("log", parsed, F.col("reason").isNull())
-    return records.drop("reason", "line")
+    outputs, day = Outputs(spark, output), F.col("received_day")
+    arrival = utc_day(F.col("received_at")).alias("received_day")
+    parsed = log_records.parse_lines(_lines(spark, data_dir), also=[arrival]).distinct()
+    new = parsed.withColumn("set", F.when(F.isnull("reason"), "valid").otherwise("rejected"))
+    if outputs.has("log"):
+        days = read_table(spark, data_dir, "log_lines").select(arrival)
+        is_own_day = day.isNull() | day.between(*days.agg(F.min(day), F.max(day)).first())
+        new = new.join(outputs.read("log", new.schema).where(is_own_day), "line_id", "left_anti")
+    outputs.append("log", new, ["set", "received_day"])
+    records = outputs.read("log", new.schema).where(F.col("set") == "valid")
+    return records.drop("reason", "line", "set", "received_day")
 
 
 def function_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpuslab.sources import storage
+from corpuslab.sources.buckets import BUCKET, in_buckets, may_hold
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import small_frame
 
 COMMITS_PER_SNAPSHOT = 16
 
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
+# Names the commits that made up the table after the last merge, so that readers need no listing.
+_NOTE = "_last_merge"
+
 
 class KeyedTable:
     """A stored table with one row per key, where an upsert costs only the rows it changes.
 
     Each commit is a numbered Parquet folder that counts once Spark has marked it finished, so a
     writer that dies leaves the table as it was. A commit holds only changed rows, which readers
-    merge by key; every so often it holds a snapshot instead, and earlier commits are no longer
-    read. There must be one writer at a time.
+    merge by key. Every so often a commit merges all changes since the base of the table instead,
+    and once these are half as large as the base, it holds a snapshot that becomes the new base.
+    There must be one writer at a time. With ``bucket_by``, columns that never change for a key, a
+    reader can skip the rows that have other values in them.
 
     The latest row of a key replaces earlier ones, unless ``accumulate`` names an aggregate, such
     as a sum, for every other column.
@@ -33,21 +42,27 @@ class KeyedTable:
         schema: str | StructType,
         keys: Sequence[str],
         accumulate: Mapping[str, Callable[[str], Column]] | None = None,
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._accumulate = accumulate
+        self._bucket_by = list(bucket_by)
+
+    def exists(self, before: int | None = None) -> bool:
+        """Whether anything was committed, or was before the commit of that number."""
+        return bool(self._current_commits(before))
 
-    def exists(self) -> bool:
-        return bool(self._current_commits())
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, or as they were before the commit of that number.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were before the commit of that number."""
+        With ``near``, only those in the buckets that its rows belong to.
+        """
         commits = self._current_commits(before)
         if not commits:
             return small_frame(self._folder.spark, [], self._schema)
-        rows = self._scan(commits)
+        rows = self._scan(commits, None if near is None else may_hold(near, self._bucket_by))
         if len(commits) > 1:
             rows = self._merged(rows)
         return rows.where(~F.col("_removed")).select(*self._schema.names)
@@ -58,7 +73,7 @@ class KeyedTable:
         """Store rows with distinct keys, and remove the keys of those that meet ``remove_if``.
 
         A stream passes its batch number as ``commit``: a batch that runs again then replaces its
-        first attempt instead of counting twice.
+        first attempt instead of counting twice. No number may be skipped.
         """
         earlier = self._current_commits(commit)
         if commit is None:
@@ -66,24 +81,53 @@ class KeyedTable:
         removed = F.lit(False) if remove_if is None else remove_if
         stamp = F.lit(commit).cast("bigint").alias("_commit")
         stored = rows.select(*self._schema.names, removed.alias("_removed"), stamp)
-        kind = "changes"
+        kind = _CHANGES
         if len(earlier) >= COMMITS_PER_SNAPSHOT:
-            merged = self._merged(self._scan(earlier).unionByName(stored))
-            stored, kind = merged.where(~F.col("_removed")).select("*", stamp), "snapshot"
-        stored.write.mode("overwrite").option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
-        ).parquet(self._folder.path(f"{commit:010d}-{kind}"))
+            base, *changes = earlier
+            kind = _SNAPSHOT if 2 * self._size(changes) >= self._size([base]) else _MERGED
+            replaced = self._scan(earlier if kind == _SNAPSHOT else changes)
+            stored = self._merged(replaced.unionByName(stored)).select("*", stamp)
+            stored = stored.where(~F.col("_removed")) if kind == _SNAPSHOT else stored
+
+        name, writer = f"{commit:010d}-{kind}", stored.write
+        if self._bucket_by:
+            writer = in_buckets(stored, self._bucket_by).write.partitionBy(BUCKET)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder.path(name), mode="overwrite")
+        if kind != _CHANGES:
+            note = " ".join(_followed_by(earlier, name))
+            storage.write_note(self._folder.spark, self._folder.path(_NOTE), f"{note}\n")
 
     def _current_commits(self, before: int | None = None) -> list[str]:
-        commits: list[str] = []
-        for name in storage.finished_folders(self._folder.spark, self._folder.location):
-            if before is None or _number(name) < before:
-                commits = [name] if name.endswith("snapshot") else [*commits, name]
-        return commits
-
-    def _scan(self, commits: list[str]) -> DataFrame:
+        """The commits to read. Only without a whole note that applies are all of them listed."""
+        if before is not None and before <= 1:
+            return list(filter(None, map(self._finished, range(before))))
+        note = storage.read_note(self._folder.spark, self._folder.path(_NOTE))
+        noted = note.split() if note.endswith("\n") else []
+        last = _number(noted[-1]) if noted else None
+        if noted and (before is None or last < before) and self._finished(last):
+            later = map(self._finished, itertools.count(last + 1))
+            names = [*noted, *itertools.takewhile(bool, later)]
+        else:
+            names = storage.finished_folders(self._folder.spark, self._folder.location)
+        return reduce(_followed_by, (n for n in names if before is None or _number(n) < before), [])
+
+    def _finished(self, commit: int) -> str | None:
+        names = (f"{commit:010d}-{kind}" for kind in (_CHANGES, _MERGED, _SNAPSHOT))
+        return next((name for name in names if self._folder.has(f"{name}/_SUCCESS")), None)
+
+    def _size(self, commits: list[str]) -> int:
+        return storage.size_in_bytes(self._folder.spark, *map(self._folder.path, commits))
+
+    def _scan(self, commits: list[str], buckets: Column | None = None) -> DataFrame:
         schema = StructType(list(self._schema)).add("_removed", "boolean").add("_commit", "long")
-        return self._folder.spark.read.schema(schema).parquet(*map(self._folder.path, commits))
+        spark, folders = self._folder.spark, map(self._folder.path, commits)
+        if not self._bucket_by:
+            return spark.read.schema(schema).parquet(*folders)
+        schema.add(BUCKET, "integer")
+        rows = reduce(DataFrame.union, (spark.read.schema(schema).parquet(f) for f in folders))
+        return (rows if buckets is None else rows.where(buckets)).drop(BUCKET)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         by_key = rows.groupBy(*self._keys)
@@ -95,5 +139,11 @@ class KeyedTable:
         return by_key.agg(latest).select(*self._keys, "latest.*")
 
 
+def _followed_by(commits: list[str], name: str) -> list[str]:
+    """The commits to read once one more has been made."""
+    n_kept = {_SNAPSHOT: 0, _MERGED: 1}.get(name.partition("-")[2], len(commits))
+    return [*commits[:n_kept], name]
+
+
 def _number(commit_name: str) -> int:
     return int(commit_name.partition("-")[0])

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import closing, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from corpuslab.session import is_local
@@ -39,11 +41,27 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of the data files in a folder that Spark wrote."""
-    return int(
-        spark.read.format("binaryFile").load(location).groupBy().sum("length").first()[0] or 0
-    )
+def size_in_bytes(spark: SparkSession, *locations: str) -> int:
+    """The size of the data files at some locations."""
+    files = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    return int(files.groupBy().sum("length").first()[0] or 0)
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short text file, in place of an older one."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path)) as file:
+        file.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a short file; empty if it is missing or cannot be read."""
+    file_system, path = resolve(spark, location)
+    with suppress(Py4JJavaError):
+        if file_system.exists(path):
+            with closing(file_system.open(path)) as file:
+                return bytes(file.readAllBytes()).decode()
+    return ""
 
 
 def finished_folders(spark: SparkSession, location: str) -> list[str]:

@@ -48,19 +48,23 @@ MAX_STOP_WORDS = 20_000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(storage.join(data_dir, f"{name}.parquet"))
+    location = storage.join(data_dir, f"{name}.parquet")
+    if name not in SCHEMAS:
+        return spark.read.parquet(location)
+    return _own_columns(spark.read.schema(SCHEMAS[name]).parquet(location), name)
+
+
+def _own_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Without the columns that Spark adds for a table that is partitioned into folders."""
+    return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as a stream of its files, oldest first."""
     # A stream takes a folder or a pattern; written as a pattern, a single file works as well.
     pattern = storage.join(storage.as_pattern(data_dir), f"{{{name}.parquet}}")
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxBytesPerTrigger", BYTES_PER_BATCH.of(spark))
-        .parquet(pattern)
-    )
+    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH.of(spark))
+    return _own_columns(reader.schema(SCHEMAS[name]).parquet(pattern), name)
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:

@@ -19,7 +19,9 @@ def evaluation_stream(spark: SparkSession, data_dir: str, output: str | None = N
     outputs = Outputs(spark, output)
     pairs = evaluation.with_both_labels(stream_table(spark, data_dir, "label_pairs"))
     counts = evaluation.confusion_cells(first_arrivals(pairs, "run_id", "article_id"))
-    cells = KeyedTable(outputs.folder("cells"), counts.schema, evaluation.CELL_KEYS)
+    cells = KeyedTable(
+        outputs.folder("cells"), counts.schema, evaluation.CELL_KEYS, bucket_by=["run_id"]
+    )
     scores = KeyedTable(
         outputs.folder("scores"),
         "run_id bigint, n_pairs bigint, accuracy double, macro_f1 double",
@@ -29,7 +31,7 @@ def evaluation_stream(spark: SparkSession, data_dir: str, output: str | None = N
     @cached
     def write(changed: DataFrame, number: int) -> None:
         cells.upsert(changed, commit=number)
-        of_changed_runs = cells.read().join(changed, "run_id", "left_semi")
+        of_changed_runs = cells.read(near=changed).join(changed, "run_id", "left_semi")
         scores.upsert(evaluation.headline_scores(of_changed_runs), commit=number)
 
     run_stream(counts, outputs, write, "update")

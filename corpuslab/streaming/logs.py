@@ -32,8 +32,9 @@ def monitor_log_stream(spark: SparkSession, data_dir: str, output: str | None =
         records = log_records.only_records(parsed)
         counters.upsert(log_reports.counters_from_log(records), commit=number)
 
-    lines = first_arrivals(stream_table(spark, data_dir, "log_lines"), "line_id")
-    run_stream(log_records.parse_lines(lines, log_reports.COUNTED_FIELDS), outputs, write)
+    lines = stream_table(spark, data_dir, "log_lines")
+    parsed = log_records.parse_lines(lines, log_reports.COUNTED_FIELDS)
+    run_stream(first_arrivals(parsed, "line_id"), outputs, write)
     return counters.read()
 
 
@@ -46,12 +47,14 @@ def unfinished_invocations_stream(
     start is added if no end is known for it, and is removed again should one still come.
     """
     outputs = Outputs(spark, output)
-    unanswered = KeyedTable(outputs.folder("unanswered"), _START_SCHEMA, ["line_id"])
+    unanswered = KeyedTable(
+        outputs.folder("unanswered"), _START_SCHEMA, ["line_id"], bucket_by=["instance_id"]
+    )
 
     @cached
     def write(windows: DataFrame, number: int) -> None:
-        old_starts = unanswered.read(before=number)
-        new_starts = windows.dropna(subset="line_id").select(*old_starts.columns)
+        old_starts = unanswered.read(before=number, near=windows)
+        new_starts = windows.dropna(subset="line_id").select(*old_starts.columns).distinct()
         added = log_reports.with_answered(new_starts, windows).where(~F.col("answered"))
         settled = log_reports.with_answered(old_starts, windows).where("answered")
         unanswered.upsert(added.unionByName(settled), remove_if=F.col("answered"), commit=number)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from corpuslab.operators.skew import salted_join
+from corpuslab.sources.buckets import BUCKET, in_buckets, may_hold
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import SCHEMAS
 
@@ -14,19 +16,22 @@ from corpuslab.sources.tables import SCHEMAS
 class Journal:
     """All rows of an input table that were ever loaded, each once, under that table's own name.
 
-    The folder therefore serves as a data folder for the jobs that read the table.
+    The folder therefore serves as a data folder for the jobs that read the table. Rows lie in
+    buckets by key, and a load reads only the buckets of its own keys.
     """
 
     def __init__(self, folder: Outputs, table: str, row_id: str, keys: Sequence[str]) -> None:
         self._folder, self._name, self._schema = folder, f"{table}.parquet", SCHEMAS[table]
         self._row_id, self._keys = row_id, keys
 
-    def read(self) -> DataFrame:
-        return self._folder.read(self._name, self._schema)
+    def read(self, buckets: Column | None = None) -> DataFrame:
+        """All rows, or those in some buckets."""
+        rows = self._folder.read(self._name, f"{self._schema}, {BUCKET} int")
+        return rows.where(F.lit(True) if buckets is None else buckets).drop(BUCKET)
 
     def append(self, rows: DataFrame) -> None:
         """Append rows that are known to be new."""
-        self._folder.append(self._name, rows)
+        self._folder.append(self._name, in_buckets(rows, self._keys), [BUCKET])
 
     def add(self, load: DataFrame) -> DataFrame:
         """Append the rows that are new, and return the whole history of each key in the load.
@@ -37,7 +42,8 @@ class Journal:
         if not self._folder.has(self._name):
             self.append(load.distinct())
             return self.read()
-        known = self.read().select(self._row_id)
+        buckets = may_hold(load, self._keys)
+        known = self.read(buckets).select(self._row_id)
         self.append(load.distinct().join(known, self._row_id, "left_anti"))
         touched = load.select(*self._keys).distinct()
-        return salted_join(self.read(), touched, self._keys, [self._row_id], "inner")
+        return salted_join(self.read(buckets), touched, self._keys, [self._row_id], "inner")

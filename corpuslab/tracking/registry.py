@@ -35,16 +35,34 @@ class ModelRegistry:
         self._folder = folder
         self._journal = Journal(folder, "registry_changes", "change_id", VERSION_KEYS)
         self._versions = KeyedTable(
-            folder.folder("versions"), f"{SCHEMAS['model_versions']}, deleted boolean", VERSION_KEYS
+            folder.folder("versions"),
+            f"{SCHEMAS['model_versions']}, deleted boolean",
+            VERSION_KEYS,
+            bucket_by=VERSION_KEYS,
         )
         self._rejected = KeyedTable(
             folder.folder("rejected"), f"{_CHANGE_SCHEMA}, reason string", ["change_id"]
         )
 
     def start_from(self, versions: DataFrame) -> None:
-        """Fill a new registry with the versions it has before any change; leave an old one be."""
-        if not self._versions.exists():
-            self._versions.upsert(versions.withColumn("deleted", F.lit(False)))
+        """Give the registry the versions it has before any change, unless it was given some before.
+
+        That may happen late, as after a training run. Raises ``RegistryError``, and changes
+        nothing, if one of their numbers has been registered here by then.
+        """
+        if self._versions.exists(before=1):
+            return
+        initial, keys = versions.withColumn("deleted", F.lit(False)), list(VERSION_KEYS)
+        if self._versions.exists():
+            history = self._journal.read().join(versions, keys, "left_semi")
+            if clash := history.where(F.col("action") == registry.REGISTER).first():
+                raise RegistryError(
+                    f"Version {clash.version} of {clash.model_name!r} is already registered at "
+                    f"{self._folder.location}, so that registry cannot start from these versions"
+                )
+            self._replay(versions, history)
+        # This comes last, so that a start that died halfway is made again.
+        self._versions.upsert(initial, commit=0)
 
     def all_versions(self) -> DataFrame:
         """Every version ever known, with the flag ``deleted``."""
@@ -60,18 +78,10 @@ class ModelRegistry:
 
     def apply(self, changes: DataFrame) -> None:
         """Apply changes, given in the columns of ``registry_changes``."""
-        initial = self._versions.read(before=1).drop("deleted")
+        initial = self._versions.read(before=1, near=changes).drop("deleted")
         touched = changes.select(*VERSION_KEYS).distinct()
         known = initial.join(touched, list(VERSION_KEYS), "left_semi")
-        replayed = materialized(registry.replay(known, self._journal.add(changes)))
-        verdicts = replayed.where(F.col("change_id").isNotNull()).withColumn(
-            "stage", F.col("typed_stage")
-        )
-        run_together(
-            self._folder.spark,
-            lambda: self._store(registry.final_versions(replayed)),
-            lambda: self._rejected.upsert(verdicts, remove_if=F.col("reason").isNull()),
-        )
+        self._replay(known, self._journal.add(changes))
 
     def register(self, model_name: str, run_id: int, description: str | None = None) -> int:
         """Add a run's model under the next number that the name has never had, and return that."""
@@ -102,6 +112,18 @@ class ModelRegistry:
             raise RegistryError(f"Model {model_name!r} has no version in stage {stage!r}")
         return newest
 
+    def _replay(self, initial: DataFrame, history: DataFrame) -> None:
+        """Store what the whole history of some versions makes of them."""
+        replayed = materialized(registry.replay(initial, history))
+        verdicts = replayed.where(F.col("change_id").isNotNull()).withColumn(
+            "stage", F.col("typed_stage")
+        )
+        run_together(
+            self._folder.spark,
+            lambda: self._store(registry.final_versions(replayed)),
+            lambda: self._rejected.upsert(verdicts, remove_if=F.col("reason").isNull()),
+        )
+
     def _store(self, versions: DataFrame) -> None:
         # Commit 0 is reserved for the versions that the registry started from.
         self._versions.upsert(versions, commit=None if self._versions.exists() else 1)

@@ -12,7 +12,15 @@ from corpuslab.ml.tfidf import TfidfModel
 from corpuslab.plans import corpus, datasets, logs, metrics, runs, terms
 from corpuslab.sources import storage
 from corpuslab.sources.outputs import Outputs
-from tests.support import csv_rows, json_rows, rows_of, sql_result, table_rows
+from tests.support import (
+    add_files,
+    assert_same_rows,
+    csv_rows,
+    json_rows,
+    rows_of,
+    sql_result,
+    table_rows,
+)
 
 LINE_FORMATS = {
     "model_predictions_total": ("Model prediction recorded", "model_name", "status"),
@@ -88,6 +96,16 @@ def test_every_log_line_is_stored_once_even_after_a_rerun(spark, odd_dir, tmp_pa
     assert {row["reason"] for row in rejected} == {"invalid_json", "no_event", "bad_timestamp"}
 
 
+def test_overlapping_log_loads_give_their_union(spark, odd_dir, tmp_path):
+    lines = pq.read_table(f"{odd_dir}/log_lines.parquet")
+    third = lines.num_rows // 3
+    for name, load in {"a": lines[: 2 * third], "none": lines[:0], "b": lines[third:]}.items():
+        stored = logs.ingest_log_lines(
+            spark, add_files(tmp_path / name, log_lines=load), str(tmp_path)
+        )
+    assert_same_rows(stored, sql_result(odd_dir, "ingest_log_lines"))
+
+
 def test_emitted_lines_parse_back_to_their_events(spark, odd_dir, tmp_path):
     rows = metrics.emit_log_lines(spark, odd_dir, str(tmp_path)).collect()
     known = [e for e in table_rows(odd_dir, "metric_events") if e["metric"] in LINE_FORMATS]

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from corpuslab.plans.registry import merge_registry_changes, register_run_versions
 from corpuslab.plans.runs import merge_run_ledger
-from corpuslab.sources import keyed_table
+from corpuslab.session import BUCKET_BITS
+from corpuslab.sources import keyed_table, storage
 from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import SCHEMAS, small_frame
+from corpuslab.tracking.ledger import RunLedger
 from corpuslab.tracking.registry import ModelRegistry, RegistryError
 from corpuslab.tracking.store import TrackingStore
 from tests.support import add_files, assert_same_rows, at, json_rows, sql_result
@@ -40,6 +42,61 @@ def test_a_repeated_or_unfinished_commit_is_not_counted(spark, tmp_path, monkeyp
     assert dict(table.read().collect()) == {"a": 1111}
 
 
+def test_small_changes_neither_rewrite_nor_list_a_large_table(
+    spark, tmp_path, monkeypatch, configure
+):
+    monkeypatch.setattr(keyed_table, "COMMITS_PER_SNAPSHOT", 3)
+    table = KeyedTable(Outputs(spark, str(tmp_path)), PAIRS, ["key"], bucket_by=["key"])
+    table.upsert(small_frame(spark, [(str(i), i) for i in range(1, 20_000)], PAIRS))
+    configure(BUCKET_BITS, 6)
+    for change in [("1", 0), ("2", -2), ("3", -3), ("2", -4)]:
+        table.upsert(small_frame(spark, [change], PAIRS), remove_if=F.col("n") == 0)
+    assert any(tmp_path.glob("*-merged")) and not any(tmp_path.glob("*-snapshot"))
+
+    monkeypatch.delattr(storage, "finished_folders")
+    near = dict(table.read(near=small_frame(spark, [(key, 0) for key in "1234"], PAIRS)).collect())
+    assert [near.get(key) for key in "1234"] == [None, -4, -3, 4] and len(near) < 6_000
+    assert table.read().count() == 19_998
+
+
+def test_a_load_of_one_key_reads_only_its_bucket(spark, tmp_path):
+    def merge(*runs_and_values):
+        rows = [(n, run, None, "metric", "loss", str(n), at(n)) for run, n in runs_and_values]
+        ledger.merge(small_frame(spark, rows, SCHEMAS["run_entries"]))
+
+    ledger = RunLedger(Outputs(spark, str(tmp_path)))
+    merge(*((run, run) for run in range(100)))
+    files = list(tmp_path.glob("run_entries.parquet/*/part-*"))
+    others = [file for file in files if 7 not in pq.read_table(file)["run_id"].to_pylist()]
+    assert len(others) == len(files) - 1 > 8
+    for file in others:
+        # Corrupted on purpose, so that reading it would fail.
+        file.write_text("not Parquet")
+    merge((7, 1000))
+    (row,) = ledger.current().where("run_id = 7").collect()
+    assert (row.metric_value, row.n_entries) == (1000, 2)
+
+
+def test_a_registry_can_start_from_its_versions_after_a_training_run(spark, tmp_path):
+    known = [("old", v, v, "READY", "None", at(0), at(0), None) for v in (1, 2)]
+    data_dir = add_files(tmp_path / "in", model_versions=known, registry_changes=[])
+    late, clashing = (TrackingStore(Outputs(spark)) for _ in range(2))
+    late.registry.register("new", 9)
+    with pytest.raises(RegistryError, match="unknown_version"):
+        late.registry.transition("old", 2, "Staging")
+    merged = merge_registry_changes(spark, data_dir, late.folder.location)
+    assert sorted(merged.select("model_name", "version", "stage").collect()) == [
+        ("new", 1, "None"),
+        ("old", 1, "None"),
+        ("old", 2, "Staging"),
+    ]
+
+    clashing.registry.register("old", 9)
+    with pytest.raises(RegistryError, match="Version 1 of 'old' is already registered"):
+        merge_registry_changes(spark, data_dir, clashing.folder.location)
+    assert [row.run_id for row in clashing.registry.versions().collect()] == [9]
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [(merge_run_ledger, "run_entries"), (merge_registry_changes, "registry_changes")],
