@@ -81,14 +81,15 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """A parser for the given commands, by default all jobs and the management of a registry."""
     parser = argparse.ArgumentParser(prog="corpuslab", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     management = (show_models, show_versions, move_version, delete_version, locate_model)
-    for command in (*all_jobs().values(), *management):
+    for command in commands or (*all_jobs().values(), *management):
         text = inspect.getdoc(command).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         subparser = subparsers.add_parser(command.__name__, help=summary, description=text)
@@ -97,8 +98,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, commands: Sequence[Callable] = ()) -> int:
+    options = vars(build_parser(commands).parse_args(arguments))
     command, n_shown = options.pop("command"), options.pop("show")
     settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
     logging.basicConfig(format="%(message)s")

@@ -3,27 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.ml.forest import ForestClassifier, ForestSettings
+from corpuslab.ml.forest import MAX_TRAINING_ROWS, ForestClassifier, ForestSettings
 from corpuslab.ml.tfidf import TfidfVectorizer
 from corpuslab.operators import corpus, datasets
 
-TEXT_FOREST = ForestSettings(n_trees=200, max_depth=20, min_rows_to_split=5, max_teams=20)
+TEXT_FOREST = ForestSettings(n_trees=200, max_depth=20, min_rows_to_split=5)
 FEATURE_FOREST = ForestSettings(n_trees=100)
 
 
-def text_classifier(stop_words: Sequence[str], forest: ForestSettings = TEXT_FOREST) -> Pipeline:
+class _TextPipeline(Pipeline):
+    """Learns the vocabulary from all texts, but weighs only those that the forest is fitted on."""
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        vectorizer, forest = self.getStages()
+        weighting = vectorizer.fit(dataset)
+        weighted = weighting.transform(forest.draw(dataset))
+        return PipelineModel([weighting, forest.fit_drawn(weighted)])
+
+
+def text_classifier(
+    stop_words: Sequence[str], max_training_rows: int = MAX_TRAINING_ROWS
+) -> Pipeline:
     """Cleaning is part of the model, so texts are treated alike in training and in scoring."""
-    return Pipeline(stages=[TfidfVectorizer(stop_words), ForestClassifier(forest)])
+    forest = ForestClassifier(replace(TEXT_FOREST, max_training_rows=max_training_rows))
+    return _TextPipeline(stages=[TfidfVectorizer(stop_words), forest])
 
 
-def feature_classifier(forest: ForestSettings = FEATURE_FOREST) -> Pipeline:
+def feature_classifier(max_training_rows: int = MAX_TRAINING_ROWS) -> Pipeline:
     """A forest straight on the feature vectors."""
-    return Pipeline(stages=[ForestClassifier(forest)])
+    forest = ForestClassifier(replace(FEATURE_FOREST, max_training_rows=max_training_rows))
+    return Pipeline(stages=[forest])
 
 
 def article_examples(articles: DataFrame) -> DataFrame:

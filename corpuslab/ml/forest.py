@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.ml import Estimator
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,46 +18,41 @@ from pyspark.sql import functions as F
 from corpuslab.functions.categories import N_CLASSES, is_class
 from corpuslab.ml import growing, kernels
 from corpuslab.ml.persistence import TableModel
+from corpuslab.ml.shipping import ship
 from corpuslab.operators.datasets import all_finite
-from corpuslab.operators.sampling import SEED
+from corpuslab.operators.sampling import SEED, stratified_draw
+
+log = logging.getLogger(__name__)
 
 # Node numbers double with each level and must fit a bigint.
 DEEPEST = 60
-_MIN_TEAM_TREES = 10
+MAX_TRAINING_ROWS = 100_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The size and seed of a forest.
 
-    The last three settings matter only beyond some 30,000 rows. ``max_leaves`` bounds the model,
-    which is broadcast, however large the data: no leaf may hold less than that fraction of its
-    tree's rows. A tree of bounded size gains little from ever more rows, so rows and trees are
-    dealt at random into up to ``max_teams`` teams, of at least ``min_team_rows`` rows and ten trees
-    each, and a tree draws its sample from the rows of its team. All rows take part, and the work
-    falls by the number of teams. With ``max_teams=1`` every tree draws from all rows.
+    The rules are the same at every size. Only ``max_training_rows`` bounds the fit, and with it the
+    model, which has to fit in every task: of more labelled rows, a seeded stratified draw of that
+    many is fitted. Thresholds are chosen among ``max_bins`` quantiles of all fitted rows.
     """
 
     n_trees: int = 100
     max_depth: int = DEEPEST
     min_rows_to_split: int = 2
     seed: int = SEED
-    max_leaves: int = 2**15
-    max_teams: int = 10
-    min_team_rows: int = 2**15
+    max_training_rows: int = MAX_TRAINING_ROWS
+    max_bins: int = 128
 
     def __post_init__(self) -> None:
-        sizes = (self.n_trees, self.max_leaves, self.max_teams, self.min_team_rows)
+        sizes = (self.n_trees, self.max_training_rows, self.max_bins)
         if min(sizes) < 1 or not 0 <= self.max_depth <= DEEPEST:
             raise ValueError(f"No such forest can be grown: {self}")
 
-    def rules_for(self, n_rows: int, n_features: int) -> kernels.Rules:
-        possible = min(self.n_trees // _MIN_TEAM_TREES, n_rows // self.min_team_rows)
-        n_teams = max(1, min(self.max_teams, possible))
-        min_leaf = math.ceil(n_rows / n_teams / self.max_leaves)
-        min_split = max(self.min_rows_to_split, 2 * min_leaf)
+    def rules_for(self, n_features: int) -> kernels.Rules:
         return kernels.Rules(
-            self.seed, n_features, N_CLASSES, n_teams, self.max_depth, min_split, min_leaf
+            self.seed, n_features, N_CLASSES, self.max_depth, self.min_rows_to_split, self.max_bins
         )
 
 
@@ -87,6 +83,17 @@ class ForestClassifier(Estimator):
         self.settings = settings or ForestSettings()
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
+        return self.fit_drawn(self.draw(dataset))
+
+    def draw(self, dataset: DataFrame) -> DataFrame:
+        """The rows to fit. They are chosen by key and label, so they need no features yet."""
+        settings = self.settings
+        return stratified_draw(
+            dataset, "row_key", "label", settings.max_training_rows, settings.seed
+        )
+
+    def fit_drawn(self, dataset: DataFrame) -> ForestModel:
+        """Fit on all rows of a draw."""
         width, indices, values = _entries(dataset)
         examples = dataset.select(
             F.xxhash64(F.lit("forest"), "row_key").alias("key"),
@@ -113,8 +120,8 @@ class ForestClassifier(Estimator):
             raise ValueError("Training rows need a class code and equally many finite features")
 
         rows_by_length = {shape.length: shape["count"] for shape in shapes}
-        rules = self.settings.rules_for(sum(rows_by_length.values()), shapes[0].width)
-        n_trees = self.settings.n_trees
+        rules, n_trees = self.settings.rules_for(shapes[0].width), self.settings.n_trees
+        log.info("Fitting %d trees on %d rows", n_trees, sum(rows_by_length.values()))
         nodes = growing.grow_forest(examples.drop("width"), rows_by_length, n_trees, rules)
         return ForestModel(nodes, rules.n_features)
 
@@ -131,6 +138,7 @@ class ForestModel(TableModel):
     def __init__(self, nodes: np.ndarray, n_features: int) -> None:
         super().__init__()
         self.nodes, self.n_features = nodes, n_features
+        self._shipped: dict[SparkContext, Broadcast] = {}
 
     def _parts(self) -> tuple[dict[str, Any], pa.Table]:
         return {"n_features": self.n_features}, growing.nodes_to_arrow(self.nodes)
@@ -140,18 +148,26 @@ class ForestModel(TableModel):
         nodes = growing.nodes_from_arrow(table, N_CLASSES)
         return cls(nodes[growing.in_tree_order(nodes)], settings["n_features"])
 
+    def _voters(self, spark: SparkSession) -> Broadcast:
+        """The arrays that tasks vote with, built and sent once however often they serve."""
+        if spark.sparkContext not in self._shipped:
+            is_leaf = self.nodes["feature"] == kernels.LEAF
+            counts = self.nodes["class_counts"][is_leaf]
+            shares = counts / counts.sum(axis=1, keepdims=True).clip(1)
+            leaf_numbers = np.cumsum(is_leaf, dtype=np.int32) - 1
+            voters = kernels.Router(self.nodes, self.n_features), leaf_numbers, shares
+            self._shipped[spark.sparkContext] = ship(spark, voters)
+        return self._shipped[spark.sparkContext]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        shared_nodes = dataset.sparkSession.sparkContext.broadcast(self.nodes)
-        n_features = self.n_features
+        voters, n_features = self._voters(dataset.sparkSession), self.n_features
 
         @F.arrow_udf("array<double>")
         def vote(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            router = kernels.Router(shared_nodes.value, n_features)
-            counts = shared_nodes.value["class_counts"]
-            shares = counts / counts.sum(axis=1, keepdims=True).clip(1)
+            router, leaf_numbers, shares = voters.value
             for indices, values in batches:
                 reached = router.leaves(kernels.Matrix.of(indices, values), router.roots)
-                votes = sum(shares[leaves] for leaves in reached)
+                votes = sum(shares[leaf_numbers[leaves]] for leaves in reached)
                 votes /= votes.sum(axis=1, keepdims=True).clip(1)
                 offsets = np.arange(len(votes) + 1, dtype=np.int32) * N_CLASSES
                 yield pa.ListArray.from_arrays(offsets, votes.ravel())
@@ -172,7 +188,7 @@ class ForestModel(TableModel):
         return spark.createDataFrame(growing.nodes_to_arrow(self.nodes))
 
     def pruned(self, n_trees: int, max_depth: int) -> ForestModel:
-        """The very forest that the same rows and teams give with fewer or shallower trees."""
+        """The very forest that the same rows give with fewer or shallower trees."""
         is_kept = (self.nodes["tree"] < n_trees) & (self.nodes["node_id"] < 2 ** (max_depth + 1))
         nodes = self.nodes[is_kept]
         is_deepest = nodes["node_id"] >= 2**max_depth

@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslab.ml import kernels
+from corpuslab.ml import kernels, persistence
 from corpuslab.ml.kernels import Bins, Examples, Histogram, Router, Rules, Sample
 from corpuslab.session import VALUES_PER_TASK
 
 NODE_SCHEMA = "tree int, node_id bigint, feature int, threshold double, class_counts array<bigint>"
-MAX_BINS = 128
 
-# Bin edges are placed by about this many rows. All rows are then counted in them.
-_ROWS_FOR_EDGES = 10_000
 # The counts of a tree's level meet in groups of about this many nodes.
 _NODES_PER_GROUP = 64
 _COUNT_SCHEMA = "tree int, node_id bigint, bin int, label int, n bigint"
@@ -80,17 +76,15 @@ def grow_forest(
     spark, n_rows = examples.sparkSession, sum(rows_by_length.values())
     max_values = VALUES_PER_TASK.of(spark)
     n_values = sum((length + 1) * count for length, count in rows_by_length.items())
-    # A team's rows are a random share of all, whereas a deeper node may gather the longest ones.
-    team_fits = n_values <= max_values * rules.n_teams
-    capacity = None if team_fits else _rows_per_task(rows_by_length, max_values)
+    capacity = None if n_values <= max_values else _rows_per_task(rows_by_length, max_values)
 
-    bins = spark.sparkContext.broadcast(_bin_edges(examples, n_rows, rules.n_features))
+    bins = spark.sparkContext.broadcast(_bin_edges(examples, rules))
     binned = examples.mapInArrow(partial(_bin_rows, bins), _BINNED_SCHEMA).persist()
     try:
-        return _grow(binned, bins, rules, n_trees, n_rows // rules.n_teams, capacity)
+        return _grow(binned, bins, rules, n_trees, n_rows, capacity)
     finally:
         binned.unpersist()
-        bins.unpersist()
+        bins.destroy()
 
 
 def _grow(
@@ -109,6 +103,7 @@ def _grow(
 
     depth = 0
     while capacity and (is_large := is_open & (sizes > capacity)).any():
+        persistence.check_model_size(len(nodes) + 2 * is_large.sum())
         state = context.broadcast((nodes, np.flatnonzero(is_large)))
         level = _split_level(binned, state, bins, rules)
         found = nodes_from_arrow(level.toArrow(), rules.n_classes)
@@ -121,11 +116,17 @@ def _grow(
         sizes = nodes["class_counts"].sum(axis=1)
 
     if is_open.any():
-        teams = nodes["tree"][is_open] % rules.n_teams
-        tasks = _share_out(teams, sizes[is_open], capacity, context.defaultParallelism)
+        tasks = _share_out(sizes[is_open], capacity, context.defaultParallelism)
         state = context.broadcast((nodes, np.flatnonzero(is_open), tasks))
-        found = _finish_branches(binned, state, bins, rules).toArrow()
-        state.destroy()
+        branches = _finish_branches(binned, state, bins, rules)
+        try:
+            # A tree has under two nodes per row, so a small forest need not be counted first.
+            if 2 * root_size * n_trees > persistence.MAX_MODEL_ROWS:
+                persistence.check_model_size(np.sum(~is_open) + branches.persist().count())
+            found = branches.toArrow()
+        finally:
+            branches.unpersist()
+            state.destroy()
         nodes = np.append(nodes, nodes_from_arrow(found, rules.n_classes))
     return nodes[in_tree_order(nodes)]
 
@@ -141,28 +142,18 @@ def _rows_per_task(rows_by_length: dict[int, int], max_values: int) -> int:
     return max(fitting, 1)
 
 
-def _share_out(
-    teams: np.ndarray, sizes: np.ndarray, capacity: int | None, n_cores: int
-) -> np.ndarray:
-    """Deal each team's nodes to tasks, so that all cores work and none gets twice its capacity."""
-    n_teams, tasks = len(np.unique(teams)), np.zeros(len(teams), np.int64)
-    for team in np.unique(teams):
-        own = sizes[teams == team]
-        n_tasks = n_cores // math.gcd(n_teams, n_cores)
-        if capacity:
-            n_tasks = max(n_tasks, math.ceil(own.sum() / capacity))
-        shares = (np.cumsum(own) - own) // math.ceil(own.sum() / n_tasks)
-        tasks[teams == team] = tasks.max() + 1 + shares
-    return np.unique(tasks, return_inverse=True)[1]
-
-
-def _bin_edges(examples: DataFrame, n_rows: int, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _share_out(sizes: np.ndarray, capacity: int | None, n_cores: int) -> np.ndarray:
+    """Deal nodes to tasks, so that all cores work and none gets twice its capacity."""
+    n_tasks = max(n_cores, math.ceil(sizes.sum() / capacity)) if capacity else n_cores
+    shares = (np.cumsum(sizes) - sizes) // math.ceil(sizes.sum() / n_tasks)
+    return np.unique(shares, return_inverse=True)[1]
+
+
+def _bin_edges(examples: DataFrame, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
     """The feature and upper edge of every bin: quantiles, and a bin of its own for zero."""
-    last_key = (2**64 - 1) * min(n_rows, _ROWS_FOR_EDGES) // n_rows - 2**63
-    quantile = F.ntile(MAX_BINS).over(Window.partitionBy("indices").orderBy("values"))
+    quantile = F.ntile(rules.max_bins).over(Window.partitionBy("indices").orderBy("values"))
     found = (
-        examples.where(F.col("key") <= last_key)
-        .select(F.inline(F.arrays_zip("indices", "values")))
+        examples.select(F.inline(F.arrays_zip("indices", "values")))
         .withColumn("quantile", quantile)
         .groupBy("indices", "quantile")
         .agg(F.max("values").alias("edge"))
@@ -174,7 +165,7 @@ def _bin_edges(examples: DataFrame, n_rows: int, n_features: int) -> tuple[np.nd
             [
                 [kernels.LEAF],
                 found["indices"].to_numpy() + 1j * found["edge"].to_numpy(),
-                (np.arange(n_features)[:, None] + 1j * fixed).ravel(),
+                (np.arange(rules.n_features)[:, None] + 1j * fixed).ravel(),
             ]
         )
     )
@@ -192,15 +183,6 @@ def _bin_rows(shared_bins: Broadcast, batches: Batches) -> Batches:
         yield batch.select(["key", "label"]).append_column("bins", binned)
 
 
-def _by_team(batches: Batches, n_teams: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Regroup rows into batches of one team each, about as large as those that came."""
-    while gathered := list(islice(batches, n_teams)):
-        rows = pa.concat_batches(gathered)
-        teams = rows["key"].to_numpy() % n_teams
-        for team in np.unique(teams):
-            yield int(team), rows.filter(teams == team)
-
-
 def _placed_rows(
     rows: Examples, router: Router, nodes: np.ndarray, chosen: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -242,9 +224,9 @@ def _count_rows(
 ) -> Batches:
     nodes, chosen = state.value
     bins, router = Bins(*shared_bins.value), Router(nodes, rules.n_features)
-    for team, batch in _by_team(batches, rules.n_teams):
-        rows, of_team = Examples.of(batch, bins), nodes["tree"][chosen] % rules.n_teams == team
-        for tree, own, places in _placed_rows(rows, router, nodes, chosen[of_team]):
+    if received := list(batches):
+        rows = Examples.of(pa.concat_batches(received), bins)
+        for tree, own, places in _placed_rows(rows, router, nodes, chosen):
             sample, node_ids = Sample(rows, places, tree, rules), nodes["node_id"][own]
             histogram = sample.histogram(len(own), *sample.candidates(node_ids))
             labels, cells = np.nonzero(histogram.counts)
@@ -277,10 +259,9 @@ def _address_rows(
     """A copy of each row for every task that has a node with that row in its sample."""
     nodes, chosen, tasks = state.value
     bins, router = Bins(*shared_bins.value), Router(nodes, rules.n_features)
-    for team, batch in _by_team(batches, rules.n_teams):
-        rows, of_team = Examples.of(batch, bins), nodes["tree"][chosen] % rules.n_teams == team
-        parcels = [np.empty(0, np.int64)]
-        for tree, own, places in _placed_rows(rows, router, nodes, chosen[of_team]):
+    for batch in batches:
+        rows, parcels = Examples.of(batch, bins), [np.empty(0, np.int64)]
+        for tree, own, places in _placed_rows(rows, router, nodes, chosen):
             is_drawn = kernels.bootstrap_draws(rows.keys, rules.seed, tree) > 0
             wanted = np.flatnonzero(is_drawn & (places >= 0))
             parcels.append(tasks[np.searchsorted(chosen, own)][places[wanted]] << 32 | wanted)

@@ -30,10 +30,9 @@ class Rules(NamedTuple):
     seed: int
     n_features: int
     n_classes: int
-    n_teams: int
     max_depth: int
     min_split: int
-    min_leaf: int
+    max_bins: int
 
 
 class Matrix(NamedTuple):
@@ -106,7 +105,7 @@ class Router:
     def __init__(self, nodes: np.ndarray, n_features: int) -> None:
         self.roots = np.flatnonzero(nodes["node_id"] == 1)
         self._features, self._thresholds = nodes["feature"].copy(), nodes["threshold"].copy()
-        self._left, self._width = left_children(nodes), n_features
+        self._left, self._width = left_children(nodes).astype(np.int32), n_features
 
     def leaves(self, matrix: Matrix, roots: np.ndarray) -> np.ndarray:
         """For each root and row, the index of the leaf that the row reaches."""
@@ -266,7 +265,7 @@ def split_nodes(
     left = np.cumsum(counts, axis=1)
     right = totals.take(places, axis=1) - left
     n_left, n_right = left.sum(axis=0), right.sum(axis=0)
-    allowed = (np.minimum(n_left, n_right) >= rules.min_leaf) & may_split(nodes, rules)[places]
+    allowed = (np.minimum(n_left, n_right) > 0) & may_split(nodes, rules)[places]
     purity = (left**2).sum(axis=0) / n_left.clip(1) + (right**2).sum(axis=0) / n_right.clip(1)
     purity *= allowed
     highest = np.maximum.reduceat(purity, np.flatnonzero(cell_bins == TOTALS_BIN))

@@ -14,9 +14,20 @@ from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritabl
 from corpuslab.sources import storage
 from corpuslab.sources.tables import small_frame
 
+# A model is held in memory whole. A forest of this many nodes takes 250 MB in each task.
+MAX_MODEL_ROWS = 7_000_000
 _ROWS_PER_FILE = 125_000
 
 
+def check_model_size(n_rows: int) -> None:
+    """Refuse a model that is too large, before it is collected."""
+    if n_rows > MAX_MODEL_ROWS:
+        raise ValueError(
+            f"A model of {n_rows} nodes exceeds the limit of {MAX_MODEL_ROWS}; "
+            "lower max_training_rows, n_trees or max_depth"
+        )
+
+
 class TableModel(Model, MLReadable, MLWritable):
     """A model made of JSON settings and one table of bounded size, stored as Parquet."""
 
@@ -72,4 +83,5 @@ class _Reader(MLReader):
         spark = self.sparkSession
         settings = DefaultParamsReader.loadMetadata(path, spark)["settings"]
         rows = spark.read.schema(self._model_class.SCHEMA).parquet(storage.join(path, "data"))
+        check_model_size(rows.count())
         return self._model_class._from_parts(settings, rows.toArrow())

@@ -172,6 +172,24 @@ def balanced_draw(rows: DataFrame, key: str, label: str, size: int, seed: int =
     return scan_groups(drawn, [label], [lot(key, seed)], draw_no=row_number())
 
 
+def stratified_draw(
+    rows: DataFrame, key: str, label: str, size: int, seed: int = SEED
+) -> DataFrame:
+    """``size`` labelled rows with the classes in proportion; all rows if no more are labelled."""
+    available = sorted(class_sizes(rows, label).collect())
+    total = sum(n_rows for _, n_rows in available)
+    if total <= size:
+        return rows
+    by_remainder = sorted(available, key=lambda entry: -(entry.n_rows * size % total))
+    leftover = size - sum(n_rows * size // total for _, n_rows in available)
+    ends = {
+        code: [n_rows * size // total + (place < leftover)]
+        for place, (code, n_rows) in enumerate(by_remainder)
+    }
+    rows = rows.where(is_class(F.col(label)))
+    return rows.where(_part_number(rows, key, label, ends, seed) == 0)
+
+
 def shuffled(rows: DataFrame, key: str, seed: int = SEED) -> DataFrame:
     """The rows in random order, partition after partition, numbered in ``shuffle_position``.
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from corpuslab.functions.text import cleaned, without_digits
 from corpuslab.operators import corpus, profiles
+from corpuslab.operators.log_reports import UPLOAD
 from corpuslab.operators.ordered import top
 from corpuslab.session import run_together
 from corpuslab.sources import storage
 from corpuslab.sources.csv_files import read_csv
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import read_table, spread
+from corpuslab.tracking.job_log import JobLog
 
 
 def prepare_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,6 +45,7 @@ def publish_datasets(spark: SparkSession, data_dir: str, output: str | None = No
     """Publish the corpus and then the numeric dataset as CSV, and describe what arrived.
 
     Both are prepared and checked in the shared folder first, so a failure there publishes nothing.
+    Each upload is logged at the destination, for ``storage_transfers`` to report on.
     """
     destination, staging = Outputs(spark, output), Outputs(spark)
     articles = spread(read_table(spark, data_dir, "articles"))
@@ -52,8 +55,9 @@ def publish_datasets(spark: SparkSession, data_dir: str, output: str | None = No
         raise FileNotFoundError(f"A prepared dataset is missing from {staging.location}")
 
     def publish(name: str, dataset: DataFrame, text_length: str) -> DataFrame:
-        arrived = destination.csv(name, dataset.drop("article_id"))
         location = destination.path(name)
+        with JobLog(destination) as log, log.transfer(UPLOAD, location):
+            arrived = destination.csv(name, dataset.drop("article_id"))
         return arrived.agg(
             F.lit(name).alias("dataset"),
             F.count("*").alias("n_rows"),

@@ -1,35 +1,42 @@
 """Jobs that train, compare and record classifiers.
 
 Their output location is a tracking store: each job adds its runs to the ledger there, and keeps
-their artifacts under ``runs/<run id>``.
+their artifacts under ``runs/<run id>``. A forest is fitted on all training rows, or on a seeded
+stratified draw if these exceed ``max_training_rows``; splits, vocabularies and tests cover all
+rows.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import astuple, replace
 from functools import partial, reduce
 from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslab.functions.categories import N_CLASSES
+from corpuslab.functions.numbers import decimal_number
 from corpuslab.ml import classifiers
-from corpuslab.ml.forest import ForestClassifier, ForestModel
+from corpuslab.ml.forest import MAX_TRAINING_ROWS, ForestClassifier, ForestModel
 from corpuslab.operators import corpus, datasets, evaluation, sampling
 from corpuslab.operators.datasets import FEATURE_MODE, MALFORMED, TEXT_MODE, UNUSABLE
+from corpuslab.operators.log_reports import DOWNLOAD
+from corpuslab.operators.ordered import row_number, scan_groups
 from corpuslab.operators.requests import N_FEATURES
 from corpuslab.plans.corpus import publish_datasets
 from corpuslab.plans.datasets import store_records
 from corpuslab.session import run_together
 from corpuslab.sources import storage
-from corpuslab.sources.csv_files import read_csv
+from corpuslab.sources.csv_files import column_named, read_csv
 from corpuslab.sources.outputs import Outputs
 from corpuslab.sources.tables import read_stop_words, read_table, small_frame, spread
 from corpuslab.tracking.ids import new_id
+from corpuslab.tracking.job_log import JobLog
 from corpuslab.tracking.store import TrackingStore, save_model
 from corpuslab.tracking.training_run import (
     Dataset,
@@ -52,7 +59,13 @@ _TRIAL_SUMMARY = """
     n_correct bigint, accuracy double, is_best boolean"""
 
 
-def train_text_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_text_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    experiment: str | None = None,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
     """Train, test, save and register the text classifier on the labelled articles."""
     articles = read_table(spark, data_dir, "articles")
     dataset = Dataset(
@@ -61,8 +74,8 @@ def train_text_model(spark: SparkSession, data_dir: str, output: str | None = No
         rows=corpus.labelled(articles),
         order=("article_id",),
     )
-    classifier = classifiers.text_classifier(read_stop_words(spark, data_dir))
-    run = train_and_record(TrackingStore(Outputs(spark, output)), classifier, dataset)
+    classifier = classifiers.text_classifier(read_stop_words(spark, data_dir), max_training_rows)
+    run = train_and_record(TrackingStore(Outputs(spark, output)), classifier, dataset, experiment)
     return run.outcomes.withColumnRenamed("row_key", "article_id")
 
 
@@ -75,7 +88,13 @@ def _numeric_dataset(rows: DataFrame, data_dir: str) -> Dataset:
     )
 
 
-def train_feature_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_feature_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    experiment: str | None = None,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
     """Train, test, save and register the classifier on numeric features.
 
     Rows without a class or with a feature that is not finite go to ``quarantine``.
@@ -84,9 +103,9 @@ def train_feature_model(spark: SparkSession, data_dir: str, output: str | None =
     unusable = datasets.with_feature_vector(rows).where(~F.col("usable"))
     reason = F.when(datasets.all_finite(F.col("features")), "bad_label").otherwise("bad_features")
     outputs.table("quarantine", unusable.select(*rows.columns, reason.alias("reason")))
-    run = train_and_record(
-        TrackingStore(outputs), classifiers.feature_classifier(), _numeric_dataset(rows, data_dir)
-    )
+    classifier = classifiers.feature_classifier(max_training_rows)
+    dataset = _numeric_dataset(rows, data_dir)
+    run = train_and_record(TrackingStore(outputs), classifier, dataset, experiment)
     return run.outcomes.withColumnRenamed("row_key", "row_id")
 
 
@@ -105,7 +124,11 @@ def _uploaded_dataset(records: DataFrame, mode: str, source: str) -> Dataset:
 
 
 def train_from_dataset_files(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    experiment: str | None = None,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Train one model on all uploaded text files and one on all files of nine features.
 
@@ -116,14 +139,16 @@ def train_from_dataset_files(
     every_mode = [TEXT_MODE, FEATURE_MODE, UNUSABLE, MALFORMED]
     records = store_records(datasets.file_records(parsed, every_mode), store.folder)
     source = storage.join(data_dir, "dataset_files.parquet")
+    stop_words = read_stop_words(spark, data_dir)
     by_mode = {
-        TEXT_MODE: classifiers.text_classifier(read_stop_words(spark, data_dir)),
-        FEATURE_MODE: classifiers.feature_classifier(),
+        TEXT_MODE: classifiers.text_classifier(stop_words, max_training_rows),
+        FEATURE_MODE: classifiers.feature_classifier(max_training_rows),
     }
     summaries = []
     for mode, classifier in by_mode.items():
+        dataset = _uploaded_dataset(records, mode, source)
         try:
-            run = train_and_record(store, classifier, _uploaded_dataset(records, mode, source))
+            run = train_and_record(store, classifier, dataset, experiment)
         except sampling.CannotSplit as error:
             log.error("The %s run failed: %s", mode, error)
             continue
@@ -136,62 +161,107 @@ def _summary(mode: str, run: FinishedRun) -> tuple:
     return mode, run.forest.n_trees, *sizes, N_CLASSES, run.scores.accuracy
 
 
+def _keyed(records: DataFrame, identity: Column | None = None) -> DataFrame:
+    """Add ``_place``, the order in the files, and a key ``_row`` that does not depend on it.
+
+    The key hashes a record's identity, by default its whole content, and its number among the
+    records of that identity.
+    """
+    content = F.xxhash64(F.to_json(F.array(*map(column_named, records.columns))))
+    identity = content if identity is None else identity
+    hidden = {"_place": F.monotonically_increasing_id(), "_identity": identity}
+    placed = storage.materialized(records.withColumns(hidden))
+    numbered = scan_groups(placed, ["_identity"], [content, "_place"], _row=row_number())
+    keyed = numbered.withColumn("_row", F.xxhash64("_identity", "_row")).drop("_identity")
+    return storage.materialized(keyed)
+
+
+def _train_on_records(
+    store: TrackingStore,
+    source: str,
+    rows: DataFrame,
+    stop_words: Sequence[str],
+    experiment: str | None,
+    max_training_rows: int,
+) -> tuple:
+    """Train on keyed CSV records in the mode that their columns allow, and sum the run up."""
+    label, inputs, is_usable = datasets.training_columns(rows)
+    usable = rows.where(is_usable)
+    examples = usable.select(F.col("_row").alias("row_key"), label, inputs)
+    if "text" in examples.columns:
+        mode, classifier = TEXT_MODE, classifiers.text_classifier(stop_words, max_training_rows)
+    else:
+        mode, classifier = FEATURE_MODE, classifiers.feature_classifier(max_training_rows)
+    dataset = Dataset(source, examples, usable, ("_place", "_row"))
+    run = train_and_record(store, classifier, dataset, experiment)
+    store.artifacts(run.run_id).csv("quarantine", rows.where(~is_usable).drop(*dataset.hidden))
+    return _summary(mode, run)
+
+
 def train_from_csv(
     spark: SparkSession,
     dataset: str,
     output: str | None = None,
     stop_words: list[str] | None = None,
+    experiment: str | None = None,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Train on a CSV file, or a folder of them, as text or as features according to its header.
 
     Records without a class or with a missing feature go to the run's ``quarantine``. Unless stop
-    words are given, Spark's English list is used.
+    words are given, Spark's English list is used. The same records give the same model, in whatever
+    order and however many files they come.
     """
-    # A file has no key, so the records are numbered, once and for all retries.
-    rows = storage.materialized(
-        spread(read_csv(spark, dataset).withColumn("_row", F.monotonically_increasing_id()))
-    )
-    label, inputs, is_usable = datasets.training_columns(rows)
-    store, usable = TrackingStore(Outputs(spark, output)), rows.where(is_usable)
-    examples = usable.select(F.col("_row").alias("row_key"), label, inputs)
-    if "text" in examples.columns:
-        if stop_words is None:
-            stop_words = StopWordsRemover.loadDefaultStopWords("english")
-        mode, classifier = TEXT_MODE, classifiers.text_classifier(stop_words)
-    else:
-        mode, classifier = FEATURE_MODE, classifiers.feature_classifier()
-    run = train_and_record(store, classifier, Dataset(str(dataset), examples, usable, ("_row",)))
-    store.artifacts(run.run_id).csv("quarantine", rows.where(~is_usable).drop("_row"))
-    return small_frame(spark, [_summary(mode, run)], _RUN_SUMMARY)
+    store = TrackingStore(Outputs(spark, output))
+    with JobLog(store.folder) as job_log, job_log.transfer(DOWNLOAD, str(dataset)):
+        rows = _keyed(read_csv(spark, dataset))
+    if stop_words is None:
+        stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    run = _train_on_records(store, str(dataset), rows, stop_words, experiment, max_training_rows)
+    return small_frame(spark, [run], _RUN_SUMMARY)
 
 
 def train_on_published_datasets(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    experiment: str | None = None,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Publish the corpus and its numeric version as CSV, then train a model from each.
 
-    Both runs see the same articles, so their accuracies show what the text adds to the nine
-    features.
+    Both runs use the articles whose nine features are all finite, and hold out the same of them, so
+    their accuracies show what the text adds to the features.
     """
-    outputs = Outputs(spark, output)
-    published, stop_words = outputs.folder("datasets"), read_stop_words(spark, data_dir)
+    store = TrackingStore(Outputs(spark, output))
+    published, stop_words = store.folder.folder("datasets"), read_stop_words(spark, data_dir)
     publish_datasets(spark, data_dir, published.location)
-    text_run, feature_run = (
-        train_from_csv(spark, published.path(name), outputs.location, stop_words)
-        for name in ("corpus", "numeric")
-    )
-    return text_run.unionByName(feature_run)
+
+    def train(source: str) -> tuple:
+        records = read_csv(spark, source)
+        # Both datasets begin with the class and end with the features, which so name an article.
+        label, *_ = records.columns
+        features = F.array(*(decimal_number(F.col(name)) for name in records.columns[-N_FEATURES:]))
+        rows = _keyed(records.where(datasets.all_finite(features)), F.xxhash64(label, features))
+        return _train_on_records(store, source, rows, stop_words, experiment, max_training_rows)
+
+    runs = [train(published.path(name)) for name in ("corpus", "numeric")]
+    return small_frame(spark, runs, _RUN_SUMMARY)
 
 
 def cross_validate_text_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_folds: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    n_folds: int = 3,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Classify every labelled article by a text model, vocabulary included, that never saw it.
 
     Writes ``predictions`` and reports the accuracy of each fold with their mean.
     """
     outputs = Outputs(spark, output)
-    classifier = classifiers.text_classifier(read_stop_words(spark, data_dir))
+    classifier = classifiers.text_classifier(read_stop_words(spark, data_dir), max_training_rows)
     examples = classifiers.article_examples(read_table(spark, data_dir, "articles"))
     folded = spread(sampling.with_fold(examples, "row_key", "label", n_folds))
 
@@ -214,7 +284,13 @@ def cross_validate_text_model(
     return predictions
 
 
-def tune_feature_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tune_feature_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    experiment: str = "tuning",
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
     """Try forest sizes and depths on one split, log each trial as a run and save the best model.
 
     Only the largest forest is grown: cutting it back gives exactly the smaller ones.
@@ -223,8 +299,9 @@ def tune_feature_model(spark: SparkSession, data_dir: str, output: str | None =
     dataset = _numeric_dataset(read_table(spark, data_dir, "feature_rows"), data_dir)
     examples = spread(sampling.with_split(dataset.examples, "row_key", "label"))
     train, test = (examples.where(F.col("split") == side) for side in ("train", "test"))
+    bounded = replace(classifiers.FEATURE_FOREST, max_training_rows=max_training_rows)
     trials = [
-        replace(classifiers.FEATURE_FOREST, n_trees=n_trees, max_depth=depth)
+        replace(bounded, n_trees=n_trees, max_depth=depth)
         for n_trees, depth in product(TUNED_TREES, TUNED_DEPTHS)
     ]
     largest, n_train = ForestClassifier(trials[-1]).fit(train), train.count()
@@ -248,6 +325,6 @@ def tune_feature_model(spark: SparkSession, data_dir: str, output: str | None =
     run_together(
         spark,
         lambda: save_model(PipelineModel([forests[best]]), store.artifacts(first_id + best)),
-        lambda: store.ledger.log("tuning", records),
+        lambda: store.ledger.log(experiment, records),
     )
     return small_frame(spark, summaries, _TRIAL_SUMMARY)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from corpuslab.session import FOLLOW_SECONDS, REPEAT_HOURS, is_local
 from corpuslab.sources.keyed_table import KeyedTable
 from corpuslab.sources.outputs import Outputs
-from corpuslab.tracking.store import MODEL_FOLDER, save_model
+from corpuslab.tracking.store import MODEL_FOLDER, TrackingStore, save_model
 
 CHECKPOINT_FOLDER = "checkpoint"
 
@@ -131,8 +131,15 @@ def appended_rows(outputs: Outputs, name: str, schema: StructType) -> DataFrame:
     return outputs.read(name, schema).select(*schema.names)
 
 
-def pinned_model(outputs: Outputs, obtain: Callable[[], PipelineModel]) -> PipelineModel:
-    """The stream's own saved copy of its model, so that a restart cannot change its answers."""
+def pinned_model(
+    outputs: Outputs, uri: str | None, store: str | None, fit: Callable[[], PipelineModel]
+) -> PipelineModel:
+    """The stream's own saved copy of its model, so that a restart cannot change its answers.
+
+    Before the first start it is taken from a location, from ``models:/<name>/<stage>`` in the
+    tracking store at ``store``, or, without a ``uri``, from ``fit``.
+    """
     if not outputs.has(CHECKPOINT_FOLDER):
-        save_model(obtain(), outputs)
+        tracking = TrackingStore(Outputs(outputs.spark, store or outputs.location))
+        save_model(tracking.load_model(uri) if uri else fit(), outputs)
     return PipelineModel.load(outputs.path(MODEL_FOLDER))

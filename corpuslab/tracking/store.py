@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 
-from corpuslab.operators.registry import PRODUCTION
+from corpuslab.operators.registry import DEFAULT_MODEL_NAME, PRODUCTION
 from corpuslab.sources.outputs import Outputs
 from corpuslab.tracking.ledger import RunLedger
 from corpuslab.tracking.registry import ModelRegistry
@@ -19,6 +19,13 @@ def save_model(model: PipelineModel, folder: Outputs) -> str:
     return folder.path(MODEL_FOLDER)
 
 
+def model_name_of(uri: str | None) -> str:
+    """The name in ``models:/<name>[/<stage>]``; any other model goes by the default name."""
+    if uri is None or not uri.startswith(REGISTRY_SCHEME):
+        return DEFAULT_MODEL_NAME
+    return uri.removeprefix(REGISTRY_SCHEME).partition("/")[0]
+
+
 class TrackingStore:
     """The folders ``ledger``, ``registry`` and ``runs/<run id>`` of an output location."""
 

@@ -105,12 +105,14 @@ def train_and_record(
     store: TrackingStore,
     classifier: Pipeline,
     dataset: Dataset,
+    experiment: str | None = None,
     model_name: str = DEFAULT_MODEL_NAME,
 ) -> FinishedRun:
     """Train on a stratified 80% of a dataset, test on the rest, and record it all in the store.
 
-    The version is registered last, so the registry never names a run that is incomplete. Raises
-    ``CannotSplit`` if the dataset is too small; like any failure, that is logged first.
+    The experiment is named like the model unless it is given. The version is registered last, so
+    the registry never names a run that is incomplete. Raises ``CannotSplit`` if the dataset is too
+    small; like any failure, that is logged first.
     """
     run_id, spark = new_id(), store.folder.spark
     artifacts, forest = store.artifacts(run_id), classifier.getStages()[-1].settings
@@ -132,16 +134,17 @@ def train_and_record(
             raise
         scores = Scores(n_rows - n_test, n_test, n_correct)
         measured = {"training_time": time.perf_counter() - began, "accuracy": scores.accuracy}
-        log.write(events.TRAINING_COMPLETED, **names, **measured)
+        n_fitted = min(scores.training_samples, forest.max_training_rows)
+        log.write(events.TRAINING_COMPLETED, **names, **measured, fitted_rows=n_fitted)
 
         with log.timed("record"):
-            record = run_record(dataset, forest, scores)
+            records = {run_id: run_record(dataset, forest, scores)}
             run_together(
                 spark,
                 lambda: save_model(model, artifacts),
                 lambda: _report(results.withColumn("run_id", F.lit(run_id)), artifacts),
                 lambda: _copy(dataset, artifacts),
-                lambda: _describe(store.ledger.log(model_name, {run_id: record}), artifacts),
+                lambda: _describe(store.ledger.log(experiment or model_name, records), artifacts),
             )
             description = f"{DESCRIPTION_PREFIX}{scores.accuracy:.4f}"
             version = store.registry.register(model_name, run_id, description)

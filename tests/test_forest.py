@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from corpuslab.ml import kernels
+from corpuslab.ml import kernels, persistence
 from corpuslab.ml.forest import ForestClassifier, ForestSettings
 from corpuslab.session import VALUES_PER_TASK
 from corpuslab.sources.tables import small_frame
@@ -51,20 +51,30 @@ def test_forest_is_the_same_however_the_work_is_divided(
     assert np.array_equal(divided.nodes, forest.nodes)
 
 
-def test_teams_of_trees_share_out_all_rows(spark, configure):
-    examples = frame_of(spark, *noisy_quadrants(900, seed=3))
-    classifier = ForestClassifier(ForestSettings(n_trees=30, max_depth=6, min_team_rows=300))
-    forest = classifier.fit(examples)
+@pytest.mark.parametrize("min_rows_to_split", [2, 5])
+def test_a_large_fit_follows_the_same_rules(spark, min_rows_to_split):
+    values, labels = noisy_quadrants(72_000, seed=3)
+    # A value that only one row has must still be available as a threshold.
+    values[:, 5], values[-40:, 5], labels[-40:] = 0, np.arange(1, 41), np.arange(40) // 20
+    examples = frame_of(spark, values, labels)
+    settings = ForestSettings(n_trees=20, min_rows_to_split=min_rows_to_split)
+    nodes = ForestClassifier(settings).fit(examples).nodes
+
     keys = examples.select(F.xxhash64(F.lit("forest"), "row_key")).toArrow()[0].to_numpy()
-    draws = [kernels.bootstrap_draws(keys, 42, tree) * (keys % 3 == tree % 3) for tree in range(30)]
-    roots = forest.nodes[forest.nodes["node_id"] == 1]
-    assert np.array_equal(roots["class_counts"].sum(axis=1), np.sum(draws, axis=1))
-    assert np.sum(draws, axis=0).all()
-    held_out = frame_of(spark, *noisy_quadrants(1000, seed=2))
-    assert forest.transform(held_out).where("label = predicted_label").count() >= 850
+    drawn = [np.bincount(labels, kernels.bootstrap_draws(keys, 42, tree)) for tree in range(20)]
+    assert np.array_equal(nodes[nodes["node_id"] == 1]["class_counts"], drawn)
+    sizes, is_leaf = nodes["class_counts"].sum(axis=1), nodes["feature"] == kernels.LEAF
+    assert (sizes[~is_leaf].min(), sizes[is_leaf].min()) == (min_rows_to_split, 1)
+    assert 20 in nodes[nodes["feature"] == 5]["threshold"]
 
-    configure(VALUES_PER_TASK, 1000)
-    assert np.array_equal(classifier.fit(examples.repartition(3)).nodes, forest.nodes)
+
+def test_the_training_bound_draws_every_class_in_proportion(examples, data):
+    classifier = ForestClassifier(ForestSettings(n_trees=3, max_training_rows=101))
+    drawn = classifier.draw(examples)
+    counts = np.bincount([row.label for row in drawn.collect()])
+    assert counts.sum() == 101 and np.abs(counts - np.bincount(data[1]) * 101 / 400).max() < 1
+    unbounded = ForestClassifier(ForestSettings(n_trees=3)).fit(drawn)
+    assert np.array_equal(classifier.fit(examples.repartition(3)).nodes, unbounded.nodes)
 
 
 def test_every_node_has_its_rows_and_the_best_threshold(examples, data, forest):
@@ -130,9 +140,15 @@ def test_pruning_equals_growing_less(examples, forest):
     assert np.array_equal(forest.pruned(2, 3).nodes, ForestClassifier(smaller).fit(examples).nodes)
 
 
-def test_leaves_are_bounded(examples):
-    nodes = ForestClassifier(ForestSettings(n_trees=3, max_leaves=8)).fit(examples).nodes
-    assert nodes["class_counts"].sum(axis=1).min() >= 400 / 8
+def test_a_model_that_is_too_large_is_refused_not_pruned(examples, forest, tmp_path, monkeypatch):
+    PipelineModel([forest]).save(str(tmp_path / "model"))
+    monkeypatch.setattr(persistence, "MAX_MODEL_ROWS", len(forest.nodes))
+    assert np.array_equal(ForestClassifier(SETTINGS).fit(examples).nodes, forest.nodes)
+    monkeypatch.setattr(persistence, "MAX_MODEL_ROWS", len(forest.nodes) - 1)
+    with pytest.raises(ValueError, match="max_training_rows"):
+        ForestClassifier(SETTINGS).fit(examples)
+    with pytest.raises(ValueError, match="exceeds the limit"):
+        PipelineModel.load(str(tmp_path / "model"))
 
 
 def test_importances_find_the_telling_features(forest):

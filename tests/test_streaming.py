@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,9 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from corpuslab.equivalent_sql import equivalent_sql
 from corpuslab.jobs import all_jobs
-from corpuslab.plans.models import classify_articles
+from corpuslab.ml import forest
+from corpuslab.plans.logs import invocation_summary
+from corpuslab.plans.models import classify_articles, fitted_text_model
 from corpuslab.plans.scoring import score_requests
 from corpuslab.session import BYTES_PER_BATCH, FOLLOW_SECONDS, REPEAT_HOURS
+from corpuslab.sources.outputs import Outputs
+from corpuslab.streaming.articles import classify_articles_stream
+from corpuslab.tracking.store import TrackingStore, save_model
 from tests.support import add_files, assert_same_rows, at, sql_result, table_rows
 
 STREAMED_TABLE = {
@@ -145,3 +151,21 @@ def test_requests_are_answered_once_by_one_model(spark, interrupted, odd_dir, tm
     assert_same_rows(streamed, at_once.select(*streamed.columns).toArrow())
     n_errors = at_once.where("status_code = 500").count()
     assert pq.read_table(tmp_path / "out" / "errors").num_rows == n_errors
+    totals = invocation_summary(spark, str(tmp_path / "out")).groupBy().sum("n_started", "n_failed")
+    assert totals.first() == (at_once.count(), n_errors)
+
+
+def test_a_registered_model_is_shipped_once_for_many_batches(
+    spark, odd_dir, tmp_path, configure, monkeypatch
+):
+    store = TrackingStore(Outputs(spark, str(tmp_path / "store")))
+    save_model(fitted_text_model(spark, odd_dir), store.artifacts(7))
+    store.registry.register("news", 7)
+    for i in range(5):
+        folder = add_files(tmp_path / "in", articles=[(i, None, None, None, "a goal", "for us")])
+    configure(BYTES_PER_BATCH, 1)
+    monkeypatch.setattr(forest, "ship", Mock(wraps=forest.ship))
+
+    output = tmp_path / "out"
+    classify_articles_stream(spark, folder, str(output), "models:/news/None", store.folder.location)
+    assert len(list(output.glob("predictions/batch=*"))) == 5 and forest.ship.call_count == 1

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from corpuslab.operators.runs import RUN_METRICS, RUN_PARAMS
 from corpuslab.operators.sampling import CannotSplit
 from corpuslab.plans import logs, sampling, training
+from corpuslab.plans.runs import best_runs
 from corpuslab.sources.outputs import Outputs
 from corpuslab.tracking.store import TrackingStore
 from tests.support import add_files, csv_rows, json_rows, sql_result, table_rows
@@ -124,13 +125,40 @@ def test_unusable_csv_records_are_kept_with_the_run(spark, tmp_path):
     assert sorted(row["target"] for row in quarantined) == ["1", "sport"]
 
 
-def test_published_datasets_are_trained_on_by_their_header(spark, small_dir):
-    runs = training.train_on_published_datasets(spark, small_dir).collect()
+def test_published_datasets_are_trained_on_by_their_header(spark, small_dir, tmp_path):
+    runs = training.train_on_published_datasets(spark, small_dir, str(tmp_path), "x").collect()
     means = sql_result(small_dir, "feature_table")["feature_6"].to_numpy()
-    assert {run.mode: run.training_samples + run.test_samples for run in runs} == {
-        "text": len(means),
-        "features": np.isfinite(means).sum(),
-    }
+    sizes = {run.mode: run.training_samples + run.test_samples for run in runs}
+    assert sizes == dict.fromkeys(["text", "features"], np.isfinite(means).sum())
+    first, second = (
+        {(row["row_key"], row["true_label"]) for row in csv_rows(folder)}
+        for folder in tmp_path.glob("runs/*/prediction_results")
+    )
+    assert first == second and len(first) == runs[0].test_samples
+    assert [row.experiment for row in best_runs(spark, str(tmp_path / "ledger")).collect()] == ["x"]
+    (uploads,) = logs.storage_transfers(spark, str(tmp_path / "datasets")).collect()
+    published = sum(file.stat().st_size for file in tmp_path.glob("datasets/*/part-*.csv"))
+    assert (uploads.operation, uploads.n_objects, uploads.total_bytes) == ("upload", 2, published)
+
+
+def test_the_layout_of_csv_files_does_not_change_the_model(spark, tmp_path):
+    chance = np.random.default_rng(1)
+    records = [f"{a},{b},{(a + c // 4) % 4}\n" for a, b, c in chance.integers(0, 6, (210, 3))]
+    forests = []
+    for name, parts in {"one": [records], "seven": np.split(np.array(records[::-1]), 7)}.items():
+        (tmp_path / name).mkdir()
+        for i, part in enumerate(parts):
+            (tmp_path / name / f"{i}.csv").write_text(
+                "feature_0,feature_1,target\n" + "".join(part)
+            )
+        output = str(tmp_path / f"{name}-store")
+        training.train_from_csv(spark, str(tmp_path / name), output, max_training_rows=150)
+        store = TrackingStore(Outputs(spark, output))
+        forests.append(store.load_model("models:/text-classifier/None").stages[0].nodes)
+    assert np.array_equal(*forests)
+    logged = [json.loads(row["line"]) for row in table_rows(output, "log_lines")]
+    assert [line["fitted_rows"] for line in logged if "fitted_rows" in line] == [150]
+    assert logs.storage_transfers(spark, output).first().operation == "download"
 
 
 def test_a_csv_that_is_missing_or_has_no_usable_columns_is_refused(spark, tmp_path):
