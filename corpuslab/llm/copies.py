@@ -14,13 +14,20 @@ def distinct_texts(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``text`` once, with a ``text_id``, its ``digest``, ``copies`` and smallest ``first_id``.
 
     A null text counts as empty. Copies are counted before the shuffle, so no task gets them all.
-    The text ids are arbitrary but unique, and fixed by the stored table.
+    The text ids are short and unique, and are fixed by the stored table. It is bucketed by digest,
+    so the texts never need to be shuffled again.
     """
-    counted = documents.groupBy(or_empty("text").alias("text")).agg(
-        F.count("*").alias("copies"), F.min(F.col("doc_id").cast("bigint")).alias("first_id")
+    counted = documents.groupBy(text_digest("text").alias("digest")).agg(
+        F.first(or_empty("text")).alias("text"),
+        F.count("*").alias("copies"),
+        F.min(F.col("doc_id").cast("bigint")).alias("first_id"),
     )
-    names = {"text_id": F.monotonically_increasing_id(), "digest": text_digest("text")}
-    return scratch.table(counted.withColumns(names))
+    return scratch.bucketed(counted.withColumn("text_id", F.monotonically_increasing_id()), "digest")
+
+
+def by_digest(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows about distinct texts, with the ``digest`` in place of the ``text_id``."""
+    return rows.join(texts.select("text_id", "digest"), "text_id").drop("text_id")
 
 
 def with_text_results(documents: DataFrame, results: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from corpuslab.llm.batches import bounds_of, small_batches, sorted_distinct
 from corpuslab.llm.columns import WORD, or_empty, row_tiebreak, text_digest, unwrapped, whole_row
 from corpuslab.llm.components import LINK_SUMMARY, Members, link_classes, summarize_links
-from corpuslab.llm.copies import distinct_texts, with_text_results
+from corpuslab.llm.copies import by_digest, distinct_texts, with_text_results
 from corpuslab.llm.scratch import Scratch, stored
 from corpuslab.llm.shingles import shingle_sets
 from corpuslab.operators.skew import salted_join
@@ -105,7 +105,8 @@ def _text_classes(documents: DataFrame, n_words: int, threshold: float, group_si
     with Scratch(documents.sparkSession) as scratch:
         texts = distinct_texts(documents, scratch)
         loners = scratch.table(_loners(texts, n_words, share))
-        sets = scratch.table(_token_sets(texts.join(loners, "text_id", "left_anti"), n_words))
+        others = texts.join(by_digest(loners, texts), "digest", "left_anti")
+        sets = scratch.table(_token_sets(others, n_words))
         members = scratch.table(_members(sets, share, scratch))
         groups = scratch.table(_groups(members, group_size, scratch))
         summaries = scratch.table(_links(groups, share, scratch))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpuslab.llm.columns import shuffle_partitions
 from corpuslab.sources import storage
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,16 +20,21 @@ _WRITE_OPTIONS = {
 }
 
 
-def _written(rows: DataFrame, location: str) -> DataFrame:
-    spark = rows.sparkSession
-    # Once the table is complete, nothing needs the shuffle files behind it any more.
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Once a table is complete, nothing needs the shuffle files behind it any more."""
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.options(**_WRITE_OPTIONS).parquet(location)
+        yield
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(location)
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.options(**_WRITE_OPTIONS).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -39,16 +48,28 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = storage.new_folder(spark)
-        self._n_tables = 0
+        self._in_catalog: list[str] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
+        for name in self._in_catalog:
+            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
         file_system, path = storage.resolve(self._spark, self._folder)
         file_system.delete(path, True)
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, and cut their lineage."""
-        self._n_tables += 1
-        return _written(rows, storage.join(self._folder, str(self._n_tables)))
+        return _written(rows, storage.join(self._folder, uuid.uuid4().hex))
+
+    def bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        """A table whose rows stay where they are in a join on ``key``."""
+        name = f"corpuslab_scratch_{uuid.uuid4().hex}"
+        self._in_catalog.append(name)
+        most = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        writer = rows.write.bucketBy(min(shuffle_partitions(self._spark), most), key).sortBy(key)
+        writer.options(**_WRITE_OPTIONS, path=storage.join(self._folder, name))
+        with _freeing_shuffles(self._spark):
+            writer.saveAsTable(name, "parquet")
+        return self._spark.table(name)
