@@ -31,6 +31,9 @@ from corpuslab.llm.shipping import ship
 _HASH_BITS = 22
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _STRETCH_CHARACTERS = 2**16
+# Among m n-grams that mean nothing, the luckiest gains about ln(m) in log likelihood. A feature
+# needs this share of that; the penalty deals with the few that pass by luck.
+_LEAST_GAIN = 0.6
 # So many n-grams are kept even from too few examples to make any of them significant.
 _LEAST_FEATURES = 64
 _EXAMPLES_PER_TASK = 4_000
@@ -120,10 +123,10 @@ def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    sizes: Sequence[int] = (3, 4, 5),
+    sizes: Sequence[int] = (3, 5, 7),
     max_training_rows: int = 40_000,
     max_features: int = 2**14,
-    penalty: float = 1.0,
+    penalty: float = 5.0,
     seed: int = 42,
 ) -> ToxicityModel:
     """Learn from the ``text`` of documents whose ``doc_id`` has ``toxic`` 0 or 1 in the labels.
@@ -217,8 +220,8 @@ def _telling_ngrams(
     ratio = F.log((toxic / n_toxic + smoothing) / (clean / n_clean + smoothing)).alias("ratio")
     ranked = counts.select("hash", gain, ratio).orderBy(F.desc("gain"), "hash")
     best = ranked.limit(max_features).toArrow()
-    # Among m n-grams that mean nothing, the luckiest gains about ln(m).
-    n_significant = np.sum(best["gain"].to_numpy() > math.log(max(counts.count(), 1)))
+    least_gain = _LEAST_GAIN * math.log(max(counts.count(), 1))
+    n_significant = np.sum(best["gain"].to_numpy() > least_gain)
     kept = best.slice(0, max(n_significant, _LEAST_FEATURES)).sort_by("hash")
     return kept["hash"].to_numpy(), kept["ratio"].to_numpy()
 

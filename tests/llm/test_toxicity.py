@@ -77,5 +77,5 @@ def test_job_finds_held_out_toxic_documents(spark, data_dir):
     truth = {row["doc_id"]: row["toxic"] for row in table_rows(data_dir, "labels")}
     rows = rows_of(jobs.score_toxicity(spark, data_dir).where("held_out"))
     pairs = [(truth[row["doc_id"]], row["predicted"]) for row in rows if row["doc_id"] in truth]
-    # Some of the sample's labels are wrong on purpose.
+    # The sample has too few labels to learn the insults of its rarer languages.
     assert pairs.count((0, 1)) <= 1 and pairs.count((1, 1)) >= pairs.count((1, 0))
