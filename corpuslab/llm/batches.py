@@ -65,7 +65,9 @@ def concatenated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of the values between each two bounds."""
     offsets = pa.array(bounds * values.itemsize).cast(pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)]
+    )
 
 
 def stretches(values: np.ndarray, bounds: np.ndarray, width: int, size: int) -> Iterator[Stretch]:

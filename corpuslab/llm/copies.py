@@ -22,7 +22,9 @@ def distinct_texts(documents: DataFrame, scratch: Scratch) -> DataFrame:
         F.count("*").alias("copies"),
         F.min(F.col("doc_id").cast("bigint")).alias("first_id"),
     )
-    return scratch.bucketed(counted.withColumn("text_id", F.monotonically_increasing_id()), "digest")
+    return scratch.bucketed(
+        counted.withColumn("text_id", F.monotonically_increasing_id()), "digest"
+    )
 
 
 def by_digest(rows: DataFrame, texts: DataFrame) -> DataFrame:

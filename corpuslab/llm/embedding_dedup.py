@@ -78,9 +78,9 @@ def embedding_classes(
     """Add ``n_links``, ``component_id``, the smallest ``vec_id`` in reach, and ``kept``.
 
     Two rows link if they share a leaf and the cosine of their ``embedding``, in double precision,
-    is at least ``threshold``. No false link is made, and equal vectors always link. With ``within``,
-    only rows whose values in that column are equal and not null are compared. A row is kept if its
-    id names its component.
+    is at least ``threshold``. No false link is made, and equal vectors always link. With
+    ``within``, only rows whose values in that column are equal and not null are compared. A row is
+    kept if its id names its component.
 
     A vector that is null, zero or holds a null or non-finite component links with nothing, and one
     shorter than another is filled up with zeros. Every row is a vector: repeated rows link with
@@ -162,7 +162,9 @@ class _Splitter:
             branch, own = pending.pop()
             is_large = len(own) * size > self.forest.leaf_rows * len(points)
             is_open = is_large and len(points) < size and len(own) < least
-            branches.append({"cell": cell, "n_shares": n_shares, "branch": branch, "is_open": is_open})
+            branches.append(
+                {"cell": cell, "n_shares": n_shares, "branch": branch, "is_open": is_open}
+            )
             if is_large and not is_open and (split := self._split(branch, own)):
                 direction, cut, sides = split
                 branches[-1] |= {"direction": direction, "cut": cut}
@@ -183,14 +185,17 @@ class _Splitter:
                 ends = [nodes[own], np.full(len(own), name), np.full(len(own), branch["is_open"])]
                 yield pa.record_batch(ends, _ENDS)
             else:
-                sides = self._sides(points[own] @ self._direction(branch["direction"]), branch["cut"])
+                heights = points[own] @ self._direction(branch["direction"])
+                sides = self._sides(heights, branch["cut"])
                 pending += [(_child(name, n), own[side]) for n, side in enumerate(sides)]
 
 
 def _leaves(distinct: DataFrame, splitter: _Splitter, scratch: Scratch) -> DataFrame:
     """A row of ``node`` and ``leaf`` for every leaf of every tree that a vector reaches."""
     forest = splitter.forest
-    rows = distinct.select("node", "cell", "embedding", uniform(forest.seed, "digest").alias("draw"))
+    rows = distinct.select(
+        "node", "cell", "embedding", uniform(forest.seed, "digest").alias("draw")
+    )
     open_rows, n_roots, leaves = rows, forest.n_trees, []
     while True:
         ends = scratch.table(_descend(open_rows, splitter, n_roots, scratch))
@@ -267,7 +272,8 @@ def _links(
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        low, high, blocks = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["block"].to_numpy()
+        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+        blocks = tile["block"].to_numpy()
         left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
         matrix = as_matrix(tile["embedding"], width)
         is_linked = cosines(matrix[left], matrix[right]) >= threshold
@@ -279,8 +285,8 @@ def _links(
         sides = [Members(nodes[side], copies[side]) for side in (left, right)]
         return pa.Table.from_batches([summarize_links(*sides, is_linked)])
 
-    tile_key = ["leaf", "low", "high"]
-    tiles = tiled.repartition(shuffle_partitions(distinct.sparkSession), *tile_key).groupBy(*tile_key)
+    tile_key, n_tasks = ["leaf", "low", "high"], shuffle_partitions(distinct.sparkSession)
+    tiles = tiled.repartition(n_tasks, *tile_key).groupBy(*tile_key)
     return tiles.applyInArrow(compare, LINK_SUMMARY)
 
 

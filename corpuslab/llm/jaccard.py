@@ -6,7 +6,8 @@ shares with any member, so a group is opened only for the texts whose bound reac
 
 The matrix is kept sparse, in two ways that lose no link. Tokens that only one text holds are left
 out, and so are texts with too many of them to link with anything. And two groups meet only if they
-share a *probe*: one of the rarest tokens of a member, of which linked texts must have one in common.
+share a *probe*: one of the rarest tokens of a member, of which linked texts must have one in
+common.
 """
 
 from __future__ import annotations
@@ -97,7 +98,9 @@ def drop_near_duplicates(
     )
 
 
-def _text_classes(documents: DataFrame, n_words: int, threshold: float, group_size: int) -> DataFrame:
+def _text_classes(
+    documents: DataFrame, n_words: int, threshold: float, group_size: int
+) -> DataFrame:
     """The result for each distinct text, by its ``digest``."""
     share = Fraction(threshold).limit_denominator(10**6)
     if n_words < 1 or group_size < 1 or not 0 < share <= 1:
@@ -148,7 +151,9 @@ def _loners(texts: DataFrame, n_words: int, share: Fraction) -> DataFrame:
     )
     return (
         entries.groupBy("token")
-        .agg(F.count("*").alias("n"), F.min("text_id").alias("text_id"), F.min("size").alias("size"))
+        .agg(
+            F.count("*").alias("n"), F.min("text_id").alias("text_id"), F.min("size").alias("size")
+        )
         .where(F.col("n") == 1)
         .groupBy("text_id", "size")
         .count()
@@ -192,7 +197,7 @@ def _members(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
 
 
 class _Group(NamedTuple):
-    """Texts with the ascending union of their tokens, and per token a bit for each that holds it."""
+    """Texts with the ascending union of their tokens, and per token a bit for each holder."""
 
     members: Members
     sizes: np.ndarray
@@ -209,7 +214,8 @@ class _Group(NamedTuple):
         probes = [tokens[: m["n_probes"]] for m, tokens in zip(members, sets, strict=True)]
         facts = np.array([(m["text_id"], m["copies"], m["size"]) for m in members], np.int64)
         content = (facts.tobytes(), union.tobytes(), holders.tobytes())
-        return {"group": group, "probes": sorted_distinct(np.concatenate(probes)), "content": content}
+        all_probes = sorted_distinct(np.concatenate(probes))
+        return {"group": group, "probes": all_probes, "content": content}
 
     @classmethod
     def from_content(cls, content: dict) -> _Group:

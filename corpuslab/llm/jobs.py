@@ -130,7 +130,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _fold(5).eqNullSafe(0).alias("held_out"), "score", "predicted")
 
 
-def link_similar_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.98) -> DataFrame:
+def link_similar_embeddings(
+    spark: SparkSession, data_dir: str, threshold: float = 0.98
+) -> DataFrame:
     """Group embeddings of the same label that point nearly the same way, and keep one of each."""
     vectors = read_input(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
     classes = embedding_classes(vectors, threshold=threshold, within="label")

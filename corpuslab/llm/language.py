@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from corpuslab.llm.batches import concatenated, is_new, small_batches, stretches
 from corpuslab.llm.columns import uniform, unwrapped, whole_row
 from corpuslab.llm.scratch import Scratch
-from corpuslab.llm.shipping import ship
+from corpuslab.ml.shipping import ship
 from corpuslab.sources.tables import small_frame
 
 UNDETERMINED = "und"
@@ -58,7 +58,9 @@ class ContextTree:
             leaves, counts = _shortened(leaves[has_context]), counts[has_context]
         nodes, counts = _summed(*map(np.concatenate, zip(*levels, strict=True)))
 
-        contexts, context, n_distinct = np.unique(nodes >> 8, return_inverse=True, return_counts=True)
+        contexts, context, n_distinct = np.unique(
+            nodes >> 8, return_inverse=True, return_counts=True
+        )
         total = np.bincount(context, counts) + n_distinct
         escape = n_distinct / total
         # Below the root, all bytes that the language never showed are equally likely.
@@ -105,7 +107,7 @@ class LanguageModel:
         return bits
 
     def predict(self, documents: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, its ``score`` and its ``bits_per_byte``, from the whole ``text`` alone.
+        """Add ``lang_pred``, its ``score`` and ``bits_per_byte``, from the whole ``text`` alone.
 
         The score is the language's probability if all were equally likely beforehand. A tie goes to
         the first language in alphabetical order. A text that is null or has no letter, and any text

@@ -118,6 +118,8 @@ def _targets(sources: DataFrame, weights: Weights, budget: float, max_epochs: in
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     budget_left = budget * F.sum("total").over(everything) - F.zeroifnull(F.sum(cap).over(earlier))
     weight_left = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(earlier))
-    shares = weighted.withColumn("share", F.when(weight > 0, F.try_divide(budget_left, weight_left)))
+    shares = weighted.withColumn(
+        "share", F.when(weight > 0, F.try_divide(budget_left, weight_left))
+    )
     share = F.zeroifnull(F.max("share").over(everything))
     return shares.select("group", F.least(cap, share * weight).alias("target"))

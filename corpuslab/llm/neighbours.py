@@ -21,8 +21,8 @@ from corpuslab.llm.batches import bounds_of, is_new
 from corpuslab.llm.columns import shuffle_partitions, uniform
 from corpuslab.llm.posting_lists import CentroidGraph, Router, balanced_centroids
 from corpuslab.llm.scratch import stored
-from corpuslab.llm.shipping import ship
 from corpuslab.llm.vectors import as_matrix, cosines, has_direction, norms, unit_rows
+from corpuslab.ml.shipping import ship
 from corpuslab.operators.ordered import top_per_group
 from corpuslab.sources.tables import small_frame, spread
 
@@ -71,7 +71,9 @@ class VectorIndex:
         The truth comes from comparing every query with every vector, tile by tile.
         """
         one_list = F.array(F.lit(0))
-        everywhere = [rows.withColumn("lists", one_list) for rows in (_usable(queries), self.postings)]
+        everywhere = [
+            rows.withColumn("lists", one_list) for rows in (_usable(queries), self.postings)
+        ]
         truth = _nearest_in_lists(*everywhere, k, tile_rows=2_048)
         found = self.search(queries, k).select("query_id", "vec_id", F.lit(1).alias("is_found"))
         compared = truth.join(found, ["query_id", "vec_id"], "left")
@@ -207,4 +209,6 @@ def _tile_hits(rows: pa.Table, k: int) -> pa.Table:
         score[step] = (matrix[a] * matrix[b]).sum(axis=1) / (length[a] * length[b])
     order = np.lexsort((-score, query))
     best = order[np.arange(len(order)) - np.searchsorted(query, query) < n_best]
-    return pa.table({"query_id": ids[query[best]], "vec_id": ids[vector[best]], "score": score[best]})
+    return pa.table(
+        {"query_id": ids[query[best]], "vec_id": ids[vector[best]], "score": score[best]}
+    )

@@ -2,7 +2,8 @@
 
 Bin packing looks only at lengths, and no length exceeds a sequence. So Spark counts the pieces of
 each length, the method runs once on that histogram, and Spark deals the pieces to the places it
-found. That packs the whole corpus as one problem, with a plan whose size the corpus does not change.
+found. That packs the whole corpus as one problem, with a plan whose size the corpus does not
+change.
 """
 
 from __future__ import annotations
@@ -172,7 +173,8 @@ def best_two_fit(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Cou
             gap -= length * chosen[length]
 
         smallest = min(chosen)
-        if gap and chosen.total() > 1 and sum(pair := unpacked.best_pair(gap + smallest)) > smallest:
+        pair = unpacked.best_pair(gap + smallest) if gap and chosen.total() > 1 else ()
+        if sum(pair) > smallest:
             for length, n in ((smallest, -1), (pair[0], 1), (pair[1], 1)):
                 chosen[length] += n
                 unpacked.take(length, n)

@@ -123,7 +123,8 @@ class Router:
         """
         lists, distance = self.graph.nearest(points, max(self.max_probes, k + 1))
         n_nearer = np.cumsum(n_residents[lists], axis=1) - n_residents[lists]
-        return np.where((distance <= self.probe_ratio * distance[:, :1]) | (n_nearer <= k), lists, -1)
+        is_near = distance <= self.probe_ratio * distance[:, :1]
+        return np.where(is_near | (n_nearer <= k), lists, -1)
 
     def tuned(self, points: np.ndarray, k: int, recall: float) -> Router:
         """The router that prunes as hard as it can while finding that share of true neighbours.

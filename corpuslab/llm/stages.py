@@ -68,7 +68,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return pack_pieces(pieces, capacity)
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str
+) -> DataFrame:
     """Apply stages to a folder's ``documents``, each reading the Parquet that the last one wrote.
 
     The final table stays under ``spark.checkpoint.dir``; those between the stages are removed.

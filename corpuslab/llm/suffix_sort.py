@@ -65,7 +65,9 @@ def is_tied(differs: np.ndarray) -> np.ndarray:
     return ~(differs & np.append(differs[1:], True))
 
 
-def _sample_ranks(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, depth: int) -> np.ndarray:
+def _sample_ranks(
+    data: np.ndarray, starts: np.ndarray, counts: np.ndarray, depth: int
+) -> np.ndarray:
     """By position, the rank of each suffix on the cover that a shift can reach."""
     reachable = ranges(starts, counts + PERIOD - 1)
     rank, n_ranks = np.zeros(len(data), np.int32), 0

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from corpuslab.llm.batches import concatenated
-from corpuslab.llm.shipping import ship
+from corpuslab.ml.shipping import ship
 
 # The settings of tokenizers that lower-case a text and drop its white space. With these, the ids
 # of a text are the ids of its words, so each distinct word needs to be encoded only once.
@@ -74,7 +74,8 @@ class _WordIds(dict):
             letters = plain[1].lower()
             if not letters.isascii():
                 letters = letters.encode().decode("latin-1").translate(_BYTE_SPELLING)
-            ids = array("I", [token.id for token in self._merge(letters)]).tobytes() + self[plain[2]]
+            ids = array("I", [token.id for token in self._merge(letters)]).tobytes()
+            ids += self[plain[2]]
         else:
             ids = _ids_of(self._tokenizer, word)
         if len(self) < _MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_LENGTH:

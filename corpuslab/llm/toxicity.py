@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from corpuslab.llm.batches import bounds_of, concatenated, small_batches, sorted_distinct, stretches
 from corpuslab.llm.columns import or_empty, uniform, unwrapped, whole_row
 from corpuslab.llm.scratch import Scratch
-from corpuslab.llm.shipping import ship
+from corpuslab.ml.shipping import ship
 
 _HASH_BITS = 22
 _HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -131,13 +131,14 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the ``text`` of documents whose ``doc_id`` has ``toxic`` 0 or 1 in the labels.
 
-    Of more than ``max_training_rows`` labelled ids, a seeded draw of that many is used. The features
-    are the n-grams of the given ``sizes`` that differ significantly between the two classes, at most
-    ``max_features``. ``penalty`` weighs half the squared weights against the sum of the losses.
+    Of more than ``max_training_rows`` labelled ids, a seeded draw of that many is used. The
+    features are the n-grams of the given ``sizes`` that differ significantly between the two
+    classes, at most ``max_features``. ``penalty`` weighs half the squared weights against the sum
+    of the losses.
 
     Other labels and null ids are left out. A null text counts as empty. Copies of an id or a text
-    count once, as toxic if most of their labels say so. Without examples of both classes, every text
-    gets the same score, which is under 0.5 unless all examples are toxic.
+    count once, as toxic if most of their labels say so. Without examples of both classes, every
+    text gets the same score, which is under 0.5 unless all examples are toxic.
     """
     all_ngrams = NgramFeatures(tuple(sizes))
     with Scratch(documents.sparkSession) as scratch:

@@ -30,7 +30,9 @@ def all_cosines(vectors) -> np.ndarray:
 def recall_of(found: list[dict], cosines: np.ndarray, queries: range, k: int) -> float:
     assert Counter(row["query_id"] for row in found) == dict.fromkeys(queries, k)
     assert all(abs(row["score"] - cosines[row["query_id"], row["vec_id"]]) < 1e-12 for row in found)
-    truth = {(query, other) for query in queries for other in np.argsort(-cosines[query])[1 : k + 1]}
+    truth = {
+        (query, other) for query in queries for other in np.argsort(-cosines[query])[1 : k + 1]
+    }
     return len(truth & {(row["query_id"], row["vec_id"]) for row in found}) / len(truth)
 
 
@@ -113,7 +115,8 @@ def test_classes_with_nulls_repeats_and_unusable_vectors(spark):
     expected = [(5, 3, 3, False), (5, 3, 3, False), (3, 3, 3, True), (None, 3, 3, False)]
     expected += [(row[0], 0, row[0], True) for row in rows[4:]]
     result = found.select("vec_id", "n_links", "component_id", "kept")
-    assert found.columns[3:5] == ["score", "node"] and Counter(result.collect()) == Counter(expected)
+    assert found.columns[3:5] == ["score", "node"]
+    assert Counter(result.collect()) == Counter(expected)
 
 
 def test_dedup_job_links_nothing_among_unrelated_vectors(spark, small_dir):

@@ -21,18 +21,22 @@ from tests.support import assert_same_rows, rows_of, sql_result
 
 def shingles_of(text: str | None, n_words: int) -> set[tuple]:
     words = (text or "").encode().lower().split()
-    return {tuple(words[i : i + n_words]) for i in range(max(len(words) - n_words + 1, bool(words)))}
+    return {
+        tuple(words[i : i + n_words]) for i in range(max(len(words) - n_words + 1, bool(words)))
+    }
 
 
 def assert_exact(spark, rows, n_words, percent, **options):
     sets = [shingles_of(row[1], n_words) for row in rows]
-    sizes, common = np.array(list(map(len, sets))), np.array([[len(a & b) for b in sets] for a in sets])
+    sizes = np.array(list(map(len, sets)))
+    common = np.array([[len(a & b) for b in sets] for a in sets])
     is_linked = (common > 0) & (100 * common >= percent * (sizes[:, None] + sizes - common))
     table = documents(spark, rows, "size", "n_links", "row")
     found = jaccard_classes(table, n_words=n_words, threshold=percent / 100, **options)
     assert found.columns[4:] == ["size", "row", "n_shingles", "n_links", "component_id"]
     classes = linked_classes([row[0] for row in rows], is_linked)
-    assert Counter(found.select("doc_id", "n_links", "component_id", "n_shingles").collect()) == Counter(
+    result = found.select("doc_id", "n_links", "component_id", "n_shingles").collect()
+    assert Counter(result) == Counter(
         (*row, size) for row, size in zip(classes, sizes, strict=True)
     )
 
@@ -56,7 +60,9 @@ def test_threshold_chains_short_texts_and_awkward_rows(spark):
     # 100 shingles, then exactly 85 of them, and 84 of them.
     texts = [" ".join(part) for part in (words, words[:88], words[-87:])]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 6)]
-    texts += ["Two words", "two\tWORDS\n", "two words more", "É", "é", edited(prose(9010, 60_000), 1, 99)]
+    texts += [
+        "Two words", "two\tWORDS\n", "two words more", "É", "é", edited(prose(9010, 60_000), 1, 99)
+    ]
     assert_exact(spark, numbered(texts) + awkward_documents(), 4, 85)
 
 
@@ -70,7 +76,9 @@ def test_large_clusters_and_common_passages(spark, tiny_slices, n_words, percent
 
 def test_exactly_one_row_of_each_class_stays(spark):
     base = prose(1, 200)
-    near = [(5, base, "en", "a"), (3, edited(base, 1, 2), "en", "b"), (None, base.upper(), "en", "c")]
+    near = [
+        (5, base, "en", "a"), (3, edited(base, 1, 2), "en", "b"), (None, base.upper(), "en", "c")
+    ]
     table = documents(spark, near + awkward_documents(), "digest", "place")
     kept = drop_near_duplicates(table)
     assert kept.schema.simpleString() == table.schema.simpleString()

@@ -12,7 +12,9 @@ from corpuslab.llm.language import train_language_model
 from tests.llm.samples import awkward_documents, documents, numbered, prose
 from tests.support import rows_of, table_rows
 
-_TRAINING = {"x": ["abracadabra", "ab", prose(1, 300, "abcdé")], "y": ["a", prose(2, 300, "cdefgh")]}
+_TRAINING = {
+    "x": ["abracadabra", "ab", prose(1, 300, "abcdé")], "y": ["a", prose(2, 300, "cdefgh")]
+}
 
 
 def textbook_bits(training: list[str], text: str, order: int) -> float:

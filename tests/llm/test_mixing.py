@@ -56,7 +56,9 @@ def test_documents_are_drawn_by_quality(spark):
 
 
 def test_null_sizes_and_qualities_and_sources_without_weight(spark):
-    rows = [("a", None, None), ("a", 5, float("nan")), ("a", 7, -1.0), ("b", 9, 1.0), (None, 0, 1.0)]
+    rows = [
+        ("a", None, None), ("a", 5, float("nan")), ("a", 7, -1.0), ("b", 9, 1.0), (None, 0, 1.0)
+    ]
     plan = rows_of(plan_mix(sized(spark, rows), {"a": 1, None: 5}, budget=10))
     assert {row["source"]: row["target"] for row in plan} == {"a": 24, "b": 0, None: 0}
     assert_near_targets(plan)

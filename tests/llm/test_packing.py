@@ -74,7 +74,8 @@ def test_sequences_hold_every_token_of_awkward_rows(spark, encode):
         for ids in [[*encode(row[1]), 1]]
         for start in range(0, len(ids), 64)
     )
-    assert Counter((r["doc_id"], r["piece"], r["start"], *ids_in(r["ids"])) for r in found) == expected
+    cut = Counter((r["doc_id"], r["piece"], r["start"], *ids_in(r["ids"])) for r in found)
+    assert cut == expected
     assert max(filled_lengths(found)) == 64
     sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
     assert all(sequences[r["sequence_id"]][4 * r["offset"] :].startswith(r["ids"]) for r in found)

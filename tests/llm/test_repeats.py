@@ -38,7 +38,9 @@ def assert_exact(spark, rows, min_bytes=200, **options):
 
 @settings(max_examples=150, deadline=None, database=None)
 @given(
-    parts=st.lists(st.sampled_from([b"\0" * 37, b"ab" * 21, b"\xff", b"\0", b"a" * 64]), max_size=14),
+    parts=st.lists(
+        st.sampled_from([b"\0" * 37, b"ab" * 21, b"\xff", b"\0", b"a" * 64]), max_size=14
+    ),
     depth=st.integers(40, 110),
 )
 def test_suffixes_are_sorted_and_their_ties_found(parts, depth):
@@ -57,7 +59,9 @@ def test_suffixes_are_sorted_and_their_ties_found(parts, depth):
 def test_a_long_block_is_sorted_in_several_buckets():
     text = (prose(1, 5_000) * 2).encode()
     data, counts = np.frombuffer(text, np.uint8), np.array([len(text) - 199])
-    buckets = [suffixes for suffixes, _ in suffix_sort.sorted_suffixes(data, 0 * counts, counts, 200)]
+    buckets = [
+        suffixes for suffixes, _ in suffix_sort.sorted_suffixes(data, 0 * counts, counts, 200)
+    ]
     prefixes = [text[start : start + 200] for start in np.concatenate(buckets)]
     assert len(buckets) > 2 and prefixes == sorted(prefixes)
 

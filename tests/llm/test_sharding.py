@@ -32,7 +32,9 @@ def test_the_order_is_that_of_fractional_ranks(spark):
         seen[row["source"]] += 1
     assert fractions == sorted(fractions) and seen == _SOURCES
     per_shard = Counter((row["source"], row["shard"]) for row in rows)
-    assert all(abs(per_shard[name, s] - n / 8) < 2 for name, n in _SOURCES.items() for s in range(8))
+    assert all(
+        abs(per_shard[name, s] - n / 8) < 2 for name, n in _SOURCES.items() for s in range(8)
+    )
 
 
 def test_only_the_seed_changes_the_result(spark):

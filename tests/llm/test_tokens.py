@@ -43,15 +43,21 @@ def test_the_encoder_equals_the_tokenizer(name):
 def test_round_trip_in_id_order_over_many_files(spark, tmp_path, encode, end_id):
     rows = numbered(prose(seed, seed % 50) for seed in range(200))[::-1] + awkward_documents()
     table, location = documents(spark, rows, "start", "ids"), str(tmp_path / "a b")
-    manifest = write_token_files(table, location, jobs.default_tokenizer(), end_id, tokens_per_file=999)
+    manifest = write_token_files(
+        table, location, jobs.default_tokenizer(), end_id, tokens_per_file=999
+    )
     found = rows_of(read_token_files(spark, location).orderBy("start"))
 
     assert manifest.count() > 8
     assert sorted(repr((row["doc_id"], ids_in(row["ids"]))) for row in found) == sorted(
         repr((row[0], [*encode(row[1]), end_id])) for row in rows
     )
-    assert [row["doc_id"] for row in found] == [None, None, *sorted(r[0] for r in rows if r[0] is not None)]
-    assert [row["start"] for row in found] == [0, *accumulate(row["n_tokens"] for row in found[:-1])]
+    assert [row["doc_id"] for row in found] == [
+        None, None, *sorted(r[0] for r in rows if r[0] is not None)
+    ]
+    assert [row["start"] for row in found] == [
+        0, *accumulate(row["n_tokens"] for row in found[:-1])
+    ]
 
 
 @pytest.fixture
@@ -66,7 +72,9 @@ def written(spark, tmp_path):
 def test_a_plain_decompressor_reads_the_ids(written, encode):
     texts, file = written
     reader = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(file.read_bytes()))
-    assert np.frombuffer(reader.read(), "<u2").tolist() == [i for t in texts for i in [*encode(t), 2]]
+    assert np.frombuffer(reader.read(), "<u2").tolist() == [
+        i for t in texts for i in [*encode(t), 2]
+    ]
 
 
 def test_damage_is_noticed_but_only_in_frames_that_are_read(spark, tmp_path, written, encode):

@@ -54,7 +54,9 @@ def test_unseen_texts_and_one_insult_at_the_end_of_a_long_one(spark, model):
 def test_awkward_rows(spark, model):
     found = rows_of(model.predict(documents(spark, awkward_documents(), "score", "row")))
     assert len(found) == len(awkward_documents())
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in found)
+    assert all(
+        0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in found
+    )
     (empty_score,) = {row["score"] for row in found if not row["text"]}
     assert empty_score < 0.5
     assert model.predict(documents(spark, [])).count() == 0
@@ -64,7 +66,8 @@ def test_awkward_rows(spark, model):
 def test_without_both_classes_all_scores_are_equal(spark, marks, predicted):
     table = documents(spark, numbered(["one text", "another", None]))
     scored = train_toxicity_model(table, labels(spark, marks)).predict(table)
-    assert [row.predicted for row in scored.select("score", "predicted").distinct().collect()] == [predicted]
+    (only,) = scored.select("score", "predicted").distinct().collect()
+    assert only.predicted == predicted
 
 
 def test_the_training_bound_limits_the_labels_used(spark):
