@@ -180,7 +180,8 @@ def test_other_keys_of_any_size_do_not_matter_to_a_request(run):
 
 
 def test_other_keys_of_any_size_do_not_matter_to_a_log_line(run):
-    fields = '"event": "\\u00e9", "timestamp": "2025-03-01T00:00:01Z", "file_size": 5, "args_count": 1e2'
+    fields = '"event": "\\u00e9", "timestamp": "2025-03-01T00:00:01Z", '
+    fields += '"file_size": 5, "args_count": 1e2'
     lines = [(i, 1, at(0), f"{{{member}, {fields}}}") for i, member in enumerate(EXTREME_MEMBERS)]
     found = run("ingest_log_lines", "line_id event logged_at file_size args_count", log_lines=lines)
     assert found == [(i, "é", at(1), 5, None) for i in range(len(lines))]
