@@ -174,13 +174,15 @@ def best_two_fit(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Cou
 
         smallest = min(chosen)
         pair = unpacked.best_pair(gap + smallest) if gap and chosen.total() > 1 else ()
-        if sum(pair) > smallest:
+        # To make the same swap again, a sequence needs the piece that it then gives back.
+        spare = Counter({smallest: int(sum(pair) > smallest)})
+        if spare[smallest]:
             for length, n in ((smallest, -1), (pair[0], 1), (pair[1], 1)):
                 chosen[length] += n
                 unpacked.take(length, n)
             chosen = +chosen
 
-        n_more = min(unpacked.counts[length] // n for length, n in chosen.items())
+        n_more = min((unpacked.counts[length] - spare[length]) // n for length, n in chosen.items())
         for length, n in chosen.items():
             unpacked.take(length, n * n_more)
         yield chosen, 1 + n_more

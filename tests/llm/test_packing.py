@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from corpuslab.llm import jobs
@@ -51,6 +51,7 @@ def test_the_swap_saves_a_sequence_that_greedy_filling_needs():
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.integers(1, 20), max_size=12), st.integers(1, 6), st.integers(20, 45))
+@example([3, 4, 13, 14, 15], 2, 32)
 def test_packing_the_histogram_equals_packing_piece_by_piece(lengths, n_copies, capacity):
     plan = best_two_fit(Counter(lengths * n_copies), capacity)
     assert [c for c, n in plan for _ in range(n)] == one_by_one(lengths * n_copies, capacity)
