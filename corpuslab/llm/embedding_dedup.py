@@ -91,13 +91,13 @@ def embedding_classes(
     if not -1 <= threshold <= 1:
         raise ValueError("The threshold must be a cosine")
     scope, embedding = F.col(within) if within else F.lit(0), F.col("embedding")
-    halves = [F.xxhash64(F.lit(seed), scope, embedding).alias(f"half_{seed}") for seed in (1, 2)]
+    digest = F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(n), scope, embedding)) for n in (1, 2)))
     keyed = vectors.select(
         whole_row(),
         F.col("vec_id").cast("bigint"),
         embedding,
         F.xxhash64(F.lit(forest.seed), scope).alias("cell"),
-        F.when(scope.isNotNull() & has_direction(embedding), F.struct(*halves)).alias("digest"),
+        F.when(scope.isNotNull() & has_direction(embedding), digest).alias("digest"),
     )
     with Scratch(vectors.sparkSession) as scratch:
         distinct = scratch.table(

@@ -107,7 +107,7 @@ def test_the_forest_finds_the_links_of_brute_force_over_several_passes(spark, ti
     assert sorted(found.select("vec_id", "n_links", "component_id").collect()) == expected
 
 
-def test_classes_with_nulls_repeats_and_unusable_vectors(spark):
+def test_classes_with_nulls_repeats_and_unusable_vectors(spark, tiny_slices):
     rows = [(5, [1.0, 0.0], 0), (5, [1.0, 0.0], 0), (3, [9.0], 0), (None, [1e-300, 1e-301], 0)]
     rows += [(1, [1.0, 0.0], 1), (6, [1.0, 0.0], None), (7, [1.0, 0.0], None), (8, [1.0, -0.21], 0)]
     rows += [(10 + i, vector, 0) for i, vector in enumerate(_UNUSABLE * 2)]
