@@ -8,6 +8,7 @@ texts pass through every stage, and no documents give no rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +74,12 @@ def run_stages(
 ) -> DataFrame:
     """Apply stages to a folder's ``documents``, each reading the Parquet that the last one wrote.
 
-    The final table stays under ``spark.checkpoint.dir``; those between the stages are removed.
+    The final table stays under ``spark.checkpoint.dir``; any other goes once the next is written.
     """
     docs = jobs.read_input(spark, data_dir, "documents")
     *earlier, (_, last) = stages
-    with Scratch(spark) as scratch:
+    with ExitStack() as tables:
         for _, stage in earlier:
-            docs = scratch.table(stage(spark, docs, data_dir))
+            with tables.pop_all():
+                docs = tables.enter_context(Scratch(spark)).table(stage(spark, docs, data_dir))
         return stored(last(spark, docs, data_dir))
