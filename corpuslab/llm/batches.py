@@ -8,6 +8,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Stretch(NamedTuple):
@@ -18,6 +21,16 @@ class Stretch(NamedTuple):
     rows: np.ndarray
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have a session send texts to Python 2 MiB at a time, unless it has chosen a size itself.
+
+    Spark's 64 MiB are copied several times outside the heap, and much of that is never given back.
+    The setting is read when a result is computed, so it has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2**20
 ) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpuslab.llm.batches import prefer_small_batches
 from corpuslab.llm.columns import or_empty, text_digest, whole_row
 from corpuslab.llm.scratch import Scratch
 from corpuslab.operators.skew import salted_join
@@ -17,6 +18,7 @@ def distinct_texts(documents: DataFrame, scratch: Scratch) -> DataFrame:
     The text ids are short and unique, and are fixed by the stored table. It is bucketed by digest,
     so the texts never need to be shuffled again.
     """
+    prefer_small_batches(documents.sparkSession)
     counted = documents.groupBy(text_digest("text").alias("digest")).agg(
         F.first(or_empty("text")).alias("text"),
         F.count("*").alias("copies"),

@@ -18,7 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.llm.batches import concatenated, is_new, small_batches, stretches
+from corpuslab.llm.batches import (
+    concatenated,
+    is_new,
+    prefer_small_batches,
+    small_batches,
+    stretches,
+)
 from corpuslab.llm.columns import uniform, unwrapped, whole_row
 from corpuslab.llm.scratch import Scratch
 from corpuslab.ml.shipping import ship
@@ -114,6 +120,7 @@ class LanguageModel:
         if the model knows no language, gets ``und``, the score 0 and null bits. All rows and
         columns are kept, apart from columns named like the three new ones.
         """
+        prefer_small_batches(documents.sparkSession)
         shipped = ship(documents.sparkSession, self)
 
         @F.arrow_udf("lang string, score double, bits double")

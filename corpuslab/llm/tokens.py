@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from corpuslab.llm.batches import concatenated
+from corpuslab.llm.batches import concatenated, prefer_small_batches
 from corpuslab.ml.shipping import ship
 
 # The settings of tokenizers that lower-case a text and drop its white space. With these, the ids
@@ -54,7 +54,7 @@ _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
 
-_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_WORDS = 340_000
 _MAX_REMEMBERED_LENGTH = 32
 
 
@@ -128,5 +128,6 @@ class Encoder:
 
 def broadcast_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Broadcast[Encoder]:
     """Send a tokenizer to the executors, which need no copy of its file."""
+    prefer_small_batches(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     return ship(spark, Encoder(definition, end_id))

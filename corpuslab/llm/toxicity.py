@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from corpuslab.llm.batches import bounds_of, concatenated, small_batches, sorted_distinct, stretches
+from corpuslab.llm.batches import (
+    bounds_of,
+    concatenated,
+    prefer_small_batches,
+    small_batches,
+    sorted_distinct,
+    stretches,
+)
 from corpuslab.llm.columns import or_empty, uniform, unwrapped, whole_row
 from corpuslab.llm.scratch import Scratch
 from corpuslab.ml.shipping import ship
@@ -37,6 +44,7 @@ _LEAST_GAIN = 0.6
 # So many n-grams are kept even from too few examples to make any of them significant.
 _LEAST_FEATURES = 64
 _EXAMPLES_PER_TASK = 4_000
+_COUNT_BATCHES = 32
 
 
 @dataclass(frozen=True)
@@ -110,6 +118,7 @@ class ToxicityModel:
         return documents.where(self._score(documents) < threshold)
 
     def _score(self, documents: DataFrame) -> Column:
+        prefer_small_batches(documents.sparkSession)
         shipped = ship(documents.sparkSession, self)
 
         @F.arrow_udf("double")
@@ -140,6 +149,7 @@ def train_toxicity_model(
     count once, as toxic if most of their labels say so. Without examples of both classes, every
     text gets the same score, which is under 0.5 unless all examples are toxic.
     """
+    prefer_small_batches(documents.sparkSession)
     all_ngrams = NgramFeatures(tuple(sizes))
     with Scratch(documents.sparkSession) as scratch:
         drawn = _drawn_labels(labels, max_training_rows, seed)
@@ -195,8 +205,8 @@ def _document_counts(examples: DataFrame, ngrams: NgramFeatures) -> DataFrame:
             rows, hashes = ngrams.present(batch["text"])
             np.add.at(counts, 2 * hashes + batch["label"].to_numpy()[rows], np.int32(1))
         clean, toxic = counts[::2], counts[1::2]
-        seen = np.flatnonzero(clean | toxic)
-        yield pa.record_batch({"hash": seen, "clean": clean[seen], "toxic": toxic[seen]})
+        for seen in np.array_split(np.flatnonzero(clean | toxic), _COUNT_BATCHES):
+            yield pa.record_batch({"hash": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
     return (
         examples.mapInArrow(count, "hash bigint, clean int, toxic int")
