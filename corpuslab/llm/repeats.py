@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from corpuslab.functions.reuse import computed_once
 from corpuslab.llm.batches import (
     Stretch,
     at_every_byte,
@@ -113,7 +114,8 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = 200) -> DataFrame:
     """
     marked = find_repeats(documents.select(whole_row(), "doc_id", "text"), min_bytes=min_bytes)
     text = _outside(F.col("text"), F.col("spans"), whole_characters=True).cast("string")
-    return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    cut = marked.select("row", computed_once(text).alias("text"))
+    return cut.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def _outside(text: Column, spans: Column, *, whole_characters: bool) -> Column:

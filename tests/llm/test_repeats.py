@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from corpuslab.llm import jobs, suffix_sort
 from corpuslab.llm.repeats import find_repeats, remove_repeats
 from tests.llm.samples import awkward_documents, documents, edited, numbered, prose
-from tests.support import assert_same_rows, rows_of, sql_result
+from tests.support import assert_same_rows, plan_of, rows_of, sql_result
 
 
 def brute_force_spans(texts: list[str | None], width: int) -> list[list[tuple[int, int]]]:
@@ -106,6 +106,8 @@ def test_removal_keeps_whole_characters_and_other_columns(spark):
     assert cut.columns == ["doc_id", "text", "lang", "source", "spans", "row", "digest"]
     found = {row["doc_id"]: (row["text"], row["spans"]) for row in rows_of(cut)}
     assert found == dict(enumerate((text, "spans") for text in ["ab", "cd", None, "", "short"]))
+    # A filter on the result must not start a second Python worker to cut the texts again.
+    assert plan_of(cut.where("text != ''")).count("ArrowEvalPython") == 1
 
 
 def test_no_rows_and_too_short_a_length(spark):
