@@ -36,7 +36,7 @@ from corpuslab.llm.batches import (
     stretches,
 )
 from corpuslab.llm.columns import or_empty, shuffle_partitions, unwrapped, whole_row
-from corpuslab.llm.copies import distinct_texts, with_text_results
+from corpuslab.llm.copies import by_digest, distinct_texts, with_text_results
 from corpuslab.llm.scratch import Scratch, stored
 from corpuslab.llm.suffix_sort import PERIOD, is_tied, sorted_suffixes
 from corpuslab.operators.skew import salted_join
@@ -45,6 +45,7 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 
 _STRETCH_BYTES = 2**15
 _SHARES_PER_BLOCK = 16
+_PIECE_KEY = ["text_id", "offset"]
 _RUNS = pa.schema(
     dict.fromkeys(["text_id", "offset", "start", "n_suffixes", "anchor", "n_anchors"], pa.int64())
 )
@@ -87,6 +88,7 @@ def find_repeats(
             F.octet_length("text").cast("bigint").alias("end"),
             F.col("text").cast("binary").alias("data"),
             "copies",
+            "digest",
         )
         repeated, pieces = [whole.where(F.col("copies") > 1)], whole
         lengths = [min_bytes // 3, min_bytes - min_bytes // 12]
@@ -97,8 +99,8 @@ def find_repeats(
             if pieces.isEmpty():
                 break
         spans = _merged([part.select("text_id", "offset", "end") for part in repeated])
-        by_digest = stored(spans.join(texts, "text_id").select("digest", "spans"))
-    marked = with_text_results(documents, by_digest)
+        spans = stored(by_digest(spans, texts))
+    marked = with_text_results(documents, spans)
     return unwrapped(marked, spans=F.coalesce("spans", F.array().cast(SPANS)))
 
 
@@ -140,8 +142,6 @@ def _search(
     pieces: DataFrame, anchor_bytes: int, min_bytes: int, block_bytes: int, scratch: Scratch
 ) -> DataFrame:
     """One pass over pieces of texts, each the ``data`` from an ``offset``. Gives ``_FINDINGS``."""
-    piece_key = ["text_id", "offset"]
-    pieces = pieces.select(*piece_key, "data")
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "data"):
@@ -149,10 +149,11 @@ def _search(
             parts = stretches(data, bounds, min_bytes, _STRETCH_BYTES)
             found = [_runs(part, anchor_bytes, min_bytes) for part in parts]
             row, start, *rest = map(np.concatenate, zip(*found, strict=True))
-            keys = [batch[name].take(row) for name in piece_key]
+            keys = [batch[name].take(row) for name in _PIECE_KEY]
             yield pa.record_batch([*keys, start - bounds[row], *rest], _RUNS)
 
-    runs = scratch.table(pieces.mapInArrow(find_runs, from_arrow_schema(_RUNS)))
+    contents = pieces.select(*_PIECE_KEY, "data")
+    runs = scratch.table(contents.mapInArrow(find_runs, from_arrow_schema(_RUNS)))
     run_bytes = F.col("n_suffixes") + (min_bytes - 1)
     buckets = scratch.table(
         runs.groupBy("anchor")
@@ -163,20 +164,19 @@ def _search(
     n_tasks = shuffle_partitions(pieces.sparkSession)
     n_blocks = max((buckets.agg(F.sum("n_bytes")).first()[0] or 0) // block_bytes, 4 * n_tasks)
     n_shares = F.ceil(F.col("n_bytes") / max(block_bytes // _SHARES_PER_BLOCK, 4 * min_bytes))
-    share = F.pmod(F.xxhash64(*piece_key, "start"), n_shares)
+    share = F.pmod(F.xxhash64(*_PIECE_KEY, "start"), n_shares)
     route = F.struct(
         F.col("start").cast("int").alias("start"),
         run_bytes.cast("int").alias("n_bytes"),
         F.pmod(F.xxhash64("anchor", share), F.lit(n_blocks)).alias("block"),
         (n_shares > 1).alias("is_shared"),
     )
-    fragments = (
-        salted_join(runs, buckets, ["anchor"], [*piece_key, "start"], "inner")
-        .groupBy(*piece_key)
+    routes = (
+        salted_join(runs, buckets, ["anchor"], [*_PIECE_KEY, "start"], "inner")
+        .groupBy(*_PIECE_KEY)
         .agg(F.collect_list(route).alias("routes"))
-        .join(pieces, piece_key)
-        .mapInArrow(_cut_fragments, from_arrow_schema(_FRAGMENTS))
     )
+    fragments = _with_data(routes, pieces).mapInArrow(_cut_fragments, from_arrow_schema(_FRAGMENTS))
 
     def sort_block(block: pa.Table) -> pa.Table:
         return _findings(block, min_bytes)
@@ -185,6 +185,18 @@ def _search(
     return scratch.table(blocks.applyInArrow(sort_block, from_arrow_schema(_FINDINGS)))
 
 
+def _with_data(routes: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each piece's ``routes`` beside its ``data``.
+
+    Whole texts lie in buckets by their ``digest``. They stay there, and only the routes move.
+    """
+    if "digest" in pieces.columns:
+        joined = by_digest(routes.drop("offset"), pieces).join(pieces, "digest")
+    else:
+        joined = routes.join(pieces, _PIECE_KEY)
+    return joined.select(*_PIECE_KEY, "routes", "data")
+
+
 def _doubled(values: np.ndarray, width: int, wanted: int, combine: Callable) -> np.ndarray:
     """Turn a summary of each window of ``width`` into one of each window of ``wanted``."""
     while width < wanted:
