@@ -116,8 +116,11 @@ def mix_sources(
 ) -> DataFrame:
     """Report how many words of each document a mix takes whose sources weigh 3, 1, 2 in turn."""
     sized = with_size_and_quality(read_input(spark, data_dir, "documents"))
-    described = stored(sized.select("doc_id", "source", "size", "quality"))
-    plan = plan_mix(described, SOURCE_WEIGHTS, budget=budget, max_epochs=max_epochs)
+    text_hash = F.xxhash64("text").alias("text_hash")
+    described = stored(sized.select("doc_id", "source", "size", "quality", text_hash))
+    # With the text in the key, documents that share an id draw apart and go to different tasks.
+    keys = ("doc_id", "text_hash")
+    plan = plan_mix(described, SOURCE_WEIGHTS, budget=budget, max_epochs=max_epochs, keys=keys)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -157,7 +160,8 @@ def pack_documents(
     """Tokenize the documents and place them in as few training sequences as possible."""
     documents = spread(read_input(spark, data_dir, "documents").select("doc_id", "text"))
     pieces = cut_pieces(documents, tokenizer_file or default_tokenizer(), SEQUENCE_END_ID, capacity)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    described = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(described, capacity, keys=("doc_id", "piece", "ids_crc32"))
 
 
 JOBS = (

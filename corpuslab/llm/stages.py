@@ -57,7 +57,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Return each document as often as the mix of sources takes it: never, once or twice."""
     sized = with_size_and_quality(docs.select(whole_row(), "doc_id", "source", "text"))
     plan = plan_mix(
-        sized.drop("text"), jobs.SOURCE_WEIGHTS, budget=jobs.MIX_BUDGET, max_epochs=jobs.MAX_EPOCHS
+        sized.drop("text"),
+        jobs.SOURCE_WEIGHTS,
+        budget=jobs.MIX_BUDGET,
+        max_epochs=jobs.MAX_EPOCHS,
+        keys=("doc_id", "row.text"),
     )
     return mixed_rows(plan).select("row.*")
 
@@ -66,7 +70,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Return the token ids of each piece of a document, with its sequence and its place there."""
     capacity = jobs.SEQUENCE_TOKENS
     pieces = cut_pieces(spread(docs), jobs.default_tokenizer(), jobs.SEQUENCE_END_ID, capacity)
-    return pack_pieces(pieces, capacity)
+    return pack_pieces(pieces, capacity, keys=("doc_id", "piece", "ids"))
 
 
 def run_stages(

@@ -5,11 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from corpuslab.llm import jobs
+from corpuslab.llm import jobs, stages
 from corpuslab.llm.mixing import mixed_rows, plan_mix, with_size_and_quality
 from corpuslab.sources.tables import small_frame
-from tests.llm.samples import awkward_documents, documents
-from tests.support import plan_of, rows_of
+from tests.llm.samples import awkward_documents, documents, prose
+from tests.support import add_files, plan_of, rows_of
 
 
 def sized(spark, rows):
@@ -75,6 +75,17 @@ def test_awkward_rows_give_the_same_mix_however_they_are_partitioned(spark):
     assert len(found) == len(rows) and Counter(plan.collect()) == Counter(again.collect())
 
 
+def test_documents_that_share_an_id_draw_their_own_keys(spark, tmp_path):
+    table = documents(spark, [(None, prose(i, 49 + i % 2), "en", "web") for i in range(2000)])
+    folder = add_files(tmp_path, documents=table.toArrow())
+    reported = jobs.mix_sources(spark, folder).where("size = 49 AND copies = 2").count()
+    mixed = Counter(row["text"] for row in rows_of(stages.mix_to_weights(spark, table, folder)))
+    repeated = sum(n == 2 and len(text.split()) == 49 for text, n in mixed.items())
+    # Short texts weigh half. Where half of all are drawn, the share x of the short ones that is
+    # left has x + x^2 = 1. With one draw for all, hardly any short one would be reached.
+    assert [reported, repeated] == pytest.approx([382, 382], rel=0.1)
+
+
 def test_no_rows_and_bad_weights(spark):
     assert plan_mix(sized(spark, []), [1]).count() == 0
     with pytest.raises(ValueError, match="weight"):
