@@ -45,7 +45,8 @@ def publish_datasets(spark: SparkSession, data_dir: str, output: str | None = No
     """Publish the corpus and then the numeric dataset as CSV, and describe what arrived.
 
     Both are prepared and checked in the shared folder first, so a failure there publishes nothing.
-    Each upload is logged at the destination, for ``storage_transfers`` to report on.
+    Each upload is logged and counted at the destination, for ``storage_transfers`` and
+    ``export_metric_families`` to report on.
     """
     destination, staging = Outputs(spark, output), Outputs(spark)
     articles = spread(read_table(spark, data_dir, "articles"))

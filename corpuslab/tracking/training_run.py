@@ -14,6 +14,7 @@ from corpuslab.ml.forest import ForestSettings
 from corpuslab.operators import evaluation, runs
 from corpuslab.operators import log_records as events
 from corpuslab.operators.registry import DEFAULT_MODEL_NAME, DESCRIPTION_PREFIX
+from corpuslab.operators.metrics import ACCURACY, TRAINING_SECONDS
 from corpuslab.operators.sampling import with_split
 from corpuslab.session import run_together
 from corpuslab.sources.outputs import Outputs
@@ -136,6 +137,8 @@ def train_and_record(
         measured = {"training_time": time.perf_counter() - began, "accuracy": scores.accuracy}
         n_fitted = min(scores.training_samples, forest.max_training_rows)
         log.write(events.TRAINING_COMPLETED, **names, **measured, fitted_rows=n_fitted)
+        log.measure(TRAINING_SECONDS, MODEL_TYPE, measured["training_time"])
+        log.measure(ACCURACY, model_name, scores.accuracy, names["version"])
 
         with log.timed("record"):
             records = {run_id: run_record(dataset, forest, scores)}

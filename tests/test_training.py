@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 
 from corpuslab.operators.runs import RUN_METRICS, RUN_PARAMS
 from corpuslab.operators.sampling import CannotSplit
-from corpuslab.plans import logs, sampling, training
+from corpuslab.plans import logs, metrics, sampling, training
 from corpuslab.plans.runs import best_runs
 from corpuslab.sources.outputs import Outputs
 from corpuslab.tracking.store import TrackingStore
@@ -43,6 +43,9 @@ def assert_recorded(spark, folder, rows, least_accuracy):
     assert len(json_rows(run / "reports" / "confusion_matrix")) == 16
     (session,) = logs.training_sessions(spark, str(folder)).collect()
     assert (session.outcome, session.accuracy) == ("completed", accuracy)
+    exported = metrics.export_metric_families(spark, str(folder)).collect()
+    samples = {row.sample_name: row.sample_value for row in exported}
+    assert (samples["model_accuracy"], samples["model_training_seconds_count"]) == (accuracy, 1)
     return PipelineModel.load(info["model_path"])
 
 
