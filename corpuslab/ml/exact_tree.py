@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from corpuslab.functions.categories import N_CLASSES
 from corpuslab.functions.numbers import quotient
 from corpuslab.functions.reuse import computed_once
+from corpuslab.ml.persistence import TableModel
 from corpuslab.operators.ordered import running_sum, scan_groups
 from corpuslab.operators.sampling import class_sizes
 from corpuslab.sources.storage import materialized
@@ -61,6 +64,45 @@ def exact_tree(
     return small_frame(examples.sparkSession, sorted(rules), _RULE_SCHEMA)
 
 
+class TreeModel(TableModel):
+    """Applies the nodes of ``exact_tree`` as one SQL expression.
+
+    Adds ``predicted_label``: the majority label of the row's leaf, or null without the right number
+    of features. The nodes hold no class shares, so ``confidence`` is always null.
+    """
+
+    SCHEMA = _RULE_SCHEMA
+
+    def __init__(self, rules: pa.Table, feature_names: list[str]) -> None:
+        super().__init__()
+        if rules.num_rows == 0:
+            raise ValueError("There are no rows to train on")
+        self.rules, self.feature_names, self.n_features = rules, feature_names, len(feature_names)
+
+    def _parts(self) -> tuple[dict[str, Any], pa.Table]:
+        return {"feature_names": self.feature_names}, self.rules
+
+    @classmethod
+    def _from_parts(cls, settings: dict[str, Any], table: pa.Table) -> TreeModel:
+        return cls(table, settings["feature_names"])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        nodes = {node["node_id"]: node for node in self.rules.to_pylist()}
+
+        def label_below(node_id: int) -> Column:
+            node = nodes[node_id]
+            if node["feature"] is None:
+                return F.lit(node["majority_label"])
+            value = F.get("features", self.feature_names.index(node["feature"]))
+            left, right = label_below(2 * node_id), label_below(2 * node_id + 1)
+            return F.when(value <= node["threshold"], left).otherwise(right)
+
+        label = F.when(F.array_size("features") == self.n_features, label_below(1))
+        return dataset.withColumns(
+            {"predicted_label": label, "confidence": F.lit(None).cast("double")}
+        )
+
+
 def _purity(counts: list[int]) -> Fraction:
     """A node's size less its row-weighted Gini impurity."""
     return Fraction(sum(n * n for n in counts), sum(counts))

@@ -190,37 +190,33 @@ def registry_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def served_as_of(requests: DataFrame, timeline: DataFrame) -> DataFrame:
-    """The version that each registry request would have been given when it was made.
+def with_served_entry(asked: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Add ``served`` to distinct registry requests: the timeline's other columns at their time.
 
     An as-of join: requests are sorted in among the timeline and take the last entry before them.
     """
-    asked = registry_requests(requests).select(
-        "model_name",
-        "stage",
-        F.col("requested_at").alias("at"),
-        F.lit(True).alias("is_request"),
-        F.col("request_id").alias("number"),
-    )
+    keys = ["model_name", "stage"]
     entries = timeline.select(
-        "model_name",
-        "stage",
-        F.col("changed_at").alias("at"),
-        F.lit(False).alias("is_request"),
-        F.col("position").alias("number"),
-        F.struct("version", "run_id").alias("entry"),
+        *keys,
+        F.col("changed_at").alias("requested_at"),
+        F.lit(False).alias("_is_request"),
+        F.col("position").alias("request_id"),
+        F.struct(*timeline.drop(*keys, "changed_at", "position").columns).alias("_entry"),
     )
     merged = scan_groups(
-        asked.distinct().unionByName(materialized(entries), allowMissingColumns=True),
-        ["model_name", "stage"],
-        ["at", "is_request", "number"],
-        served=ordered.last_before(F.col("entry")),
+        asked.withColumn("_is_request", F.lit(True)).unionByName(entries, allowMissingColumns=True),
+        keys,
+        ["requested_at", "_is_request", "request_id"],
+        served=ordered.last_before(F.col("_entry")),
     )
-    return merged.where("is_request").select(
-        F.col("number").alias("request_id"),
-        "model_name",
-        F.col("served.version").alias("served_version"),
-        "served.run_id",
+    return merged.where("_is_request").select(*asked.columns, "served")
+
+
+def served_as_of(requests: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The version that each registry request would have been given when it was made."""
+    asked = registry_requests(requests).select("request_id", "model_name", "stage", "requested_at")
+    return with_served_entry(asked.distinct(), materialized(timeline)).select(
+        "request_id", "model_name", F.col("served.version").alias("served_version"), "served.run_id"
     )
 
 

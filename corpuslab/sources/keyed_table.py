@@ -54,6 +54,10 @@ class KeyedTable:
         """Whether anything was committed, or was before the commit of that number."""
         return bool(self._current_commits(before))
 
+    def last_commit(self) -> int | None:
+        """The number of the newest commit, if there is any."""
+        return max(map(_number, self._current_commits()), default=None)
+
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the commit of that number.
 

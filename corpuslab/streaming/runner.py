@@ -121,9 +121,14 @@ def keep_current(
     return table.read()
 
 
+def batch_folder(name: str, number: int) -> str:
+    """The partition of a table that holds one batch."""
+    return f"{name}/batch={number}"
+
+
 def append_batch(outputs: Outputs, name: str, rows: DataFrame, number: int) -> None:
     """Add a batch to a table as a partition of its own, which a second attempt replaces."""
-    rows.write.mode("overwrite").parquet(outputs.path(f"{name}/batch={number}"))
+    rows.write.mode("overwrite").parquet(outputs.path(batch_folder(name, number)))
 
 
 def appended_rows(outputs: Outputs, name: str, schema: StructType) -> DataFrame:

@@ -76,6 +76,15 @@ class ModelRegistry:
         """The changes that altered nothing, with the ``reason``."""
         return self._rejected.read()
 
+    def revision(self) -> int | None:
+        """A number that grows whenever changes have been applied."""
+        return self._versions.last_commit()
+
+    def timeline(self) -> DataFrame:
+        """Which version served each model and stage from when on, over the whole journal."""
+        initial = self._versions.read(before=1).drop("deleted")
+        return registry.serving_timeline(registry.replay(initial, self._journal.read()))
+
     def apply(self, changes: DataFrame) -> None:
         """Apply changes, given in the columns of ``registry_changes``."""
         initial = self._versions.read(before=1, near=changes).drop("deleted")

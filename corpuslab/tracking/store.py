@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from corpuslab.operators.registry import DEFAULT_MODEL_NAME, PRODUCTION
+from corpuslab.operators.registry import DEFAULT_MODEL_NAME, PRODUCTION, VERSION_KEYS
 from corpuslab.sources.outputs import Outputs
 from corpuslab.tracking.ledger import RunLedger
 from corpuslab.tracking.registry import ModelRegistry
@@ -42,6 +44,12 @@ class TrackingStore:
         """The model that a run saved."""
         return PipelineModel.load(self.artifacts(run_id).path(MODEL_FOLDER))
 
+    def model_locations(self) -> DataFrame:
+        """The ``location`` of the model of every version ever known; null if it names no run."""
+        run_id = F.col("run_id").cast("string")
+        location = F.concat(F.lit(self.folder.path("runs/")), run_id, F.lit(f"/{MODEL_FOLDER}"))
+        return self.registry.all_versions().select(*VERSION_KEYS, location.alias("location"))
+
     def load_model(self, uri: str) -> PipelineModel:
         """The model at ``models:/<name>[/<stage>]`` in the registry, or else at that location."""
         if not uri.startswith(REGISTRY_SCHEME):

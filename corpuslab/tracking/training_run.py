@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,8 +15,8 @@ from corpuslab.functions.categories import N_CLASSES
 from corpuslab.ml.forest import ForestSettings
 from corpuslab.operators import evaluation, runs
 from corpuslab.operators import log_records as events
-from corpuslab.operators.registry import DEFAULT_MODEL_NAME, DESCRIPTION_PREFIX
 from corpuslab.operators.metrics import ACCURACY, TRAINING_SECONDS
+from corpuslab.operators.registry import DEFAULT_MODEL_NAME, DESCRIPTION_PREFIX
 from corpuslab.operators.sampling import with_split
 from corpuslab.session import run_together
 from corpuslab.sources.outputs import Outputs
@@ -76,23 +78,26 @@ class FinishedRun:
     outcomes: DataFrame
 
 
+def _params(dataset: Dataset, forest: ForestSettings, n_rows: int) -> dict[str, object]:
+    columns = dataset.rows.drop(*dataset.hidden).columns
+    return {
+        "model_type": MODEL_TYPE,
+        "use_text_features": dataset.is_text,
+        "n_estimators": forest.n_trees,
+        "random_state": forest.seed,
+        "dataset_source": dataset.source,
+        "dataset_shape": f"{n_rows}x{len(columns)}",
+        "dataset_columns": columns,
+    }
+
+
 def run_record(
     dataset: Dataset, forest: ForestSettings, scores: Scores, **more_params: object
 ) -> RunRecord:
     """The seven params and four metrics that every run logs, and any further params."""
     n_rows = scores.training_samples + scores.test_samples
-    columns = dataset.rows.drop(*dataset.hidden).columns
     return {
-        runs.PARAM: {
-            "model_type": MODEL_TYPE,
-            "use_text_features": dataset.is_text,
-            "n_estimators": forest.n_trees,
-            "random_state": forest.seed,
-            "dataset_source": dataset.source,
-            "dataset_shape": f"{n_rows}x{len(columns)}",
-            "dataset_columns": columns,
-            **more_params,
-        },
+        runs.PARAM: _params(dataset, forest, n_rows) | more_params,
         runs.METRIC: {
             "accuracy": scores.accuracy,
             "training_samples": scores.training_samples,
@@ -117,11 +122,9 @@ def train_and_record(
     """
     run_id, spark = new_id(), store.folder.spark
     artifacts, forest = store.artifacts(run_id), classifier.getStages()[-1].settings
-    names = {"model_name": model_name, "version": str(run_id)}
     with JobLog(store.folder) as log, log.timed("train_and_record"):
-        began, n_rows = time.perf_counter(), dataset.examples.count()
-        log.write(events.TRAINING_STARTED, **names, model_type=MODEL_TYPE, dataset_size=n_rows)
-        try:
+        n_rows = dataset.examples.count()
+        with _logged_training(log, model_name, run_id, n_rows) as measured:
             with log.timed("split"):
                 examples = with_split(dataset.examples, "row_key", "label", forest.seed)
                 train, test = (examples.where(F.col("split") == side) for side in ("train", "test"))
@@ -130,15 +133,9 @@ def train_and_record(
             with log.timed("evaluate"):
                 results = _test(model, spread(test), artifacts)
                 n_test, n_correct = results.agg(F.count("*"), F.count_if("correct")).first()
-        except Exception as error:
-            log.write(events.PREDICTION_FAILED, **names, error=str(error))
-            raise
-        scores = Scores(n_rows - n_test, n_test, n_correct)
-        measured = {"training_time": time.perf_counter() - began, "accuracy": scores.accuracy}
-        n_fitted = min(scores.training_samples, forest.max_training_rows)
-        log.write(events.TRAINING_COMPLETED, **names, **measured, fitted_rows=n_fitted)
-        log.measure(TRAINING_SECONDS, MODEL_TYPE, measured["training_time"])
-        log.measure(ACCURACY, model_name, scores.accuracy, names["version"])
+            scores = Scores(n_rows - n_test, n_test, n_correct)
+            n_fitted = min(scores.training_samples, forest.max_training_rows)
+            measured.update(accuracy=scores.accuracy, fitted_rows=n_fitted)
 
         with log.timed("record"):
             records = {run_id: run_record(dataset, forest, scores)}
@@ -160,6 +157,53 @@ def train_and_record(
     return FinishedRun(run_id, version, forest, model, scores, outcomes)
 
 
+def fit_and_record(
+    store: TrackingStore,
+    classifier: Pipeline,
+    dataset: Dataset,
+    experiment: str | None = None,
+    model_name: str = DEFAULT_MODEL_NAME,
+) -> tuple[int, PipelineModel]:
+    """Train without holding rows out, save and record the run, and return its id and model.
+
+    The accuracy that is logged is that on the training rows. The ledger calls it
+    ``training_accuracy``, so that it never competes with the held-out accuracy of other runs.
+    """
+    run_id, forest = new_id(), classifier.getStages()[-1].settings
+    examples, is_right = spread(dataset.examples), F.col("label") == F.col("predicted_label")
+    with JobLog(store.folder) as log:
+        n_rows = dataset.examples.count()
+        with _logged_training(log, model_name, run_id, n_rows) as measured:
+            model = classifier.fit(examples)
+            accuracy = model.transform(examples).where(is_right).count() / n_rows
+            n_fitted = min(n_rows, forest.max_training_rows)
+            measured.update(accuracy=accuracy, measured_on="training rows", fitted_rows=n_fitted)
+    measures = {"training_accuracy": accuracy, "training_samples": n_rows, "n_classes": N_CLASSES}
+    record = {runs.PARAM: _params(dataset, forest, n_rows), runs.METRIC: measures}
+    run_together(
+        store.folder.spark,
+        lambda: save_model(model, store.artifacts(run_id)),
+        lambda: store.ledger.log(experiment or model_name, {run_id: record}),
+    )
+    return run_id, model
+
+
+@contextmanager
+def _logged_training(log: JobLog, model_name: str, run_id: int, n_rows: int) -> Iterator[dict]:
+    """Log a training's start and end. The block fills in ``accuracy`` and any further fields."""
+    names, began = {"model_name": model_name, "version": str(run_id)}, time.perf_counter()
+    log.write(events.TRAINING_STARTED, **names, model_type=MODEL_TYPE, dataset_size=n_rows)
+    try:
+        yield (measured := {})
+    except Exception as error:
+        log.write(events.PREDICTION_FAILED, **names, error=str(error))
+        raise
+    seconds = time.perf_counter() - began
+    log.write(events.TRAINING_COMPLETED, **names, training_time=seconds, **measured)
+    log.measure(TRAINING_SECONDS, MODEL_TYPE, seconds)
+    log.measure(ACCURACY, model_name, measured["accuracy"], names["version"])
+
+
 def _test(model: PipelineModel, held_out: DataFrame, artifacts: Outputs) -> DataFrame:
     pairs = model.transform(held_out).select(
         "row_key", F.col("label").alias("true_label"), "predicted_label"

@@ -13,9 +13,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from corpuslab.equivalent_sql import equivalent_sql
+from corpuslab.ml.exact_tree import TreeModel
 from corpuslab.sources.tables import SCHEMAS
 
 _TYPES = {
@@ -29,6 +31,7 @@ _FEATURES = ", ".join(f"feature_{i} double" for i in range(9))
 TABLES = {
     **SCHEMAS,
     "feature_rows": f"row_id bigint, target int, {_FEATURES}, features_note string",
+    "tree_nodes": TreeModel.SCHEMA,
 }
 
 
@@ -56,6 +59,12 @@ def add_files(folder: Path, **tables: pa.Table | Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def constant_model(label: int, n_features: int = 9) -> PipelineModel:
+    """A feature model that can be told by its one answer."""
+    leaf = arrow_table("tree_nodes", [(1, 0, 1, label, None, None)])
+    return PipelineModel([TreeModel(leaf, [f"feature_{i}" for i in range(n_features)])])
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

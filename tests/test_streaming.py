@@ -1,8 +1,10 @@
 """Streams give the same result however their input is cut, ordered or interrupted."""
 
+import statistics
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
@@ -16,12 +18,13 @@ from corpuslab.jobs import all_jobs
 from corpuslab.ml import forest
 from corpuslab.plans.logs import invocation_summary
 from corpuslab.plans.models import classify_articles, fitted_text_model
+from corpuslab.plans.registry import merge_registry_changes
 from corpuslab.plans.scoring import score_requests
 from corpuslab.session import BYTES_PER_BATCH, FOLLOW_SECONDS, REPEAT_HOURS
 from corpuslab.sources.outputs import Outputs
 from corpuslab.streaming.articles import classify_articles_stream
 from corpuslab.tracking.store import TrackingStore, save_model
-from tests.support import add_files, assert_same_rows, at, sql_result, table_rows
+from tests.support import add_files, assert_same_rows, at, constant_model, sql_result, table_rows
 
 STREAMED_TABLE = {
     "prepare_corpus_stream": "articles",
@@ -36,6 +39,7 @@ STREAMED_TABLE = {
     "merge_registry_changes_stream": "registry_changes",
     "score_requests_stream": "inference_requests",
     "request_outcomes_stream": "inference_requests",
+    "serve_by_stage_stream": "inference_requests",
 }
 
 
@@ -43,8 +47,8 @@ STREAMED_TABLE = {
 def interrupted(spark, odd_dir, tmp_path, configure, monkeypatch):
     """Run a stream on three random parts of its table, with a crash after writing the second."""
 
-    def run(name):
-        job, streamed = all_jobs()[name], STREAMED_TABLE[name]
+    def run(name, **options):
+        job, streamed = partial(all_jobs()[name], **options), STREAMED_TABLE[name]
         table = pq.read_table(f"{odd_dir}/{streamed}.parquet")
         order = np.random.default_rng(0).permutation(table.num_rows)
         *early, late = (table.take(part) for part in np.array_split(order, 3))
@@ -67,8 +71,8 @@ def interrupted(spark, odd_dir, tmp_path, configure, monkeypatch):
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged"):
             patch.setattr(DataStreamWriter, "foreachBatch", crashing)
-            job(spark, str(folder), output)
-        return job(spark, add_files(folder, **{streamed: late}), output)
+            job(spark, str(folder), output=output)
+        return job(spark, add_files(folder, **{streamed: late}), output=output)
 
     return run
 
@@ -155,6 +159,29 @@ def test_requests_are_answered_once_by_one_model(spark, interrupted, odd_dir, tm
     assert totals.first() == (at_once.count(), n_errors)
 
 
+def test_requests_are_served_once_by_their_stage(spark, interrupted, odd_dir, tmp_path):
+    store = TrackingStore(Outputs(spark, str(tmp_path / "store")))
+    merge_registry_changes(spark, odd_dir, store.folder.location)
+    routes = {r["request_id"]: r for r in sql_result(odd_dir, "route_requests_as_of").to_pylist()}
+    run_id = statistics.mode(r["run_id"] for r in routes.values() if r["run_id"] is not None)
+    save_model(constant_model(1), store.artifacts(run_id))
+    other = save_model(constant_model(2), store.folder)
+
+    expected = []
+    for request in sql_result(odd_dir, "validate_requests").to_pylist():
+        route, outcome = routes.get(request["request_id"]), request["outcome"]
+        label = {run_id: 1}.get(route["run_id"]) if route else 2
+        if label is None and outcome in ("ok", "empty_list", "bad_features"):
+            outcome = "no_model"
+        answer = (200, label) if outcome == "ok" else (500, None)
+        version = route and route["served_version"]
+        expected.append((request["request_id"], outcome, version, *answer))
+    served = interrupted("serve_by_stage_stream", store=store.folder.location, model=other)
+    assert sorted(served.collect()) == sorted(expected)
+    errors = pq.read_table(tmp_path / "out" / "errors")["request_id"].to_pylist()
+    assert sorted(errors) == sorted(row[0] for row in expected if row[1] != "ok")
+
+
 def test_a_registered_model_is_shipped_once_for_many_batches(
     spark, odd_dir, tmp_path, configure, monkeypatch
 ):
