@@ -36,6 +36,8 @@ _QUANTILES_TRIED = (0.5, 0.4, 0.6, 0.3, 0.7, 0.2, 0.8)
 _MOST_WORK_LEFT = 0.75
 # A sample of a node places splits until a branch has less than this share of it.
 _LEAST_SAMPLE_SHARE = 1 / 128
+# A wave of comparisons shuffles about this many copies of the vectors, and enough to repay a job.
+_COPIES_PER_WAVE, _LEAST_WAVE_ROWS = 2, 2**16
 
 # A branch without a direction is a leaf, or is left open for the next pass.
 _BRANCHES = pa.schema(
@@ -109,7 +111,7 @@ def embedding_classes(
         width = distinct.agg(F.max(F.size("embedding"))).first()[0] or 1
         margin = forest.spill * math.sqrt((2 - 2 * threshold) / width) + 1e-6
         leaves = _leaves(distinct, _Splitter(forest, width, margin), scratch)
-        summaries = scratch.table(_links(distinct, leaves, threshold, width, forest, scratch))
+        summaries = _links(distinct, leaves, threshold, width, forest, scratch)
         classes = link_classes(distinct.drop("cell", "embedding"), summaries, scratch)
         classes = stored(classes.select("digest", "n_links", "component_id"))
 
@@ -246,30 +248,19 @@ def _links(
     """Link summaries from within the leaves. A large leaf is cut into blocks that meet in tiles.
 
     A pair counts only in the first leaf that it shares, so no list of pairs is needed to count each
-    link once.
+    link once. A vector goes to a tile of every tree, so the tiles are compared in waves, each of
+    which frees its shuffle files before the next begins.
     """
     n_blocks = F.ceil(F.count("*") / forest.tile_rows).alias("n_blocks")
-    sizes = scratch.table(leaves.groupBy("leaf").agg(n_blocks))
-    block, other = F.col("block"), F.col("other")
-    tiled = (
+    sizes = scratch.table(leaves.groupBy("leaf").agg(n_blocks, F.count("*").alias("size")))
+    placed = scratch.table(
         salted_join(leaves, sizes, ["leaf"], ["node"], "inner")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("leaf", "n_blocks"))).alias("leaves"))
         .join(distinct.select("node", "copies", "embedding"), "node")
-        .select("*", F.posexplode("leaves").alias("place", "own"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("own.n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("own.n_blocks") - 1)))
-        .select(
-            "own.leaf",
-            F.least(block, other).alias("low"),
-            F.greatest(block, other).alias("high"),
-            "block",
-            "node",
-            "copies",
-            "embedding",
-            F.slice("leaves.leaf", 1, F.col("place")).alias("earlier"),
-        )
     )
+    n_sent = sizes.agg(F.sum(F.col("size") * F.col("n_blocks"))).first()[0] or 1
+    n_waves = math.ceil(n_sent / max(_COPIES_PER_WAVE * placed.count(), _LEAST_WAVE_ROWS))
 
     def compare(tile: pa.Table) -> pa.Table:
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
@@ -286,8 +277,33 @@ def _links(
         return pa.Table.from_batches([summarize_links(*sides, is_linked)])
 
     tile_key, n_tasks = ["leaf", "low", "high"], shuffle_partitions(distinct.sparkSession)
-    tiles = tiled.repartition(n_tasks, *tile_key).groupBy(*tile_key)
-    return tiles.applyInArrow(compare, LINK_SUMMARY)
+    summaries = []
+    for wave in range(n_waves):
+        tiles = _tile_rows(placed, wave, n_waves).repartition(n_tasks, *tile_key).groupBy(*tile_key)
+        summaries.append(scratch.table(tiles.applyInArrow(compare, LINK_SUMMARY)))
+    return reduce(DataFrame.union, summaries)
+
+
+def _tile_rows(placed: DataFrame, wave: int, n_waves: int) -> DataFrame:
+    """The vectors of the tiles whose leaf and two blocks add up to ``wave``, modulo ``n_waves``."""
+    block, other, n_blocks = F.col("block"), F.col("other"), F.col("own.n_blocks")
+    first_other = F.pmod(wave - F.col("own.leaf") % n_waves - block, F.lit(n_waves))
+    return (
+        placed.select("*", F.posexplode("leaves").alias("place", "own"))
+        .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
+        .where(first_other < n_blocks)
+        .withColumn("other", F.explode(F.sequence(first_other, n_blocks - 1, F.lit(n_waves))))
+        .select(
+            "own.leaf",
+            F.least(block, other).alias("low"),
+            F.greatest(block, other).alias("high"),
+            "block",
+            "node",
+            "copies",
+            "embedding",
+            F.slice("leaves.leaf", 1, F.col("place")).alias("earlier"),
+        )
+    )
 
 
 def _overlap(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:

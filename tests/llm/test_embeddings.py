@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from corpuslab.llm import jobs
+from corpuslab.llm import embedding_dedup, jobs
 from corpuslab.llm.embedding_dedup import Forest, embedding_classes
 from corpuslab.llm.neighbours import build_index
 from corpuslab.llm.posting_lists import CentroidGraph
@@ -123,3 +124,16 @@ def test_dedup_job_links_nothing_among_unrelated_vectors(spark, small_dir):
     rows = rows_of(jobs.link_similar_embeddings(spark, small_dir))
     assert len(rows) == len(table_rows(small_dir, "embeddings"))
     assert all(row["kept"] and not row["n_links"] for row in rows)
+
+
+def test_waves_compare_every_pair_of_a_tight_cluster_once(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(200, 16))
+    vectors[:90] = vectors[0] + 0.002 * random.normal(size=(90, 16))
+    monkeypatch.setattr(embedding_dedup, "_LEAST_WAVE_ROWS", 1)
+    monkeypatch.setattr(embedding_dedup, "_tile_rows", Mock(wraps=embedding_dedup._tile_rows))
+    forest = Forest(n_trees=2, leaf_rows=32, tile_rows=12)
+    found = embedding_classes(spark.createDataFrame(embeddings_table(vectors)), forest=forest)
+    n_links = (all_cosines(vectors) >= 0.98).sum(axis=1) - 1
+    assert dict(found.select("vec_id", "n_links").collect()) == dict(enumerate(n_links))
+    assert embedding_dedup._tile_rows.call_count > 2
