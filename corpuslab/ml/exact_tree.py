@@ -6,7 +6,7 @@ from fractions import Fraction
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslab.functions.categories import N_CLASSES
@@ -79,12 +79,12 @@ class TreeModel(TableModel):
             raise ValueError("There are no rows to train on")
         self.rules, self.feature_names, self.n_features = rules, feature_names, len(feature_names)
 
-    def _parts(self) -> tuple[dict[str, Any], pa.Table]:
-        return {"feature_names": self.feature_names}, self.rules
+    def _parts(self, spark: SparkSession) -> tuple[dict[str, Any], DataFrame]:
+        return {"feature_names": self.feature_names}, spark.createDataFrame(self.rules).coalesce(1)
 
     @classmethod
-    def _from_parts(cls, settings: dict[str, Any], table: pa.Table) -> TreeModel:
-        return cls(table, settings["feature_names"])
+    def _from_parts(cls, settings: dict[str, Any], table: DataFrame) -> TreeModel:
+        return cls(table.toArrow(), settings["feature_names"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         nodes = {node["node_id"]: node for node in self.rules.to_pylist()}

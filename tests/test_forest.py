@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -162,6 +164,21 @@ def test_saved_forest_loads_unchanged(forest, tmp_path):
     assert np.array_equal(PipelineModel.load(str(tmp_path / "model")).stages[0].nodes, forest.nodes)
 
 
+def test_a_forest_is_fitted_saved_loaded_and_shipped_without_holding_its_nodes(spark, tmp_path):
+    chance = np.random.default_rng(4)
+    examples = frame_of(spark, chance.random((8000, 4)), chance.integers(0, 4, 8000))
+    tracemalloc.start()
+    try:
+        PipelineModel([ForestClassifier().fit(examples)]).save(str(tmp_path / "model"))
+        loaded = PipelineModel.load(str(tmp_path / "model"))
+        scored = loaded.transform(examples)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < loaded.stages[0].nodes.nbytes
+    assert scored.where("label = predicted_label").count() == 8000
+
+
 def test_rows_that_cannot_be_told_apart_give_their_majority(spark):
     model = ForestClassifier().fit(frame_of(spark, np.zeros((4, 2)), [2, 2, 2, 1]))
     asked = small_frame(spark, [(1, 0, [5.0, 0.0]), (2, 0, None), (3, 0, [1.0] * 3)], SCHEMA)
