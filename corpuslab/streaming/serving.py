@@ -143,7 +143,9 @@ def serve(asked: DataFrame, router: StageRouter, outputs: Outputs) -> DataFrame:
         append = partial(runner.append_batch, outputs, number=number)
         run_together(outputs.spark, *(partial(append, *table) for table in tables.items()))
 
-    runner.run_stream(runner.first_arrivals(requests.checked(asked), "request_id"), outputs, write)
+    # Thinning and checking take a Python worker each. With the shuffle between them, a core needs
+    # one worker instead of two, and every worker ends up with a copy of the models.
+    runner.run_stream(requests.checked(runner.first_arrivals(asked, "request_id")), outputs, write)
     return runner.appended_rows(outputs, "responses", schema).select(
         "request_id", "outcome", "model_version", "status_code", "prediction"
     )

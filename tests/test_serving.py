@@ -1,6 +1,8 @@
 """Serving by stage follows the registry, and no single model can stop it."""
 
+import io
 import json
+from contextlib import redirect_stdout
 
 from pyspark.ml import PipelineModel
 
@@ -73,3 +75,13 @@ def test_a_router_follows_promotions_and_deletions(spark, tmp_path, configure, m
     ]
     mix = prediction_mix(spark, outputs.location).select("model_name", "prediction", "share")
     assert sorted(mix.collect()) == [("news", 1, 0.75), ("news", 2, 0.25)]
+
+
+def test_no_task_of_the_stream_needs_two_python_workers(spark, odd_dir, tmp_path, monkeypatch):
+    streams = []
+    monkeypatch.setattr(serving.runner, "run_stream", lambda rows, *_: streams.append(rows))
+    serving.serve_by_stage_stream(spark, odd_dir, str(tmp_path / "store"), str(tmp_path / "out"))
+    with redirect_stdout(io.StringIO()) as plan:
+        streams[0].explain()
+    stages = plan.getvalue().split(" Exchange ")
+    assert [s.count("ArrowEvalPython") + s.count("MapInArrow") for s in stages] == [1, 1]
