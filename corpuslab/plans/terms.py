@@ -53,7 +53,8 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all terms of the labelled articles that are eligible for the vocabulary."""
     n_documents = corpus.labelled(read_table(spark, data_dir, "articles")).count()
-    statistics = terms.term_statistics(corpus.labelled(_tokenized(spark, data_dir)))
+    texts = corpus.labelled(_texts(spark, data_dir))
+    statistics = terms.corpus_statistics(texts, read_stop_words(spark, data_dir))
     return terms.eligible_terms(statistics, n_documents)
 
 
