@@ -42,6 +42,7 @@ def counted(configure, monkeypatch):
     "name",
     [
         "document_frequencies",
+        "vocabulary_coverage",
     ],
 )
 def test_no_task_counts_much_more_than_its_share_of_text(spark, articles_dir, counted, name):
