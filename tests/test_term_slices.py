@@ -44,6 +44,7 @@ def counted(configure, monkeypatch):
         "document_frequencies",
         "vocabulary_coverage",
         "term_statistics_stream",
+        "tfidf_unseen",
     ],
 )
 def test_no_task_counts_much_more_than_its_share_of_text(spark, articles_dir, counted, name):
