@@ -45,6 +45,7 @@ def counted(configure, monkeypatch):
         "vocabulary_coverage",
         "term_statistics_stream",
         "tfidf_unseen",
+        "tfidf_weights",
     ],
 )
 def test_no_task_counts_much_more_than_its_share_of_text(spark, articles_dir, counted, name):
