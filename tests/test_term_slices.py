@@ -1,11 +1,14 @@
 """Terms are counted in tasks of bounded size, with the same results."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from corpuslab.jobs import all_jobs
 from corpuslab.operators import terms
 from corpuslab.session import TEXT_BYTES_PER_TASK
+from corpuslab.sources.tables import small_frame
 from tests.support import add_files, assert_same_rows, plan_of, sql_result
 
 JOBS = all_jobs()
@@ -61,3 +64,20 @@ def test_counts_are_added_up_by_enough_tasks(spark, configure, slice_bytes, n_ad
     by_term, _ = [line for line in plan_of(statistics).splitlines() if " Exchange " in line]
     assert f", {n_adding_tasks})" in by_term
     assert sorted(statistics.collect()) == [("go", 2500, 5000), ("go go", 2500, 2500)]
+
+
+@pytest.mark.parametrize(("size", "n_full_counts"), [(4, 0), (10, 0), (3, 1), (5000, 1)])
+def test_all_terms_are_shuffled_only_if_a_shortlist_cannot_settle_the_vocabulary(
+    spark, configure, monkeypatch, size, n_full_counts
+):
+    # Made-up texts: a word in all, rare ones, one that floods a single text, and ten terms that
+    # tie. The shortlist for three places ends within that tie.
+    n_texts = 200 * spark.sparkContext.defaultParallelism
+    texts = [f"every aa{i % 5} zz{i} zz{i} bb{i % 50}" for i in range(n_texts)]
+    documents = small_frame(spark, enumerate([*texts, "ff " * n_texts]), "id bigint, text string")
+    expected = terms.vocabulary_of(documents, ["the"], size).collect()
+
+    configure(TEXT_BYTES_PER_TASK, 2500)
+    monkeypatch.setattr(terms, "corpus_statistics", Mock(wraps=terms.corpus_statistics))
+    assert terms.vocabulary_of(documents, ["the"], size).collect() == expected
+    assert terms.corpus_statistics.call_count == n_full_counts
