@@ -81,3 +81,9 @@ def test_all_terms_are_shuffled_only_if_a_shortlist_cannot_settle_the_vocabulary
     monkeypatch.setattr(terms, "corpus_statistics", Mock(wraps=terms.corpus_statistics))
     assert terms.vocabulary_of(documents, ["the"], size).collect() == expected
     assert terms.corpus_statistics.call_count == n_full_counts
+
+
+def test_training_on_published_datasets_counts_terms_in_slices(spark, articles_dir, counted):
+    runs = JOBS["train_on_published_datasets"](spark, articles_dir).collect()
+    assert [(run.training_samples, run.test_samples) for run in runs] == [(640, 160)] * 2
+    assert max(map(max, counted)) < 2 * SLICE_BYTES
