Derive word pairs from triples in document_frequencies

Symptom: document_frequencies wrote and read 363 MB of shuffle for 45 MB of articles.
Evidence: 305 MB of it were 13.3 million per-slice counts. Most terms are rare, so nearly every word pair travelled beside a triple that already spells it out.
Fix: In a large corpus, a triple goes to the task of its opening pair and counts for both. A pair is sent only if a document repeats it or it is very common; the triples of common pairs stay spread over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 829 -> 893 s, shuffle 3.80 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.30 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 235 -> 176 MB; at 6 GB of input CPU 4528 -> 4489 s, shuffle 22.97 -> 15.69 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 7.81 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 537 -> 319 MB; with hot keys, at 1 GB of input CPU 750 -> 873 s, shuffle 3.80 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.30 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 235 -> 176 MB.

@@ -40,9 +40,12 @@ def ngrams(tokens: Column, n: int) -> Column:
     return F.transform(F.slice(tokens, n, F.size(tokens)), ending_in)
 
 
-def all_terms(tokens: Column) -> Column:
-    """The terms of every length, with repeats."""
-    return F.concat(*(ngrams(tokens, n) for n in range(1, MAX_TERM_WORDS + 1)))
+def all_terms(tokens: Column, pairs: Column | None = None) -> Column:
+    """The terms of every length, with repeats. ``pairs``, if given, are those of two tokens."""
+    by_length = {n: ngrams(tokens, n) for n in range(1, MAX_TERM_WORDS + 1)}
+    if pairs is not None:
+        by_length[2] = pairs
+    return F.concat(*by_length.values())
 
 
 def words_in(term: Column) -> Column:

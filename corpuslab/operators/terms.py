@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from corpuslab.functions import terms
 from corpuslab.functions.reuse import computed_once
 from corpuslab.operators.ordered import top
-from corpuslab.session import TEXT_BYTES_PER_TASK
+from corpuslab.operators.skew import MAX_LANDMARKS
+from corpuslab.session import ROWS_PER_SLICE, TEXT_BYTES_PER_TASK
 from corpuslab.sources.csv_files import column_named
 from corpuslab.sources.tables import small_frame
 
@@ -21,6 +22,12 @@ MIN_DOCUMENTS = 2
 MAX_DOCUMENT_PERCENT = 95
 
 _COUNTS = ("doc_freq", "total_count")
+# Stands after a document's last token, so that its last pair opens a triple too. No token holds it.
+_END = "."
+# Up to this many slices shuffle too little to repay a search for common pairs.
+_FEW_SLICES = 8
+# A pair that fills a slice of rows is expected this often in the sample that looks for such pairs.
+_SAMPLE_HITS = 20
 # A shortlist has this many terms for each place in the vocabulary.
 _SHORTLIST_FACTOR = 4
 # A frequent-items sketch of 2**17 slots is off by at most 3.5 / 2**17 of all occurrences.
@@ -71,11 +78,13 @@ def term_statistics(tokenized: DataFrame, *groups: str, only: DataFrame | None =
 
     A document emits its distinct terms and then all its terms, so one pre-aggregated shuffle
     yields both counts. ``only`` is a small table of the terms to count, if not all are wanted.
+    Documents with a column ``_pairs`` have only those counted of their terms of two tokens.
     """
     position, n_distinct = F.col("position"), F.col("n_distinct")
+    pairs = F.col("_pairs") if "_pairs" in tokenized.columns else None
     emitted = F.posexplode(F.concat("distinct", "terms")).alias("position", "term")
     occurrences = (
-        tokenized.select(*groups, terms.all_terms(F.col("tokens")).alias("terms"))
+        tokenized.select(*groups, terms.all_terms(F.col("tokens"), pairs).alias("terms"))
         .withColumn("distinct", F.array_distinct("terms"))
         .withColumn("n_distinct", F.size("distinct"))
         .select(*groups, n_distinct, emitted)
@@ -96,9 +105,13 @@ def corpus_statistics(documents: DataFrame, stop_words: Sequence[str]) -> DataFr
     """
     spark = documents.sparkSession
     n_slices, partitions_fit = _slices_needed(documents)
-    if n_slices > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        counts = _counts_per_slice(documents, stop_words, n_slices)
-        return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_slices > n_partitions or (n_slices > _FEW_SLICES and not partitions_fit):
+        n_slices = max(n_slices, spark.sparkContext.defaultParallelism)
+        # These tasks keep two tables each, so two of them take the place of one plain task.
+        n_tasks = max(n_slices, 2 * min(n_slices, n_partitions))
+        common = _common_pairs(documents, stop_words)
+        return _added_up(_counts_per_slice(documents, stop_words, n_tasks, common), n_tasks, common)
     sliced = documents if partitions_fit else _sliced(documents, n_slices)
     return term_statistics(with_tokens(sliced, stop_words))
 
@@ -119,13 +132,71 @@ def _sliced(documents: DataFrame, n_slices: int) -> DataFrame:
     return documents.withColumn("_slice", number).repartitionById(n_slices, "_slice")
 
 
+def _common_pairs(documents: DataFrame, stop_words: Sequence[str]) -> list[str]:
+    """The terms of two tokens that may open too many triples for one task.
+
+    The list only divides work among tasks; the counts are the same whatever it holds.
+    """
+    most = ROWS_PER_SLICE.of(documents.sparkSession)
+    hits = min(_SAMPLE_HITS, most)
+    common = (
+        with_tokens(documents.select("text").sample(hits / most, seed=0), stop_words)
+        .select(F.explode(terms.ngrams(F.col("tokens"), 2)).alias("pair"))
+        .groupBy("pair")
+        .count()
+        .where(F.col("count") >= hits)
+    )
+    return [row.pair for row in common.orderBy(F.desc("count")).take(MAX_LANDMARKS)]
+
+
 def _counts_per_slice(
-    documents: DataFrame, stop_words: Sequence[str], n_slices: int, *groups: str
+    documents: DataFrame, stop_words: Sequence[str], n_slices: int, common_pairs: list[str]
 ) -> DataFrame:
-    """Each slice's own statistics, in as many partitions by term, ready to be added up."""
-    n_slices = max(n_slices, documents.sparkSession.sparkContext.defaultParallelism)
-    tokenized = with_tokens(_sliced(documents, n_slices), stop_words)
-    return term_statistics(tokenized, "_slice", *groups).repartition(n_slices, "term")
+    """Each slice's own statistics, without the pairs that its triples imply.
+
+    A pair occurs as often as the triples that it opens, and in as many documents unless one holds
+    it twice. So it is counted only in the documents that repeat it, or in all if it is common.
+    """
+    pairs = F.col("_pairs")
+
+    def is_needed(pair: Column, i: Column) -> Column:
+        is_repeated = (pair == F.get(pairs, i - 1)) | (pair == F.get(pairs, i + 1))
+        return is_repeated | pair.isin(common_pairs)
+
+    tokenized = (
+        with_tokens(_sliced(documents, n_slices), stop_words)
+        .withColumn("_pairs", F.sort_array(terms.ngrams(F.col("tokens"), 2)))
+        .withColumn("_pairs", F.filter(pairs, is_needed))
+        .withColumn("tokens", F.array_append("tokens", _END))
+    )
+    return term_statistics(tokenized, "_slice")
+
+
+def _added_up(counts: DataFrame, n_tasks: int, common_pairs: list[str]) -> DataFrame:
+    """The statistics of all terms, from those of ``_counts_per_slice``.
+
+    A triple's ``home`` is its opening pair: it goes to that pair's task and counts for both. Any
+    other term is its own home, and so is the triple of a common pair, which spreads these out.
+    """
+    term, home, total = F.col("term"), F.col("home"), F.col("total_count")
+    pair = F.substring_index(term, " ", 2)
+    home_of_term = F.when(pair.isin(common_pairs), term).otherwise(pair)
+    counts_for = F.when(term == home, F.array(term)).otherwise(F.array(term, home))
+    # Triples give a pair one document per occurrence. Where documents repeat the pair, its own row
+    # takes those occurrences back and adds the true counts.
+    documents = F.when(F.col("counted") == term, F.col("doc_freq")).otherwise(total)
+    is_repeated_pair = (term == home) & (terms.words_in(term) == 2) & ~term.isin(common_pairs)
+    taken_back = F.when(is_repeated_pair, total).otherwise(0)
+    return (
+        counts.repartition(n_tasks, F.hash(home_of_term))
+        .withColumns({"home": home_of_term, "home_hash": F.hash(home_of_term)})
+        .withColumn("counted", F.explode(counts_for))
+        .where(~F.col("counted").endswith(_END))
+        .withColumns({"doc_freq": documents - taken_back, "total_count": total - taken_back})
+        .groupBy("home_hash", F.col("counted").alias("term"))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .drop("home_hash")
+    )
 
 
 def eligible_terms(statistics: DataFrame, n_documents: int) -> DataFrame:

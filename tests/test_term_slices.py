@@ -1,5 +1,6 @@
 """Terms are counted in tasks of bounded size, with the same results."""
 
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from corpuslab.jobs import all_jobs
 from corpuslab.operators import terms
-from corpuslab.session import TEXT_BYTES_PER_TASK
+from corpuslab.session import ROWS_PER_SLICE, TEXT_BYTES_PER_TASK
 from corpuslab.sources.tables import small_frame
-from tests.support import add_files, assert_same_rows, plan_of, sql_result
+from tests.support import add_files, assert_same_rows, plan_of, sql_result, work_of
 
 JOBS = all_jobs()
 SLICE_BYTES = 1000
@@ -66,6 +67,42 @@ def test_counts_are_added_up_by_enough_tasks(spark, configure, slice_bytes, n_ad
     assert sorted(statistics.collect()) == [("go", 2500, 5000), ("go go", 2500, 2500)]
 
 
+@pytest.mark.parametrize("rows_per_slice", [1, 5, 10**9], ids=["all", "some", "none"])
+def test_slices_add_up_to_the_plain_counts_whichever_pairs_are_common(
+    spark, configure, rows_per_slice
+):
+    # Made-up texts: without tokens, too short for a triple, and with pairs that repeat or overlap.
+    texts = [None, "", " . ", "the", "aa", "aa bb", "aa the bb.", "aa bb aa bb", "cc cc cc cc"]
+    texts += ["aa bb cc aa bb dd aa bb cc", "dd ee ff dd ee", "ee ff", "gg hh ii gg hh ii jj"]
+    rows = [*enumerate(texts), *enumerate(texts[:10]), (None, "ff dd ee")]
+    documents = small_frame(spark, rows, "id bigint, text string")
+    expected = terms.term_statistics(terms.with_tokens(documents, ["the"])).toArrow()
+
+    configure(TEXT_BYTES_PER_TASK, 10)
+    configure(ROWS_PER_SLICE, rows_per_slice)
+    assert_same_rows(terms.corpus_statistics(documents, ["the"]), expected)
+    assert terms.corpus_statistics(documents.limit(0), ["the"]).count() == 0
+
+
+def test_pairs_that_triples_imply_are_not_shuffled(spark, configure):
+    configure(TEXT_BYTES_PER_TASK, 2000)
+    text = F.concat_ws(" ", *(F.concat(F.lit(letter), "id") for letter in "abcdefghij"))
+    documents = spark.range(500).withColumn("text", text)
+    with work_of(spark) as work:
+        n_terms = terms.corpus_statistics(documents, []).toArrow().num_rows
+    assert n_terms == 500 * (10 + 9 + 8)
+    assert work["rows_shuffled"] < 0.8 * n_terms
+
+
+def test_no_task_adds_up_all_triples_of_a_common_pair(spark, configure):
+    configure(TEXT_BYTES_PER_TASK, 2000)
+    configure(ROWS_PER_SLICE, 100)
+    documents = spark.range(2000).withColumn("text", F.concat(F.lit("story number n"), "id"))
+    placed = terms.corpus_statistics(documents, []).withColumn("task", F.spark_partition_id())
+    tasks = Counter(placed.toArrow()["task"].to_pylist())
+    assert tasks.total() == 3 * 2000 + 3 and max(tasks.values()) < 1000
+
+
 @pytest.mark.parametrize(("size", "n_full_counts"), [(4, 0), (10, 0), (3, 1), (5000, 1)])
 def test_all_terms_are_shuffled_only_if_a_shortlist_cannot_settle_the_vocabulary(
     spark, configure, monkeypatch, size, n_full_counts
