Leave hidden moves out of the timeline of route_requests_as_of

Symptom: route_requests_as_of wrote 62 MB and read 72 MB of shuffle for 12 MB of input.
Evidence: 23 MB went into finding each stage's highest version. Every stay became a span, even one that never ends or can never serve, and the spans were computed twice.
Fix: A running maximum now follows the versions that stay in a stage for good. Moves below it are dropped, and only the remaining temporary stays become spans, once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 388 -> 366 s, shuffle 0.63 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 570 -> 117 MB; at 6 GB of input CPU 1088 -> 779 s, shuffle 4.97 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 822 -> 336 MB; with hot keys, at 1 GB of input CPU 353 -> 368 s, shuffle 0.58 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 503 -> 111 MB.

@@ -140,10 +140,13 @@ def stage_periods(replayed: DataFrame) -> DataFrame:
 
 
 def serving_timeline(replayed: DataFrame) -> DataFrame:
-    """Per model and stage, the highest version in it after each arrival or departure.
+    """Per model and stage, the highest version in it after each move that may change this.
 
-    Rows are numbered by ``position``. ``changed_at`` is null for what held from the start, and
+    Rows are ordered by ``position``. ``changed_at`` is null for what held from the start, and
     ``version`` is null while the stage is empty.
+
+    A version that has settled in a stage for good hides all lower ones from then on, so their
+    moves are left out. Settled versions need only a running maximum; passing ones become spans.
     """
     keys = ["model_name", "stage"]
     steps = _applied(replayed).select(*VERSION_KEYS, *_CHANGE_ORDER, "stage", "run_id")
@@ -158,24 +161,35 @@ def serving_timeline(replayed: DataFrame) -> DataFrame:
     borders = stays.select(
         *keys,
         F.struct("version", run_id.alias("run_id"), "change_id").alias("value"),
+        F.col("left").isNull().alias("settles"),
         F.posexplode(F.array_compact(F.array(F.struct("changed_at"), "left"))).alias("side", "at"),
-    ).select(*keys, "value", (F.col("side") == 1).alias("departs"), "at.changed_at")
+    ).select(*keys, "value", "settles", (F.col("side") == 1).alias("departs"), "at.changed_at")
+    settling = F.when(F.col("settles"), F.col("value"))
+    passing = F.when(F.col("settles"), 0).when(F.col("departs"), -1).otherwise(1)
     points = materialized(
         scan_groups(
             materialized(borders),
             keys,
-            ["changed_at", "departs", "value"],
+            # Of the versions that arrive together the highest comes first, so it can hide the rest.
+            ["changed_at", "departs", descending(F.col("value.version")), "value"],
             position=ordered.row_number(),
             n_points=ordered.group_sum(F.lit(1)),
-        )
+            n_passing=ordered.running_sum(passing),
+            settled=ordered.max_before(settling),
+        ).where(F.col("settled").isNull() | (F.col("value") >= F.col("settled")))
     )
     stop = F.when(F.col("departs"), F.col("position")).otherwise(F.col("n_points") + 1)
-    spans = points.groupBy(*keys, "value").agg(
-        F.min("position").alias("start"), F.min(stop).alias("stop")
+    spans = materialized(
+        points.where(~F.col("settles"))
+        .groupBy(*keys, "value")
+        .agg(F.min("position").alias("start"), F.min(stop).alias("stop"))
     )
+    highest_passing = highest_covering(points.where(F.col("n_passing") > 0), spans, keys)
     return (
-        points.drop("value")
-        .join(highest_covering(points, spans, keys), [*keys, "position"], "left")
+        points.withColumn("settled", F.greatest("settled", settling))
+        .drop("value")
+        .join(highest_passing, [*keys, "position"], "left")
+        .withColumn("value", F.greatest("value", "settled"))
         .select(*keys, "position", "changed_at", "value.version", "value.run_id")
     )
 
