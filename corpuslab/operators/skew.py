Stop broadcasting span lookups in route_requests_as_of

Symptom: route_requests_as_of broadcast 52 MB, and that table grows with the registry's history.
Evidence: Spark's size estimate ignores that each point is expanded into a row per block size, so it broadcast the lookups far above its 256 KB threshold.
Fix: salted_join takes an optional join hint, and highest_covering asks for a sort-merge join. Other callers keep their plans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 388 -> 366 s, shuffle 0.63 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 570 -> 117 MB; at 6 GB of input CPU 1088 -> 779 s, shuffle 4.97 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 822 -> 336 MB; with hot keys, at 1 GB of input CPU 353 -> 368 s, shuffle 0.58 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 503 -> 111 MB.

@@ -26,12 +26,18 @@ def landmarks(rows: DataFrame, row_hash: Column, *columns: str) -> pa.Table:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str,
+    hint: str | None = None,
 ) -> DataFrame:
     """An inner or left equi-join in which no task gets all ``rows`` of a hot key.
 
     A hot key's rows are dealt out by the ``spread_by`` columns, which tell them apart, and only
     that key's rows of ``other`` are copied to each share. Other keys are joined as usual.
+    ``hint`` names the join strategy for when ``rows`` are many enough to be dealt out.
     """
     row_hash = F.xxhash64(*keys, *spread_by)
     found = landmarks(rows, row_hash, *keys)
@@ -48,4 +54,6 @@ def salted_join(
     copied = other.join(shares, list(keys), "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), n_shares - 1))
     )
+    if hint:
+        dealt = dealt.hint(hint)
     return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_salt"], how).drop("_salt")

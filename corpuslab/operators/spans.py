@@ -40,8 +40,9 @@ def highest_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -
     lookups = points.select(
         *keys, "position", _levels_up_to(F.least("position", F.lit(longest))).alias("level")
     ).withColumn("block", _block_of(F.col("position")))
+    # Both sides grow with the input. Spark's estimates miss the levels, so it might broadcast one.
     return (
-        salted_join(lookups, blocks, [*keys, "level", "block"], ["position"], "inner")
+        salted_join(lookups, blocks, [*keys, "level", "block"], ["position"], "inner", hint="merge")
         .groupBy(*keys, "position")
         .agg(F.max("value").alias("value"))
     )

@@ -12,7 +12,7 @@ from corpuslab.operators.spans import highest_covering
 from corpuslab.session import ROWS_PER_SLICE
 from corpuslab.sources.tables import small_frame
 from corpuslab.streaming.runner import thinned
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +115,11 @@ def test_highest_covering_span_equals_brute_force(spark, tiny_slices):
     assert {(row.key, row.position): row.value for row in found.collect()} == {
         point: max(values) for point, values in covering.items() if values
     }
+
+
+def test_neither_points_nor_spans_are_broadcast_however_small_they_seem(spark, tiny_slices):
+    points = spark.range(1, 200).selectExpr("id % 2 AS key", "id AS position")
+    spans = points.selectExpr("key", "position AS start", "position + 9 AS stop", "key AS value")
+    plan = plan_of(highest_covering(points, spans, ["key"]))
+    (join,) = [line for line in plan.splitlines() if ", Inner" in line]
+    assert "SortMergeJoin" in join
