Shuffle group keys once in the windows of route_requests_as_of

Symptom: route_requests_as_of still wrote 55 MB and read 65 MB of shuffle for 12 MB of input.
Evidence: Each of its four sliced windows shuffled the keys twice, as columns and as a struct that only a later join needs.
Fix: scan_groups builds that struct again after the window, so it is pruned from the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 388 -> 366 s, shuffle 0.63 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 570 -> 117 MB; at 6 GB of input CPU 1088 -> 779 s, shuffle 4.97 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 822 -> 336 MB; with hot keys, at 1 GB of input CPU 353 -> 368 s, shuffle 0.58 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 503 -> 111 MB.

@@ -144,6 +144,8 @@ def scan_groups(
     }
     return (
         sliced.withColumn("_inside", inside)
+        # Built again after the window, so that its shuffle carries the keys only once.
+        .withColumn("_group", F.struct(*keys))
         .join(F.broadcast(outside), ["_group", "_slice"], "left")
         .withColumns(merged)
         .select(*rows.columns, *scans)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -74,6 +75,13 @@ def test_no_task_gets_a_hot_key_whole(spark, configure, fixed_partitions):
         assert max(Counter(tasks).values()) < 5_000
 
 
+def test_a_sliced_scan_shuffles_its_keys_only_once(rows, tiny_slices):
+    scanned = ordered.scan_groups(rows, ["key"], ["id"], n=ordered.row_number())
+    steps = pairwise(plan_of(scanned).splitlines())
+    (shuffled,) = [below for step, below in steps if "Exchange hashpartitioning(key" in step]
+    assert "Project [" in shuffled and "_group" not in shuffled
+
+
 def test_no_task_gets_all_null_keys(spark, configure, fixed_partitions):
     configure(ROWS_PER_SLICE, 100)
     unknown = spark.range(20_000).withColumn("key", F.when(F.col("id") == 0, F.col("id")))
